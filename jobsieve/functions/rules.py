@@ -44,6 +44,10 @@ def _boundaries(pattern: str) -> str:
     return "".join(out)
 
 
+# Role words made of one word are tested by set lookup of the text's words;
+# the few made of several words by a small regular expression.
+SINGLE_WORD_ROLES = sorted({k for k in vocab.JOB_ROLE_KEYWORDS if " " not in k})
+MULTI_WORD_ROLES = [k for k in vocab.JOB_ROLE_KEYWORDS if " " in k]
 ROLE_PATTERN = (
     WORD_START
     + "(?:"
@@ -51,6 +55,9 @@ ROLE_PATTERN = (
     + ")(?:es|s)?"
     + WORD_END
 )
+MULTI_WORD_ROLE_PATTERN = (
+    WORD_START + "(?:" + "|".join(regex_escape(k) for k in MULTI_WORD_ROLES) + ")(?:es|s)?" + WORD_END
+)
 URL_PATTERN = "|".join(_python_to_java(p) for p in vocab.JOB_URL_PATTERNS)
 PROCUREMENT_PATTERN = "|".join(
     _python_to_java(_boundaries(p)) for p in vocab.PROCUREMENT_REGEXES
@@ -73,8 +80,21 @@ def _nz(cond: Column) -> Column:
 
 
 def has_role_evidence(text: Column) -> Column:
-    """A job role word, whole word, optional plural, any case."""
-    return _nz(F.lower(text).rlike(ROLE_PATTERN))
+    """A job role word, whole word, optional plural ``es``/``s``, any case.
+
+    A whole-word match with an optional plural means some maximal run of
+    word characters equals a role, or a role plus ``s`` or ``es``; so the
+    words of the text, with those endings also removed, are looked up in
+    the role set (a hash probe per word instead of trying every role at
+    every position).
+    """
+    t = F.lower(text)
+    words = F.split(t, rf"[^\p{{L}}\p{{N}}_]+", -1)
+    singular_s = F.transform(F.filter(words, lambda w: w.endswith("s")), lambda w: w.substr(F.lit(1), F.length(w) - 1))
+    singular_es = F.transform(F.filter(words, lambda w: w.endswith("es")), lambda w: w.substr(F.lit(1), F.length(w) - 2))
+    variants = F.concat(words, singular_s, singular_es)
+    roles = F.array(*[F.lit(k) for k in SINGLE_WORD_ROLES])
+    return _nz(F.arrays_overlap(variants, roles)) | _nz(t.rlike(MULTI_WORD_ROLE_PATTERN))
 
 
 def has_url_evidence(url: Column) -> Column:
@@ -129,9 +149,10 @@ def is_category(text: Column) -> Column:
     )
 
 
-def is_organization(text: Column) -> Column:
-    """An acronym head (``ABC: ...``) and no job role."""
-    return _nz(strip_ws(text).rlike(ORGANIZATION_PATTERN) & ~has_role_evidence(text))
+def is_organization(text: Column, role: Column | None = None) -> Column:
+    """An acronym head (``ABC: ...``) and no job role (``role``: precomputed role evidence)."""
+    role = has_role_evidence(text) if role is None else role
+    return _nz(strip_ws(text).rlike(ORGANIZATION_PATTERN) & ~role)
 
 
 def any_of(conditions) -> Column:

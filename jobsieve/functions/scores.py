@@ -10,7 +10,10 @@ from jobsieve.functions.rules import has_role_evidence, has_url_evidence
 from jobsieve.functions.text import contains_any
 
 
-def validity_score(title: Column, description: Column, url: Column) -> Column:
+def validity_score(
+    title: Column, description: Column, url: Column,
+    role_title: Column | None = None, role_description: Column | None = None, url_evidence: Column | None = None,
+) -> Column:
     """Evidence (0..100) that a candidate is a vacancy.
 
     Expects stripped, non-null title, description and url.  +40 for a role
@@ -18,11 +21,14 @@ def validity_score(title: Column, description: Column, url: Column) -> Column:
     vacancy-shaped url, +10 for a description of its own, +5 for a title of
     8 to 120 characters; capped at 100.
     """
+    role_title = has_role_evidence(title) if role_title is None else role_title
+    role_description = has_role_evidence(description) if role_description is None else role_description
+    url_evidence = has_url_evidence(url) if url_evidence is None else url_evidence
     own_description = (description != F.lit("")) & (description != title)
     score = (
-        F.when(has_role_evidence(title), 40).otherwise(0)
-        + F.when(own_description & has_role_evidence(description), 15).otherwise(0)
-        + F.when(has_url_evidence(url), 30).otherwise(0)
+        F.when(role_title, 40).otherwise(0)
+        + F.when(own_description & role_description, 15).otherwise(0)
+        + F.when(url_evidence, 30).otherwise(0)
         + F.when(own_description, 10).otherwise(0)
         + F.when(
             F.length(title).between(vocab.MIN_TITLE_LENGTH, vocab.MAX_BONUS_TITLE_LENGTH), 5

@@ -16,7 +16,7 @@ from jobsieve.functions.scores import relevance_score, validity_score
 from jobsieve.functions.text import normalize_title, strip_ws
 
 
-_TMP = ["_t", "_d", "_u", "_tl", "_dl", "_navigation", "_procurement", "_institutional",
+_TMP = ["_t", "_d", "_u", "_tl", "_dl", "_role_t", "_role_d", "_url_ev", "_navigation", "_procurement", "_institutional",
         "_chip", "_location", "_category", "_organization", "_vscore", "_reason"]
 
 
@@ -33,6 +33,12 @@ def classify(df: DataFrame, title="title", description="description", url="url")
         "_u": strip_ws(F.coalesce(F.col(url), F.lit(""))),
     }).withColumns({"_tl": F.lower("_t"), "_dl": F.lower("_d")})
     t, d, u, tl, dl = (F.col(c) for c in ("_t", "_d", "_u", "_tl", "_dl"))
+    text = text.withColumns({
+        "_role_t": rules.has_role_evidence(t),
+        "_role_d": rules.has_role_evidence(d),
+        "_url_ev": rules.has_url_evidence(u),
+    })
+    role_t, role_d, url_ev = F.col("_role_t"), F.col("_role_d"), F.col("_url_ev")
     flags = text.withColumns({
         "_navigation": rules.is_template(tl) | rules.is_template(dl),
         "_procurement": rules.is_procurement(tl) | rules.is_procurement(dl),
@@ -40,8 +46,8 @@ def classify(df: DataFrame, title="title", description="description", url="url")
         "_chip": rules.is_filter_chip(tl),
         "_location": rules.is_location_filter(t),
         "_category": rules.is_category(t),
-        "_organization": rules.is_organization(t),
-        "_vscore": validity_score(t, d, u),
+        "_organization": rules.is_organization(t, role_t),
+        "_vscore": validity_score(t, d, u, role_t, role_d, url_ev),
     })
     short = F.length("_t") < vocab.MIN_TITLE_LENGTH
     reason = (

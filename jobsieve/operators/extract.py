@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions import vocab
 from jobsieve.functions.text import strip_ws
-from jobsieve.functions.urls import dedup_key, resolve_url
+from jobsieve.functions.urls import dedup_key, with_resolved_url
 from jobsieve.sources.cards import job_cards
 from jobsieve.sources.feeds import first_per_key, json_feed_items, json_paged_items, rss_items
 from jobsieve.sources.html import extract_anchors
@@ -60,10 +60,8 @@ def html_anchors(landing_once: DataFrame, config: DataFrame) -> DataFrame:
 
 def anchor_links(anchors: DataFrame) -> DataFrame:
     """Anchors with the href resolved against the page url and the per-page dedup key."""
-    resolved = resolve_url(F.col("source_url"), F.col("href"))
-    return anchors.withColumn("resolved_url", resolved).withColumn(
-        "dedup_key", dedup_key(F.col("resolved_url"))
-    )
+    resolved = with_resolved_url(anchors, "source_url", "href", "resolved_url")
+    return resolved.withColumn("dedup_key", dedup_key(F.col("resolved_url")))
 
 
 def anchor_prefilter(links: DataFrame, config: DataFrame) -> DataFrame:
@@ -126,7 +124,7 @@ def card_candidates(cards: DataFrame, landing_once: DataFrame, config: DataFrame
         "classify_in_extractor",
     )
     df = cards.join(meta, "fetch_id")
-    df = df.withColumn("url", resolve_url(F.col("source_url"), F.col("href")))
+    df = with_resolved_url(df, "source_url", "href", "url")
     lowered = F.lower(F.col("card_text"))
     kept = df.filter(
         (F.col("title") != "") & F.exists("location_hints", lambda h: lowered.contains(h))

@@ -26,7 +26,7 @@ from jobsieve.sources import tables
 from jobsieve.sources.html import extract_anchors
 from jobsieve.sources.landing import fetch_outcome as outcome_of
 from jobsieve.sources.landing import landing_dedup as dedup_landing
-from jobsieve.functions.urls import dedup_key, resolve_url
+from jobsieve.functions.urls import dedup_key, with_resolved_url
 
 
 def _t(spark, folder, name):
@@ -155,7 +155,7 @@ def json_paged_items(spark, folder):
 def shared_pages_anchors(spark, folder):
     pages = _t(spark, folder, tables.PAGES)
     a = extract_anchors(pages, "html", ["page_id", "url"])
-    r = a.withColumn("resolved_url", resolve_url(F.col("url"), F.col("href")))
+    r = with_resolved_url(a, "url", "href", "resolved_url")
     return r.select("page_id", "pos", "title", "href", "resolved_url", dedup_key(F.col("resolved_url")).alias("dedup_key"))
 
 

@@ -49,30 +49,40 @@ def text_pieces_joined(fragment: Column) -> Column:
     return F.array_join(F.filter(cleaned, lambda p: p != ""), " ")
 
 
-def href_attribute(attrs: Column) -> Column:
-    """Value of the last ``href`` attribute, decoded; null when there is none."""
-    tokens = F.regexp_extract_all(attrs, F.lit(_ATTR), 0)
-    hrefs = F.filter(tokens, lambda t: F.lower(F.regexp_extract(t, _ATTR, 1)) == "href")
-    last = F.try_element_at(hrefs, F.lit(-1))
-    value = F.concat(
-        F.regexp_extract(last, _ATTR, 2),
-        F.regexp_extract(last, _ATTR, 3),
-        F.regexp_extract(last, _ATTR, 4),
-    )
-    return F.when(F.size(hrefs) > 0, unescape_html(value))
-
-
 def extract_anchors(pages: DataFrame, body_col: str, keep_cols) -> DataFrame:
     """Explode each page into its anchors: ``keep_cols`` + pos, title, href.
 
     ``pos`` numbers the closed anchors of a page from 0 in document order.
-    A null body gives no rows.
+    A null body gives no rows.  Each step is its own projection so that the
+    anchor text and attribute list are cut out once and then reused.
     """
     anchors = F.regexp_extract_all(visible_html(F.col(body_col)), F.lit(_ANCHOR), 0)
     exploded = pages.select(*keep_cols, F.posexplode(anchors).alias("pos", "_a"))
-    return exploded.select(
+    parts = exploded.select(
         *keep_cols,
         F.col("pos").cast("int").alias("pos"),
-        text_pieces_joined(F.regexp_extract("_a", _INNER, 1)).alias("title"),
-        href_attribute(F.regexp_extract("_a", _OPEN_TAG, 1)).alias("href"),
+        F.regexp_extract("_a", _INNER, 1).alias("_inner"),
+        F.regexp_extract_all(F.regexp_extract("_a", _OPEN_TAG, 1), F.lit(_ATTR), 0).alias("_attrs"),
+    )
+    hrefs = parts.select(
+        *keep_cols, "pos", "_inner",
+        F.filter("_attrs", lambda t: F.lower(F.regexp_extract(t, _ATTR, 1)) == "href").alias("_hrefs"),
+    ).select(
+        *keep_cols, "pos", "_inner",
+        F.size("_hrefs").alias("_n_href"),
+        F.try_element_at("_hrefs", F.lit(-1)).alias("_last"),
+    )
+    value = F.concat(
+        F.regexp_extract("_last", _ATTR, 2),
+        F.regexp_extract("_last", _ATTR, 3),
+        F.regexp_extract("_last", _ATTR, 4),
+    )
+    raw = hrefs.select(
+        *keep_cols, "pos", "_inner", F.when(F.col("_n_href") > 0, value).alias("_href_raw")
+    )
+    return raw.select(
+        *keep_cols,
+        "pos",
+        text_pieces_joined(F.col("_inner")).alias("title"),
+        unescape_html(F.col("_href_raw")).alias("href"),
     )
