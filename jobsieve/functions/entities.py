@@ -22,6 +22,23 @@ _TOKEN = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)|[^&]+|&"
 # The references that occur most; tested before the full table.
 _COMMON = ["amp;", "lt;", "gt;", "quot;", "apos;", "nbsp;"]
 
+# Joins the names and values of a lookup table into two string literals; no
+# reference name or replacement text contains this control character.
+_SEP = "\x1f"
+
+
+def _literal_map(pairs) -> Column:
+    """A constant string-to-string map built from two delimited literals.
+
+    Two literals split at run time keep the expression tree small (the
+    named-reference table has over two thousand entries); the optimizer
+    folds the whole map into one constant before execution.
+    """
+    pairs = list(pairs)
+    keys = _SEP.join(k for k, _ in pairs)
+    values = _SEP.join(v for _, v in pairs)
+    return F.map_from_arrays(F.split(F.lit(keys), _SEP, -1), F.split(F.lit(values), _SEP, -1))
+
 
 @lru_cache(maxsize=1)
 def _tables():
@@ -44,8 +61,7 @@ def _windows_1252():
 
 
 def _codepoint_text(cp: Column) -> Column:
-    cp1252 = _windows_1252()
-    cp1252_map = F.create_map(*[x for k, v in cp1252.items() for x in (F.lit(k), F.lit(v))])
+    cp1252_map = _literal_map((str(k), v) for k, v in _windows_1252().items())
     as_text = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
     noncharacter = (
         cp.between(0x1, 0x8)
@@ -59,7 +75,7 @@ def _codepoint_text(cp: Column) -> Column:
         F.when(cp.isNull(), F.lit("�"))
         .when(cp == 0, F.lit("�"))
         .when(cp == 0xD, F.lit("\r"))
-        .when(cp.between(0x80, 0x9F), F.element_at(cp1252_map, cp.cast("int")))
+        .when(cp.between(0x80, 0x9F), F.element_at(cp1252_map, cp.cast("string")))
         .when(cp.between(0xD800, 0xDFFF) | (cp > 0x10FFFF), F.lit("�"))
         .when(noncharacter, F.lit(""))
         .otherwise(as_text)
@@ -68,10 +84,8 @@ def _codepoint_text(cp: Column) -> Column:
 
 def _decode_token(tok: Column) -> Column:
     with_semicolon, legacy = _tables()
-    named = F.create_map(
-        *[x for k, v in with_semicolon.items() for x in (F.lit(k[:-1]), F.lit(v))]
-    )
-    legacy_map = F.create_map(*[x for k in legacy for x in (F.lit(k), F.lit(html.entities.html5[k]))])
+    named = _literal_map((k[:-1], v) for k, v in with_semicolon.items())
+    legacy_map = _literal_map((k, html.entities.html5[k]) for k in legacy)
     legacy_re = "^&(" + "|".join(legacy) + ")(.*)$"
     digits_dec = F.regexp_extract(tok, r"^&#([0-9]+)", 1)
     digits_hex = F.regexp_extract(tok, r"^&#[xX]([0-9a-fA-F]+)", 1)

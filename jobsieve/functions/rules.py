@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobsieve.functions import vocab
-from jobsieve.functions.text import NON_WS, WORD, WS, contains_any, regex_escape, strip_ws
+from jobsieve.functions.text import NON_WS, WORD, WS, contains_any, literal_array, regex_escape, strip_ws
 
 # Word boundaries with Python's Unicode notion of a word character.
 WORD_START = rf"(?<!{WORD})"
@@ -93,7 +93,7 @@ def has_role_evidence(text: Column) -> Column:
     singular_s = F.transform(F.filter(words, lambda w: w.endswith("s")), lambda w: w.substr(F.lit(1), F.length(w) - 1))
     singular_es = F.transform(F.filter(words, lambda w: w.endswith("es")), lambda w: w.substr(F.lit(1), F.length(w) - 2))
     variants = F.concat(words, singular_s, singular_es)
-    roles = F.array(*[F.lit(k) for k in SINGLE_WORD_ROLES])
+    roles = literal_array(SINGLE_WORD_ROLES)
     return _nz(F.arrays_overlap(variants, roles)) | _nz(t.rlike(MULTI_WORD_ROLE_PATTERN))
 
 

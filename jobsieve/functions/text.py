@@ -65,6 +65,24 @@ def contains_any(col: Column, fragments) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+# Joins the items of a constant string list into one literal; no vocabulary
+# entry contains this control character.
+LIST_SEPARATOR = "\x1f"
+
+
+def literal_array(values) -> Column:
+    """A constant ``ARRAY<STRING>`` written as one delimited literal.
+
+    One literal split at run time keeps the expression tree (and the number
+    of calls into the JVM while building it) small for long word lists; the
+    optimizer folds it into a constant before execution.
+    """
+    values = list(values)
+    if any(LIST_SEPARATOR in v for v in values):
+        raise ValueError("list entries must not contain the list separator")
+    return F.split(F.lit(LIST_SEPARATOR.join(values)), LIST_SEPARATOR, -1)
+
+
 def regex_escape(text: str) -> str:
     """Escape regex metacharacters of a literal (same result in Java and RE2)."""
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in text)

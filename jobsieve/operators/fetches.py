@@ -95,3 +95,52 @@ def hourly_fetch_counts(landing_once: DataFrame) -> DataFrame:
         F.count(F.when(is_failed_fetch(F.col("fetch_error"), F.col("http_status")), 1))
         .cast("bigint").alias("n_failed"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) that
+# states what each fetch report returns; the tests compare the queries with it.
+LATE_LANDINGS_SQL = """
+SELECT DISTINCT fetch_id, run_id, source, fetched_at, landed_at,
+       CAST(trunc((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM landing_pages
+WHERE epoch_us(landed_at) - epoch_us(fetched_at) > CAST(86400000000 AS BIGINT)
+"""
+
+RUN_COMPLETENESS_SQL = """
+WITH runs AS (
+  SELECT run_id, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+  FROM landing_pages GROUP BY run_id
+), fetched AS (
+  SELECT DISTINCT l.run_id, l.source FROM landing_pages l JOIN source_registry r ON l.source = r.source
+)
+SELECT r.run_id,
+       CAST((SELECT count(*) FROM fetched f WHERE f.run_id = r.run_id) AS BIGINT) AS n_sources,
+       coalesce((SELECT list(g.source ORDER BY g.priority) FROM source_registry g
+                 WHERE NOT EXISTS (SELECT 1 FROM fetched f WHERE f.run_id = r.run_id AND f.source = g.source)),
+                []) AS missing,
+       r.first_fetch, r.last_fetch
+FROM runs r
+"""
+
+FETCH_HEALTH_BY_SOURCE_SQL = """
+WITH once AS (
+  SELECT DISTINCT fetch_id, run_id, source, http_status, fetch_error, body FROM landing_pages
+), outcome AS (
+  SELECT o.*,
+         CASE WHEN fetch_error IS NOT NULL OR http_status IS NULL THEN 'network_error'
+              WHEN http_status >= 400 THEN 'error'
+              WHEN o.source NOT IN (SELECT source FROM extractor_config) THEN 'no_parser'
+              ELSE 'fetched' END AS outcome
+  FROM once o
+)
+SELECT r.source, r.priority,
+       CAST(count(o.fetch_id) AS BIGINT) AS n_fetches,
+       CAST(count(*) FILTER (WHERE outcome = 'network_error') AS BIGINT) AS n_network_error,
+       CAST(count(*) FILTER (WHERE outcome = 'error') AS BIGINT) AS n_error,
+       CAST(count(*) FILTER (WHERE outcome = 'no_parser') AS BIGINT) AS n_no_parser,
+       CAST(count(*) FILTER (WHERE outcome = 'fetched') AS BIGINT) AS n_fetched,
+       CAST(count(*) FILTER (WHERE outcome = 'fetched' AND coalesce(body, '') = '') AS BIGINT) AS n_empty,
+       CAST(count(DISTINCT o.run_id) AS BIGINT) AS n_runs
+FROM source_registry r LEFT JOIN outcome o ON o.source = r.source
+GROUP BY r.source, r.priority
+"""

@@ -122,3 +122,24 @@ def vacancy_link_classifier(labels: DataFrame, holdout_mod: int = 5):
         (F.col("prediction") == 1.0).alias("predicted"),
         vector_to_array("probability")[1].cast("double").alias("probability"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names); the
+# tests compare the review queries with it.
+REVIEW_AGREEMENT_SQL = """
+SELECT source, href,
+       CAST(count(*) AS BIGINT) AS n_reviews,
+       CAST(count(*) FILTER (WHERE is_vacancy) AS BIGINT) AS n_yes,
+       CAST(count(*) FILTER (WHERE NOT is_vacancy) AS BIGINT) AS n_no,
+       CAST(count(*) FILTER (WHERE is_vacancy IS NULL) AS BIGINT) AS n_undecided,
+       count(*) FILTER (WHERE is_vacancy) > 0 AND count(*) FILTER (WHERE NOT is_vacancy) > 0 AS conflict
+FROM review_labels
+GROUP BY source, href
+"""
+
+LATEST_REVIEW_VERDICT_SQL = """
+SELECT source, href, review_id, is_vacancy, reviewer, reviewed_at
+FROM review_labels
+WHERE is_vacancy IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY source, href ORDER BY reviewed_at DESC, review_id DESC) = 1
+"""

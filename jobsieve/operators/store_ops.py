@@ -197,3 +197,108 @@ def rescore_store(store: DataFrame) -> DataFrame:
         relevance_score(F.col("title"), F.col("source"), F.col("url")).alias("score"),
         F.col("score").alias("stored_score"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) that
+# states what each store query returns; the tests compare the queries with it.
+STORE_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_jobs FROM job_store"
+
+STORE_SOURCE_PROFILE_SQL = """
+SELECT source,
+       CAST(count(*) AS BIGINT) AS n_jobs,
+       CAST(count(*) FILTER (WHERE published = 1) AS BIGINT) AS n_published,
+       CAST(min(score) AS INTEGER) AS min_score,
+       CAST(max(score) AS INTEGER) AS max_score,
+       CAST(avg(score) AS DOUBLE) AS avg_score,
+       min(created_at) AS first_created,
+       max(created_at) AS last_created
+FROM job_store
+GROUP BY source
+"""
+
+PUBLISH_BACKLOG_BY_SOURCE_SQL = """
+SELECT source,
+       CAST(count(*) AS BIGINT) AS n_waiting,
+       min(created_at) AS oldest_created,
+       CAST(max(score) AS INTEGER) AS best_score
+FROM job_store
+WHERE published = 0
+GROUP BY source
+"""
+
+PUBLISH_QUEUE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, created_at DESC NULLS LAST, job_id) AS INTEGER)
+           AS queue_pos,
+       job_id, title, company, location, description, url, source, score, created_at
+FROM job_store
+WHERE published = 0
+ORDER BY score DESC NULLS LAST, created_at DESC NULLS LAST, job_id
+LIMIT 20
+"""
+
+CROSS_SOURCE_DUPLICATES_SQL = """
+SELECT title, company,
+       CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT source) AS BIGINT) AS n_sources,
+       list_sort(list(DISTINCT source) FILTER (WHERE source IS NOT NULL)) AS sources
+FROM job_store
+GROUP BY title, company
+HAVING count(DISTINCT source) >= 2
+"""
+
+TITLE_NORMALIZE_SQL = r"""
+SELECT job_id, title, normalized_title, coalesce(normalized_title <> title, false) AS changed
+FROM (
+  SELECT job_id, title,
+         translate(
+           regexp_replace(
+             regexp_replace(title, '[\t\n\x0b\x0c\r\x1c-\x20\x{85}\p{Z}]+', ' ', 'g'),
+             '^ +| +$', '', 'g'),
+           '|•–—', '----') AS normalized_title
+  FROM job_store
+)
+"""
+
+STORE_KEY_AUDIT_SQL = """
+SELECT job_id, expected_job_id, expected_hash,
+       coalesce(job_id = expected_job_id, false) AS job_id_ok,
+       coalesce(hash = expected_hash, false) AS hash_ok
+FROM (
+  SELECT job_id, hash,
+         coalesce(source, '') || '_' ||
+           substr(sha1(coalesce(source, '') || coalesce(title, '') || coalesce(company, '')), 1, 12)
+           AS expected_job_id,
+         sha256(coalesce(title, '') || coalesce(company, '') || coalesce(url, '')) AS expected_hash
+  FROM job_store
+)
+WHERE NOT (coalesce(job_id = expected_job_id, false) AND coalesce(hash = expected_hash, false))
+"""
+
+UNKNOWN_PUBLISH_MARKS_SQL = """
+SELECT DISTINCT m.mark_id, m.job_id, m.marked_at,
+       CASE WHEN m.job_id IS NULL THEN 'null_job' ELSE 'unknown_job' END AS problem
+FROM publish_marks m
+WHERE m.job_id IS NULL OR m.job_id NOT IN (SELECT job_id FROM job_store)
+"""
+
+PUBLISH_LATENCY_BY_SOURCE_SQL = """
+WITH first_mark AS (
+  SELECT job_id, min(marked_at) AS first_mark FROM publish_marks WHERE job_id IS NOT NULL GROUP BY job_id
+), waits AS (
+  SELECT s.source, (epoch_us(f.first_mark) - epoch_us(s.created_at)) AS wait_us
+  FROM job_store s JOIN first_mark f ON s.job_id = f.job_id
+)
+SELECT source,
+       CAST(count(*) AS BIGINT) AS n_marked,
+       CAST(avg(wait_us / 1000000.0) AS DOUBLE) AS avg_wait_s,
+       CAST(max(trunc(wait_us / 1000000.0)) AS BIGINT) AS max_wait_s
+FROM waits
+GROUP BY source
+"""
+
+STORE_EXPORT_SQL = """
+SELECT title, company, location, description, url, source, score,
+       strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at
+FROM job_store
+ORDER BY score DESC NULLS LAST, job_store.created_at DESC NULLS LAST
+"""

@@ -79,6 +79,15 @@ def approx_fetch_lag_quantiles(spark, folder):
     return fetches.fetch_lag_quantiles(_inputs(spark, folder).fetches())
 
 
+# Reference SQL (DuckDB dialect) of ``source_config_join``; the tests compare with it.
+SOURCE_CONFIG_JOIN_SQL = """
+SELECT r.priority, r.source, r.base_url, c.family,
+       CASE WHEN c.company = '' THEN 'Desconhecida' ELSE c.company END AS company,
+       c.source IS NOT NULL AS has_extractor
+FROM source_registry r LEFT JOIN extractor_config c ON r.source = c.source
+"""
+
+
 def source_config_join(spark, folder):
     reg = _t(spark, folder, tables.SOURCE_REGISTRY)
     cfg = _t(spark, folder, tables.EXTRACTOR_CONFIG).select(

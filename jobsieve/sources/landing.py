@@ -58,3 +58,17 @@ def lag_seconds(landed_at: Column, fetched_at: Column) -> Column:
     """Whole seconds between fetch and landing, truncated toward zero."""
     micros = F.unix_micros(landed_at) - F.unix_micros(fetched_at)
     return (F.when(micros >= 0, F.floor(micros / 1_000_000)).otherwise(F.ceil(micros / 1_000_000))).cast("bigint")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names); the
+# tests compare the landing queries with it.
+LANDING_DEDUP_SQL = "SELECT DISTINCT * FROM landing_pages"
+
+FETCH_OUTCOME_SQL = """
+SELECT DISTINCT fetch_id, run_id, source, page_no,
+       CASE WHEN fetch_error IS NOT NULL OR http_status IS NULL THEN 'network_error'
+            WHEN http_status >= 400 THEN 'error'
+            WHEN source NOT IN (SELECT source FROM extractor_config) THEN 'no_parser'
+            ELSE 'fetched' END AS outcome
+FROM landing_pages
+"""
