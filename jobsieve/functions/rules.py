@@ -19,6 +19,8 @@ from jobsieve.functions.text import NON_WS, WORD, WS, contains_any, literal_arra
 # Word boundaries with Python's Unicode notion of a word character.
 WORD_START = rf"(?<!{WORD})"
 WORD_END = rf"(?!{WORD})"
+# A run of characters that are not word characters (splits text into words).
+NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
 DIGIT = r"\p{Nd}"
 
 
@@ -83,18 +85,26 @@ def has_role_evidence(text: Column) -> Column:
     """A job role word, whole word, optional plural ``es``/``s``, any case.
 
     A whole-word match with an optional plural means some maximal run of
-    word characters equals a role, or a role plus ``s`` or ``es``; so the
-    words of the text, with those endings also removed, are looked up in
-    the role set (a hash probe per word instead of trying every role at
-    every position).
+    word characters equals a role, or a role plus ``s`` or ``es``.  So the
+    words of the text are looked up in the role set three times: as they
+    are, with a final ``s`` removed and with a final ``es`` removed (a hash
+    probe per word instead of trying every role at every position).  Every
+    step is a built-in expression, so the rule stays in generated code.
     """
     t = F.lower(text)
-    words = F.split(t, rf"[^\p{{L}}\p{{N}}_]+", -1)
-    singular_s = F.transform(F.filter(words, lambda w: w.endswith("s")), lambda w: w.substr(F.lit(1), F.length(w) - 1))
-    singular_es = F.transform(F.filter(words, lambda w: w.endswith("es")), lambda w: w.substr(F.lit(1), F.length(w) - 2))
-    variants = F.concat(words, singular_s, singular_es)
     roles = literal_array(SINGLE_WORD_ROLES)
-    return _nz(F.arrays_overlap(variants, roles)) | _nz(t.rlike(MULTI_WORD_ROLE_PATTERN))
+
+    def words(x: Column) -> Column:
+        return F.split(x, NON_WORD_RUN, -1)
+
+    without_s = F.regexp_replace(t, "s" + WORD_END, "")
+    without_es = F.regexp_replace(t, "es" + WORD_END, "")
+    return (
+        _nz(F.arrays_overlap(words(t), roles))
+        | _nz(F.arrays_overlap(words(without_s), roles))
+        | _nz(F.arrays_overlap(words(without_es), roles))
+        | _nz(t.rlike(MULTI_WORD_ROLE_PATTERN))
+    )
 
 
 def has_url_evidence(url: Column) -> Column:

@@ -50,19 +50,21 @@ def lower_stripped(col: Column) -> Column:
 
 
 def contains_any(col: Column, fragments) -> Column:
-    """True when ``col`` contains any literal fragment (an OR of ``contains``).
+    """True when ``col`` contains any literal fragment; a null column gives false.
 
-    Literal ``contains`` stays inside whole-stage codegen and can be pushed
-    to Parquet as ``StringContains``; a null column gives false.
+    Written as one regular expression, an alternation of the escaped
+    fragments, compiled once per task: a long OR of ``contains`` would
+    produce one code block per fragment, and a few such lists in one
+    projection push the generated method past the JVM's 64 KB limit, which
+    makes Spark fall back to slow interpreted evaluation.
     """
     fragments = list(fragments)
     if not fragments:
         return F.lit(False)
-    cond = None
-    for frag in fragments:
-        c = col.contains(frag)
-        cond = c if cond is None else (cond | c)
-    return F.coalesce(cond, F.lit(False))
+    if len(fragments) == 1:
+        return F.coalesce(col.contains(fragments[0]), F.lit(False))
+    pattern = "|".join(regex_escape(f) for f in fragments)
+    return F.coalesce(col.rlike(pattern), F.lit(False))
 
 
 # Joins the items of a constant string list into one literal; no vocabulary
