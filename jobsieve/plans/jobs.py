@@ -462,3 +462,62 @@ def streaming_landing_ingest(spark, folder, flush_at_end: bool = True):
     seed_ids = _store(spark, folder).select("job_id")
     added = store.read().join(seed_ids, "job_id", "left_anti")
     return added.groupBy("source").agg(F.count(F.lit(1)).cast("bigint").alias("n_inserted"))
+
+
+def _ingest(spark, folder, store, checkpoint, landing_copy, after_commit=None):
+    """One start of the landing ingest into ``store``; returns the finished (or failed) query."""
+    from jobsieve.streaming import ingest
+    from jobsieve.streaming import landing as sl
+
+    inputs = _inputs(spark, folder)
+    merger = ingest.RunMerger(spark, store, inputs.registry, inputs.config, landing_copy, after_commit=after_commit)
+    stream = sl.landing_stream(spark, folder, f"{tables.LANDING_PAGES}.parquet")
+    return merger, ingest.start_ingest(stream, merger, checkpoint)
+
+
+def resume_after_stop(spark, folder):
+    """Restart drill: stop the ingest right after its first store commit, resume it, compare.
+
+    The stop falls between the store commit and the stream's own commit of
+    the micro-batch, the point where a restart replays work already written.
+    The resumed ingest must leave the store exactly as an uninterrupted one:
+    per source, the rows (by ``job_id`` and ``hash``) only one of the two
+    stores holds are counted, and ``same`` is true when there are none.
+    """
+    from pyspark.errors import StreamingQueryException
+
+    from jobsieve.streaming.ingest import IngestStopped
+
+    seed = tables.table_path(folder, tables.JOB_STORE)
+
+    def stop_once(runs):
+        raise IngestStopped(f"stopped after merging runs {runs}")
+
+    resumed = JobStore(spark, _scratch(spark, "store"), seed=seed)
+    ckpt, landing_copy = _scratch(spark, "ckpt"), _scratch(spark, "ingest_landing")
+    _, query = _ingest(spark, folder, resumed, ckpt, landing_copy, after_commit=stop_once)
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        pass
+    merger, query = _ingest(spark, folder, resumed, ckpt, landing_copy)
+    query.awaitTermination()
+    merger.merge_completed(flush=True)
+
+    straight = JobStore(spark, _scratch(spark, "store"), seed=seed)
+    merger, query = _ingest(spark, folder, straight, _scratch(spark, "ckpt"), _scratch(spark, "ingest_landing"))
+    query.awaitTermination()
+    merger.merge_completed(flush=True)
+
+    a = resumed.read().select("source", "job_id", "hash", F.lit(True).alias("_in_resumed"))
+    b = straight.read().select("source", "job_id", "hash", F.lit(True).alias("_in_straight"))
+    both = a.join(b, ["source", "job_id", "hash"], "full_outer")
+    per_source = both.groupBy("source").agg(
+        F.count("_in_resumed").cast("bigint").alias("n_resumed"),
+        F.count("_in_straight").cast("bigint").alias("n_uninterrupted"),
+        F.count(F.when(F.col("_in_straight").isNull(), 1)).cast("bigint").alias("n_only_resumed"),
+        F.count(F.when(F.col("_in_resumed").isNull(), 1)).cast("bigint").alias("n_only_uninterrupted"),
+    )
+    return per_source.withColumn(
+        "same", (F.col("n_only_resumed") == 0) & (F.col("n_only_uninterrupted") == 0)
+    )

@@ -23,12 +23,19 @@ from jobsieve.sources.landing import LANDING_COLUMNS
 DEFAULT_LATENESS = dt.timedelta(days=4)
 
 
+class IngestStopped(RuntimeError):
+    """Raised by an ``after_commit`` hook to stop the ingest between a store commit and the stream's."""
+
+
 class RunMerger:
     """``foreachBatch`` handler that keeps the ingest's landing table and merges completed runs."""
 
     def __init__(self, spark: SparkSession, store: JobStore, registry: DataFrame, config: DataFrame,
-                 landing_path: str, lateness: dt.timedelta = DEFAULT_LATENESS, batch_time=None):
+                 landing_path: str, lateness: dt.timedelta = DEFAULT_LATENESS, batch_time=None,
+                 after_commit=None):
         self.spark = spark
+        # Called with the merged run ids after each store commit (e.g. to stop the ingest there).
+        self.after_commit = after_commit
         self.store = store
         self.registry = registry
         self.config = config
@@ -66,6 +73,8 @@ class RunMerger:
         verdicts = batch.classified(batch.candidates(inputs))
         outcomes = batch.insert_outcomes(batch.ranked(verdicts), self.store.read())
         self.store.append(batch.store_rows(outcomes, self.batch_time), run_ids=runs)
+        if self.after_commit is not None:
+            self.after_commit(runs)
         return runs
 
 
