@@ -20,6 +20,9 @@ _TMP = ["_t", "_d", "_u", "_tl", "_dl", "_role_t", "_role_d", "_url_ev", "_navig
         "_chip", "_location", "_category", "_organization", "_vscore", "_reason"]
 
 
+VERDICT_COLUMNS = ("is_valid", "reason", "validity_score")
+
+
 def classify(df: DataFrame, title="title", description="description", url="url") -> DataFrame:
     """Add ``is_valid``, ``reason`` (null when valid) and ``validity_score``.
 
@@ -63,11 +66,16 @@ def classify(df: DataFrame, title="title", description="description", url="url")
     )
     decided = flags.withColumn("_reason", reason)
     soft = F.col("_reason").isNull() | ((F.col("_reason") == "insufficient_job_evidence") & ~short)
-    return decided.withColumns({
-        "is_valid": F.col("_reason").isNull(),
-        "reason": F.col("_reason"),
-        "validity_score": F.when(soft, F.col("_vscore")).otherwise(F.lit(0)).cast("int"),
-    }).drop(*_TMP)
+    verdict = F.struct(
+        F.col("_reason").isNull().alias("is_valid"),
+        F.col("_reason").alias("reason"),
+        F.when(soft, F.col("_vscore")).otherwise(F.lit(0)).cast("int").alias("validity_score"),
+    )
+    # The verdict leaves through a generator: a later filter on it (keep the
+    # valid, keep the rejected) then stays above this step instead of being
+    # pushed below it with the whole cascade copied into the condition.
+    keep = [c for c in df.columns if c not in VERDICT_COLUMNS]
+    return decided.select(*keep, F.inline(F.array(verdict)))
 
 
 def pass_one(candidates: DataFrame) -> DataFrame:
