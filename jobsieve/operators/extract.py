@@ -10,6 +10,13 @@ Families (``extractor_config.family``):
 
 The configuration and the registry are dimensions of one row per source,
 broadcast into every join, so extraction never shuffles the page bodies.
+
+Extraction reads the landing rows as delivered, repeated deliveries
+included: a page body is parsed where it is scanned, and only the small
+rows it yields are shuffled.  The copies of a fetch are equal, so they
+yield equal rows, and every family ends in a first-per-key step grouped by
+``fetch_id`` that collapses them.  Only the paged API, whose stop rule
+looks across the pages of a run, deduplicates its own (few) pages first.
 """
 
 from __future__ import annotations
@@ -43,16 +50,16 @@ def with_extractor_flags(config: DataFrame) -> DataFrame:
     )
 
 
-def configured_fetches(landing_once: DataFrame, config: DataFrame, families) -> DataFrame:
+def configured_fetches(landing_rows: DataFrame, config: DataFrame, families) -> DataFrame:
     """Fetches with a usable body (status below 400) of the given families, with their config."""
     cfg = F.broadcast(config.filter(F.col("family").isin(list(families))))
-    ok = landing_once.filter((F.col("http_status") < 400) & F.col("body").isNotNull())
+    ok = landing_rows.filter((F.col("http_status") < 400) & F.col("body").isNotNull())
     return ok.join(cfg, "source")
 
 
-def html_anchors(landing_once: DataFrame, config: DataFrame) -> DataFrame:
+def html_anchors(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
     """Every closed anchor of each HTML page: ``fetch_id, source, pos, title, href`` (+ page columns)."""
-    pages = configured_fetches(landing_once, config, HTML_FAMILIES)
+    pages = configured_fetches(landing_rows, config, HTML_FAMILIES)
     return extract_anchors(
         pages, "body", ["fetch_id", "run_id", "source", "source_url", "page_no", "family"]
     )
@@ -111,17 +118,22 @@ def payload_dedup(prefiltered: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["fetch_id", "_key"], ["pos"]).drop("_key")
 
 
-def html_job_cards(landing_once: DataFrame, config: DataFrame) -> DataFrame:
+def html_job_cards(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
     """Detail links of CARD pages with their card text: ``fetch_id, pos, href, title, card_text``."""
-    pages = configured_fetches(landing_once, config, ["CARD"])
+    pages = configured_fetches(landing_rows, config, ["CARD"])
     return job_cards(pages)
 
 
-def card_candidates(cards: DataFrame, landing_once: DataFrame, config: DataFrame) -> DataFrame:
+def fetch_meta(fetches: DataFrame, *cols: str) -> DataFrame:
+    """One row per fetch of a few narrow columns (repeated deliveries collapse; no bodies move)."""
+    return fetches.select("fetch_id", *cols).dropDuplicates(["fetch_id"])
+
+
+def card_candidates(cards: DataFrame, landing_rows: DataFrame, config: DataFrame) -> DataFrame:
     """Card links whose card names an allowed place; description = first 400 characters of the card."""
-    meta = configured_fetches(landing_once, config, ["CARD"]).select(
-        "fetch_id", "run_id", "source", "source_url", "page_no", "location_hints",
-        "classify_in_extractor",
+    meta = fetch_meta(
+        configured_fetches(landing_rows, config, ["CARD"]),
+        "run_id", "source", "source_url", "page_no", "location_hints", "classify_in_extractor",
     )
     df = cards.join(meta, "fetch_id")
     df = with_resolved_url(df, "source_url", "href", "url")
@@ -135,35 +147,36 @@ def card_candidates(cards: DataFrame, landing_once: DataFrame, config: DataFrame
     )
 
 
-def rss_candidates(landing_once: DataFrame, config: DataFrame) -> DataFrame:
-    fetches = configured_fetches(landing_once, config, ["RSS"])
+def rss_candidates(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
+    fetches = configured_fetches(landing_rows, config, ["RSS"])
     items = rss_items(fetches.select("fetch_id", "source_url", "body", "min_title_len", "dedup_full_url"))
-    return items.join(fetches.drop("body"), "fetch_id")
+    return items.join(fetch_meta(fetches, *[c for c in fetches.columns if c not in ("fetch_id", "body")]), "fetch_id")
 
 
-def feed_candidates(landing_once: DataFrame, config: DataFrame) -> DataFrame:
-    fetches = configured_fetches(landing_once, config, ["JSON"])
+def feed_candidates(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
+    fetches = configured_fetches(landing_rows, config, ["JSON"])
     items = json_feed_items(
         fetches.select("fetch_id", "source_url", "body", "company", "default_location")
     )
-    meta = fetches.select("fetch_id", "run_id", "source", "page_no", "classify_in_extractor")
+    meta = fetch_meta(fetches, "run_id", "source", "page_no", "classify_in_extractor")
     return items.join(meta, "fetch_id")
 
 
-def paged_candidates(landing_once: DataFrame, config: DataFrame) -> DataFrame:
-    fetches = configured_fetches(landing_once, config, ["PAGED"])
+def paged_candidates(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
+    # The stop rule runs over the pages of a run, so each page must appear once.
+    fetches = configured_fetches(landing_rows, config, ["PAGED"]).dropDuplicates(["fetch_id"])
     items = json_paged_items(
         fetches.select(
             "fetch_id", "run_id", "page_no", "http_status", "body", "source_url",
             "page_size", "max_pages", "location_hints",
         )
     )
-    meta = fetches.select("fetch_id", "source", "company", "classify_in_extractor")
+    meta = fetch_meta(fetches, "source", "company", "classify_in_extractor")
     return items.join(meta, "fetch_id")
 
 
 def extracted_candidates(
-    landing_once: DataFrame, registry: DataFrame, config: DataFrame
+    landing_rows: DataFrame, registry: DataFrame, config: DataFrame
 ) -> DataFrame:
     """All candidates of every family in one table, repeats kept, before classification.
 
@@ -178,7 +191,7 @@ def extracted_candidates(
         F.col("default_location").alias("_cfg_location"),
         F.col("classify_in_extractor").alias("_cfg_check"),
     )
-    links = anchor_links(html_anchors(landing_once, config))
+    links = anchor_links(html_anchors(landing_rows, config))
     html = payload_dedup(anchor_prefilter(links, config)).select(
         "run_id", "source", "page_no", "pos", "title",
         F.lit(None).cast("string").alias("company"),
@@ -186,23 +199,23 @@ def extracted_candidates(
         F.col("title").alias("description"),
         F.col("resolved_url").alias("url"),
     )
-    cards = card_candidates(html_job_cards(landing_once, config), landing_once, config).select(
+    cards = card_candidates(html_job_cards(landing_rows, config), landing_rows, config).select(
         "run_id", "source", "page_no", "pos", "title",
         F.lit(None).cast("string").alias("company"),
         F.lit(None).cast("string").alias("location"),
         "description", "url",
     )
-    rss = rss_candidates(landing_once, config).select(
+    rss = rss_candidates(landing_rows, config).select(
         "run_id", "source", "page_no", "pos", "title",
         F.lit(None).cast("string").alias("company"),
         F.lit(None).cast("string").alias("location"),
         F.col("title").alias("description"), "url",
     )
-    feed = feed_candidates(landing_once, config).select(
+    feed = feed_candidates(landing_rows, config).select(
         "run_id", "source", "page_no", "pos", "title", "company", "location",
         F.col("title").alias("description"), "url",
     )
-    paged = paged_candidates(landing_once, config).select(
+    paged = paged_candidates(landing_rows, config).select(
         "run_id", "source", "page_no", "pos", "title",
         F.lit(None).cast("string").alias("company"), "location",
         F.col("title").alias("description"), "url",

@@ -28,9 +28,10 @@ from jobsieve.operators.classify import pass_one, pass_two, score_valid
 from jobsieve.operators.extract import extracted_candidates, with_extractor_flags
 from jobsieve.operators.insert import greedy_insert
 from jobsieve.operators.store_ops import store_export
+from jobsieve.plans.session import spread_for_cpu
 from jobsieve.plans.store import STORE_COLUMNS, JobStore
 from jobsieve.sources import tables
-from jobsieve.sources.landing import fetch_outcome, landing_dedup
+from jobsieve.sources.landing import LANDING_COLUMNS, fetch_outcome, landing_dedup
 
 ARRIVAL = ["run_id", "priority", "page_no", "pos"]
 # Priority given to candidates of sources missing from the registry: last.
@@ -65,6 +66,14 @@ class Inputs:
     def fetches(self) -> DataFrame:
         return landing_dedup(self.landing)
 
+    def deliveries(self) -> DataFrame:
+        """Landing rows as delivered (repeats kept), for extraction that collapses copies itself.
+
+        Parsing bodies is CPU-heavy, so a small landing scan is spread over
+        the cluster's cores (a large one already is; see ``spread_for_cpu``).
+        """
+        return spread_for_cpu(self.landing).select(*LANDING_COLUMNS)
+
 
 def latest_run_id(landing: DataFrame):
     """The greatest run id (one scalar to the driver, so later filters are literals)."""
@@ -72,7 +81,7 @@ def latest_run_id(landing: DataFrame):
 
 
 def candidates(inputs: Inputs) -> DataFrame:
-    return extracted_candidates(inputs.fetches(), inputs.registry, inputs.config)
+    return extracted_candidates(inputs.deliveries(), inputs.registry, inputs.config)
 
 
 def classified(cands: DataFrame) -> DataFrame:

@@ -102,14 +102,19 @@ def source_config_join(spark, folder):
 
 
 # ---------------------------------------------------------------- extraction
+def _anchors(inputs):
+    """Anchors of every delivered page, one row per (fetch_id, pos): copies of a fetch collapse here."""
+    return extract.html_anchors(inputs.deliveries(), inputs.config).dropDuplicates(["fetch_id", "pos"])
+
+
 def _links(spark, folder):
     inputs = _inputs(spark, folder)
-    return extract.anchor_links(extract.html_anchors(inputs.fetches(), inputs.config)), inputs
+    return extract.anchor_links(_anchors(inputs)), inputs
 
 
 def html_anchors(spark, folder):
     inputs = _inputs(spark, folder)
-    return extract.html_anchors(inputs.fetches(), inputs.config).select("fetch_id", "source", "pos", "title", "href")
+    return _anchors(inputs).select("fetch_id", "source", "pos", "title", "href")
 
 
 def anchor_links(spark, folder):
@@ -132,31 +137,31 @@ def payload_dedup(spark, folder):
 
 def html_job_cards(spark, folder):
     inputs = _inputs(spark, folder)
-    return extract.html_job_cards(inputs.fetches(), inputs.config)
+    return extract.html_job_cards(inputs.deliveries(), inputs.config).dropDuplicates(["fetch_id", "pos"])
 
 
 def card_candidates(spark, folder):
     inputs = _inputs(spark, folder)
-    f = inputs.fetches()
+    f = inputs.deliveries()
     cards = extract.html_job_cards(f, inputs.config)
     return extract.card_candidates(cards, f, inputs.config).select("fetch_id", "pos", "title", "url", "description")
 
 
 def rss_items(spark, folder):
     inputs = _inputs(spark, folder)
-    return extract.rss_candidates(inputs.fetches(), inputs.config).select("fetch_id", "pos", "title", "url")
+    return extract.rss_candidates(inputs.deliveries(), inputs.config).select("fetch_id", "pos", "title", "url")
 
 
 def json_feed_items(spark, folder):
     inputs = _inputs(spark, folder)
-    return extract.feed_candidates(inputs.fetches(), inputs.config).select(
+    return extract.feed_candidates(inputs.deliveries(), inputs.config).select(
         "fetch_id", "pos", "title", "url", "company", "location"
     )
 
 
 def json_paged_items(spark, folder):
     inputs = _inputs(spark, folder)
-    return extract.paged_candidates(inputs.fetches(), inputs.config).select(
+    return extract.paged_candidates(inputs.deliveries(), inputs.config).select(
         "run_id", "page_no", "pos", "title", "location", "url"
     )
 
