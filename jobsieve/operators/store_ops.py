@@ -302,3 +302,83 @@ SELECT title, company, location, description, url, source, score,
 FROM job_store
 ORDER BY score DESC NULLS LAST, job_store.created_at DESC NULLS LAST
 """
+
+APPLY_PUBLISH_MARKS_SQL = """
+WITH m AS (
+  SELECT job_id, max(marked_at) AS last_mark FROM publish_marks WHERE job_id IS NOT NULL GROUP BY job_id
+)
+SELECT s.job_id, s.title, s.company, s.location, s.description, s.url, s.source, s.score, s.hash,
+       CAST(CASE WHEN m.job_id IS NOT NULL THEN 1 ELSE s.published END AS INTEGER) AS published,
+       s.created_at,
+       CASE WHEN m.job_id IS NOT NULL THEN m.last_mark ELSE s.updated_at END AS updated_at
+FROM job_store s LEFT JOIN m ON s.job_id = m.job_id
+"""
+
+STORE_TITLE_DRIFT_SQL = r"""
+WITH n AS (
+  SELECT job_id, source, company, title,
+         translate(
+           regexp_replace(
+             regexp_replace(title, '[\t\n\x0b\x0c\r\x1c-\x20\x{85}\p{Z}]+', ' ', 'g'),
+             '^ +| +$', '', 'g'),
+           '|•–—', '----') AS normalized_title
+  FROM job_store
+), d AS (
+  SELECT job_id, normalized_title,
+         coalesce(source, '') || '_' ||
+           substr(sha1(coalesce(source, '') || coalesce(normalized_title, '') || coalesce(company, '')), 1, 12)
+           AS new_job_id
+  FROM n
+  WHERE normalized_title <> title
+)
+SELECT d.job_id, d.normalized_title, d.new_job_id,
+       EXISTS (SELECT 1 FROM job_store s WHERE s.job_id = d.new_job_id AND s.job_id <> d.job_id) AS new_job_taken
+FROM d
+"""
+
+IS_TEMPLATE_SQL = r"""
+SELECT job_id,
+       contains(t, '{{') OR contains(t, '}}') OR starts_with(t, 'v-') OR contains(t, ' v-')
+         OR contains(t, 'ng-') OR contains(t, 'javascript') AS is_template
+FROM (
+  SELECT job_id,
+         lower(regexp_replace(coalesce(title, ''),
+               '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\p{Z}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\p{Z}]+$', '', 'g')) AS t
+  FROM job_store
+)
+"""
+
+IS_FILTER_CHIP_SQL = r"""
+SELECT job_id,
+       coalesce(lower(regexp_replace(title,
+                '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\p{Z}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\p{Z}]+$', '', 'g'))
+                IN ('duty stations', 'organizations', 'closing soon',
+                    'recrutamento e selecção', 'recrutamento e seleção'), false) AS is_filter_chip
+FROM job_store
+"""
+
+RELEVANCE_SCORE_SQL = """
+SELECT job_id,
+       CAST(
+         (CASE WHEN length(t) > 30 THEN 20 WHEN length(t) > 15 THEN 10 ELSE 0 END)
+         + (CASE WHEN list_bool_or(list_transform(
+                ['engenheiro', 'developer', 'it', 'gestor', 'formador', 'eletricista', 'manager',
+                 'analista', 'financeiro', 'procurement', 'electric', 'tecnico'], lambda k: contains(t, k)))
+                THEN 25 ELSE 0 END)
+         + (CASE WHEN list_bool_or(list_transform(
+                ['energia_costa', 'telecom_vita', 'banco_aurora', 'banco_horizonte', 'onu_vagas', 'ajuda_feed'],
+                lambda k: contains(s, k)))
+                THEN 30 ELSE 0 END)
+         - (CASE WHEN list_bool_or(list_transform(
+                ['cookie', 'política', 'privacidade', 'subscribe', 'login', 'register', 'faq'], lambda k: contains(t, k)))
+                THEN 100 ELSE 0 END)
+         - (CASE WHEN length(t) < 10 THEN 50 ELSE 0 END)
+         + (CASE WHEN contains(u, 'http') THEN 5 ELSE 0 END)
+       AS INTEGER) AS score,
+       stored_score
+FROM (
+  SELECT job_id, score AS stored_score,
+         lower(coalesce(title, '')) AS t, lower(coalesce(source, '')) AS s, lower(coalesce(url, '')) AS u
+  FROM job_store
+)
+"""

@@ -103,3 +103,23 @@ def latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
         F.max(F.struct("batch_id", "n_fetches", "n_failed")).alias("_l")
     )
     return latest.select("source", "hour", "_l.n_fetches", "_l.n_failed")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names): the
+# final state the streaming jobs must reach; the tests compare with it.
+STREAM_LANDING_DEDUP_SQL = """
+SELECT DISTINCT fetch_id, run_id, source, page_no, fetched_at, landed_at, http_status, body
+FROM landing_pages
+"""
+
+STREAM_FETCH_COUNTS_HOURLY_SQL = """
+WITH once AS (
+  SELECT DISTINCT fetch_id, source, fetched_at, http_status, fetch_error FROM landing_pages
+)
+SELECT source, date_trunc('hour', fetched_at) AS hour,
+       CAST(count(*) AS BIGINT) AS n_fetches,
+       CAST(count(*) FILTER (WHERE fetch_error IS NOT NULL OR http_status IS NULL OR http_status >= 400) AS BIGINT)
+           AS n_failed
+FROM once
+GROUP BY source, date_trunc('hour', fetched_at)
+"""

@@ -9,6 +9,7 @@ import pytest
 from jobsieve.operators import fetches, reviews, store_ops
 from jobsieve.plans import jobs
 from jobsieve.sources import landing
+from jobsieve.streaming import landing as landing_stream
 
 from oracle_compare import duckdb_rows, normalised, spark_rows
 
@@ -29,6 +30,13 @@ CASES = {
     "publish_latency_by_source": (jobs.publish_latency_by_source, store_ops.PUBLISH_LATENCY_BY_SOURCE_SQL),
     "unknown_publish_marks": (jobs.unknown_publish_marks, store_ops.UNKNOWN_PUBLISH_MARKS_SQL),
     "store_export": (jobs.store_export, store_ops.STORE_EXPORT_SQL),
+    "apply_publish_marks": (jobs.apply_publish_marks, store_ops.APPLY_PUBLISH_MARKS_SQL),
+    "store_title_drift": (jobs.store_title_drift, store_ops.STORE_TITLE_DRIFT_SQL),
+    "is_template": (jobs.is_template, store_ops.IS_TEMPLATE_SQL),
+    "relevance_score": (jobs.relevance_score_of_store, store_ops.RELEVANCE_SCORE_SQL),
+    "is_filter_chip": (jobs.is_filter_chip, store_ops.IS_FILTER_CHIP_SQL),
+    "stream_landing_dedup": (jobs.stream_landing_dedup, landing_stream.STREAM_LANDING_DEDUP_SQL),
+    "stream_fetch_counts_hourly": (jobs.stream_fetch_counts_hourly, landing_stream.STREAM_FETCH_COUNTS_HOURLY_SQL),
     "review_agreement": (jobs.review_agreement, reviews.REVIEW_AGREEMENT_SQL),
     "latest_review_verdict": (jobs.latest_review_verdict, reviews.LATEST_REVIEW_VERDICT_SQL),
 }
