@@ -23,34 +23,45 @@ _TMP = ["_t", "_d", "_u", "_tl", "_dl", "_role_t", "_role_d", "_url_ev", "_navig
 VERDICT_COLUMNS = ("is_valid", "reason", "validity_score")
 
 
-def classify(df: DataFrame, title="title", description="description", url="url") -> DataFrame:
+def classify(df: DataFrame, title="title", description="description", url="url", known=None) -> DataFrame:
     """Add ``is_valid``, ``reason`` (null when valid) and ``validity_score``.
 
     The cascade is built in three projections (clean text, rule flags,
     reason) so that each rule is evaluated once per row and every step stays
     small enough for whole-stage code generation.
+
+    ``known`` optionally names a boolean column and three columns holding a
+    verdict already reached for the same title, description and url:
+    ``(flag, is_valid, reason, validity_score)``.  Where the flag is true
+    that verdict is taken as it is, and CASE WHEN keeps the rules from
+    running for those rows at all.
     """
+    skip = F.coalesce(F.col(known[0]), F.lit(False)) if known else F.lit(False)
+
+    def fresh(expr):
+        return F.when(~skip, expr) if known else expr
+
     text = df.withColumns({
-        "_t": strip_ws(F.coalesce(F.col(title), F.lit(""))),
-        "_d": strip_ws(F.coalesce(F.col(description), F.lit(""))),
-        "_u": strip_ws(F.coalesce(F.col(url), F.lit(""))),
+        "_t": fresh(strip_ws(F.coalesce(F.col(title), F.lit("")))),
+        "_d": fresh(strip_ws(F.coalesce(F.col(description), F.lit("")))),
+        "_u": fresh(strip_ws(F.coalesce(F.col(url), F.lit("")))),
     }).withColumns({"_tl": F.lower("_t"), "_dl": F.lower("_d")})
     t, d, u, tl, dl = (F.col(c) for c in ("_t", "_d", "_u", "_tl", "_dl"))
     text = text.withColumns({
-        "_role_t": rules.has_role_evidence(t),
-        "_role_d": rules.has_role_evidence(d),
-        "_url_ev": rules.has_url_evidence(u),
+        "_role_t": fresh(rules.has_role_evidence(t)),
+        "_role_d": fresh(rules.has_role_evidence(d)),
+        "_url_ev": fresh(rules.has_url_evidence(u)),
     })
     role_t, role_d, url_ev = F.col("_role_t"), F.col("_role_d"), F.col("_url_ev")
     flags = text.withColumns({
-        "_navigation": rules.is_template(tl) | rules.is_template(dl),
-        "_procurement": rules.is_procurement(tl) | rules.is_procurement(dl),
-        "_institutional": rules.is_institutional(tl) | rules.is_institutional(dl),
-        "_chip": rules.is_filter_chip(tl),
-        "_location": rules.is_location_filter(t),
-        "_category": rules.is_category(t),
-        "_organization": rules.is_organization(t, role_t),
-        "_vscore": validity_score(t, d, u, role_t, role_d, url_ev),
+        "_navigation": fresh(rules.is_template(tl) | rules.is_template(dl)),
+        "_procurement": fresh(rules.is_procurement(tl) | rules.is_procurement(dl)),
+        "_institutional": fresh(rules.is_institutional(tl) | rules.is_institutional(dl)),
+        "_chip": fresh(rules.is_filter_chip(tl)),
+        "_location": fresh(rules.is_location_filter(t)),
+        "_category": fresh(rules.is_category(t)),
+        "_organization": fresh(rules.is_organization(t, role_t)),
+        "_vscore": fresh(validity_score(t, d, u, role_t, role_d, url_ev)),
     })
     short = F.length("_t") < vocab.MIN_TITLE_LENGTH
     reason = (
@@ -71,6 +82,13 @@ def classify(df: DataFrame, title="title", description="description", url="url")
         F.col("_reason").alias("reason"),
         F.when(soft, F.col("_vscore")).otherwise(F.lit(0)).cast("int").alias("validity_score"),
     )
+    if known:
+        prior = F.struct(
+            F.col(known[1]).alias("is_valid"),
+            F.col(known[2]).alias("reason"),
+            F.col(known[3]).cast("int").alias("validity_score"),
+        )
+        verdict = F.when(skip, prior).otherwise(verdict)
     # The verdict leaves through a generator: a later filter on it (keep the
     # valid, keep the rejected) then stays above this step instead of being
     # pushed below it with the whole cascade copied into the condition.
@@ -78,24 +96,36 @@ def classify(df: DataFrame, title="title", description="description", url="url")
     return decided.select(*keep, F.inline(F.array(verdict)))
 
 
+_FIRST = ("_first_valid", "_first_reason", "_first_score")
+
+
+def _pass_one_keeping_verdict(candidates: DataFrame) -> DataFrame:
+    """Pass one, with its verdict kept aside for pass two."""
+    checked = classify(candidates).filter(~F.col("classify_in_extractor") | F.col("is_valid"))
+    return checked.withColumnsRenamed(dict(zip(VERDICT_COLUMNS, _FIRST)))
+
+
 def pass_one(candidates: DataFrame) -> DataFrame:
     """Drop candidates that fail the raw-title check of their extractor.
 
     Only sources with ``classify_in_extractor`` check; their failures vanish
     silently and are not counted as rejections.
     """
-    checked = classify(candidates).filter(~F.col("classify_in_extractor") | F.col("is_valid"))
-    return checked.drop("is_valid", "reason", "validity_score")
+    return _pass_one_keeping_verdict(candidates).drop(*_FIRST)
 
 
 def pass_two(candidates: DataFrame) -> DataFrame:
     """Normalise titles and classify every candidate that survived pass one.
 
     The description is not normalised, so a title changed by normalisation
-    now differs from its description.
+    now differs from its description.  Where normalisation leaves the title
+    as it was, the inputs of the rules are those of pass one, so its verdict
+    is reused and only the changed titles run the rules again.
     """
-    normalised = pass_one(candidates).withColumn("title", normalize_title(F.col("title")))
-    return classify(normalised)
+    first = _pass_one_keeping_verdict(candidates).withColumn("_raw_title", F.col("title"))
+    normalised = first.withColumn("title", normalize_title(F.col("title")))
+    normalised = normalised.withColumn("_unchanged", F.col("title").eqNullSafe(F.col("_raw_title")))
+    return classify(normalised, known=("_unchanged", *_FIRST)).drop("_raw_title", "_unchanged", *_FIRST)
 
 
 def score_valid(classified: DataFrame) -> DataFrame:

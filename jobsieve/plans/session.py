@@ -58,7 +58,12 @@ def spread_for_cpu(scan: DataFrame) -> DataFrame:
     shuffle is bounded by the small size that triggered it.  Only call it on
     scans: counting partitions of a plan with shuffles would run them.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < cores:
+    try:
+        cores = scan.sparkSession.sparkContext.defaultParallelism
+        partitions = scan.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer (Spark Connect) keep the scan as planned.
+        return scan
+    if partitions < cores:
         return scan.repartition(cores)
     return scan

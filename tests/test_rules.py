@@ -59,3 +59,14 @@ def test_normalisation_is_idempotent(spark):
     twice = once.select(normalize_title(F.col("n")).alias("n"))
     assert [r.n for r in once.collect()] == [r.n for r in twice.collect()]
     assert once.first().n == "Gestor - Maputo"
+
+
+def test_pass_two_reuses_pass_one_only_where_titles_are_unchanged(rows_df):
+    from jobsieve.operators.classify import pass_two
+
+    candidates = rows_df.withColumn("classify_in_extractor", F.lit(False))
+    got = _verdicts(pass_two(candidates))
+    for i, row in enumerate(ROWS):
+        reason, score = row[5]
+        r = got[i]
+        assert (r.reason or "ok", r.validity_score) == (reason, score), (i, row[1])
