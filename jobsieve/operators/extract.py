@@ -33,7 +33,7 @@ from jobsieve.sources.html import extract_anchors
 
 HTML_FAMILIES = ["G", "H", "A", "CARD"]
 CANDIDATE_COLUMNS = [
-    "run_id", "source", "priority", "page_no", "pos", "title", "company",
+    "fetch_id", "run_id", "source", "priority", "page_no", "pos", "title", "company",
     "location", "description", "url",
 ]
 
@@ -193,30 +193,30 @@ def extracted_candidates(
     )
     links = anchor_links(html_anchors(landing_rows, config))
     html = payload_dedup(anchor_prefilter(links, config)).select(
-        "run_id", "source", "page_no", "pos", "title",
+        "fetch_id", "run_id", "source", "page_no", "pos", "title",
         F.lit(None).cast("string").alias("company"),
         F.lit(None).cast("string").alias("location"),
         F.col("title").alias("description"),
         F.col("resolved_url").alias("url"),
     )
     cards = card_candidates(html_job_cards(landing_rows, config), landing_rows, config).select(
-        "run_id", "source", "page_no", "pos", "title",
+        "fetch_id", "run_id", "source", "page_no", "pos", "title",
         F.lit(None).cast("string").alias("company"),
         F.lit(None).cast("string").alias("location"),
         "description", "url",
     )
     rss = rss_candidates(landing_rows, config).select(
-        "run_id", "source", "page_no", "pos", "title",
+        "fetch_id", "run_id", "source", "page_no", "pos", "title",
         F.lit(None).cast("string").alias("company"),
         F.lit(None).cast("string").alias("location"),
         F.col("title").alias("description"), "url",
     )
     feed = feed_candidates(landing_rows, config).select(
-        "run_id", "source", "page_no", "pos", "title", "company", "location",
+        "fetch_id", "run_id", "source", "page_no", "pos", "title", "company", "location",
         F.col("title").alias("description"), "url",
     )
     paged = paged_candidates(landing_rows, config).select(
-        "run_id", "source", "page_no", "pos", "title",
+        "fetch_id", "run_id", "source", "page_no", "pos", "title",
         F.lit(None).cast("string").alias("company"), "location",
         F.col("title").alias("description"), "url",
     )
@@ -225,7 +225,7 @@ def extracted_candidates(
     joined = union.join(F.broadcast(cfg), "source", "left").join(reg, "source", "left")
     company = F.coalesce(F.col("company"), F.col("_cfg_company"))
     return joined.select(
-        "run_id", "source", "priority", "page_no", "pos", "title",
+        "fetch_id", "run_id", "source", "priority", "page_no", "pos", "title",
         F.when(company.isNull() | (company == ""), F.lit(vocab.UNKNOWN_COMPANY)).otherwise(company).alias("company"),
         F.coalesce(F.col("location"), F.col("_cfg_location")).alias("location"),
         "description", "url",

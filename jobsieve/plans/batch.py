@@ -98,6 +98,8 @@ def ranked(verdicts: DataFrame) -> DataFrame:
         F.coalesce(F.col("priority"), F.lit(UNREGISTERED_PRIORITY)).alias("priority"),
         F.col("page_no"),
         F.col("pos"),
+        # Unique even if a run held two fetches of one page; never reorders the above.
+        F.col("fetch_id"),
     )
     return valid.withColumn("rank", rank)
 

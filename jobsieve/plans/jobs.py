@@ -258,7 +258,7 @@ def insert_new(spark, folder, run_id=None):
     ranked = c.withColumn("rank", F.struct(
         F.col("run_id"), (-F.col("score")).alias("neg_score"),
         F.coalesce(F.col("priority"), F.lit(batch.UNREGISTERED_PRIORITY)).alias("priority"),
-        F.col("page_no"), F.col("pos"),
+        F.col("page_no"), F.col("pos"), F.col("fetch_id"),
     ))
     outcomes = batch.insert_outcomes(ranked, store.read()).cache()
     store.append(batch.store_rows(outcomes), run_id=rid[0] if rid else None)
