@@ -52,7 +52,13 @@ def greedy_insert(candidates: DataFrame, store: DataFrame) -> DataFrame:
             .filter((F.col("rank") == F.col("_min_id")) & (F.col("rank") == F.col("_min_hash")))
             .select("rank", "job_id", "hash")
         )
-        winners = round_winners if winners is None else materialize(winners.unionByName(round_winners))
+        if winners is None:
+            winners = round_winners
+        else:
+            # A union adds up the partitions of both sides; without narrowing, the
+            # winners would gain a shuffle's worth of (mostly tiny) partitions per round.
+            cores = cand.sparkSession.sparkContext.defaultParallelism
+            winners = materialize(winners.unionByName(round_winners).coalesce(cores))
         undecided = materialize(
             undecided.join(round_winners.select("job_id"), "job_id", "left_anti")
             .join(round_winners.select("hash"), "hash", "left_anti")
