@@ -26,35 +26,67 @@ END_ID = 2
 # Open sequences that a task holds at most; beyond it they are filled up from one another.
 MAX_OPEN = 2048
 MAX_CACHED_WORDS = 1_000_000
-_WORD_AND_STOP = re.compile(rb"[A-Za-z]+[.,]")
+JOINED_WORDS = 64
+TEXTS_AT_ONCE = 64
+# ASCII symbols but the apostrophe, which can begin a token with letters.
+_LETTERS_AND_SYMBOLS = re.compile(rb"([A-Za-z\x80-\xff]*[A-Za-z])([!-&(-/:-@\[-`{-~]*)")
 
 
-class WordTokenizer(dict):
+class WordTokenizer:
     """Token ids of whole texts through a cache by word.
 
     Fits tokenizers that drop white space and never join text across it:
-    then a text's ids are those of its words in a row.  The ids are kept as
-    little-endian unsigned 32-bit numbers.
+    then a text's ids are those of its words in a row.  If the vocabulary
+    marks word ends, new words are tokenised many at a time and told apart by
+    these marks.  Ids are kept as little-endian unsigned 32-bit numbers.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.cache: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add new words to the cache.  Letters never share a token with the symbols behind them."""
+        parts = {word: m.groups() for word in words if (m := _LETTERS_AND_SYMBOLS.fullmatch(word))}
+        letters = {x.lower() for x, _ in parts.values()}.difference(self.cache)
+        letters = [x for x in letters if x.decode("utf-8", "replace").isalpha()] if self.ends_word.any() else []
+        for i in range(0, len(letters), JOINED_WORDS):
+            some = letters[i : i + JOINED_WORDS]
+            ids = self._ids(b" ".join(some).decode())
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):  # else a word was cut in two, and all are tokenised on their own
+                self.cache.update((x, piece.tobytes()) for x, piece in zip(some, np.split(ids, ends)))
+        for word in words:
+            if word in parts:
+                first, symbols = parts[word]
+                self.cache[word] = self._one(first.lower()) + (self._one(symbols) if symbols else b"")
+            else:
+                self.cache[word] = self._one(word)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if _WORD_AND_STOP.fullmatch(word):  # a letter never shares a token with the stop behind it
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+    def _one(self, word: bytes) -> bytes:
+        if (ids := self.cache.get(word)) is None:
+            ids = self.cache[word] = self._ids(word.decode("utf-8", "replace")).tobytes()
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        if len(self) > MAX_CACHED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text."""
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            if len(self.cache) > MAX_CACHED_WORDS:
+                self.cache.clear()
+            words = [text.split() for text in texts[i : i + TEXTS_AT_ONCE]]
+            found = [list(map(self.cache.get, some)) for some in words]
+            self._learn({word for some, ids in zip(words, found) if None in ids for word, x in zip(some, ids) if x is None})
+            for some, ids in zip(words, found):
+                yield b"".join(ids if None not in ids else [x if x is not None else self.cache[word] for word, x in zip(some, ids)])
 
 
 class SumOfSquaresPacker:
@@ -156,8 +188,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id:
 
         def finished() -> Iterator[list]:
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                    yield from packer.add(doc_id, tokenizer.encode(text) + end)
+                for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(text_bytes(batch.column(1)))):
+                    yield from packer.add(doc_id, ids + end)
             yield from packer.fill_up(last=True)
 
         for sequence in finished():
