@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ BUCKETS = 1 << BUCKET_BITS
 # Mean code difference of two unrelated digests; from there on the likeness is 0.
 UNRELATED = 1.25
 LENGTH_CHARGE = 0.02
+ROWS_AT_ONCE = 500
 LOWEST_ID = -(1 << 63)
 
 
@@ -63,13 +65,14 @@ def likeness(one: str, other: str) -> float:
     return float(max(0.0, 1.0 - difference / UNRELATED))
 
 
-def with_following_text(docs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Each row's text with that of the next row by ascending doc_id; the last is followed by the first.
+def in_order(docs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows dealt into ranges of ascending doc_id, each range followed by the first row of the next.
 
-    Returns doc_id, text, next_text (null texts become empty).  The rows are
-    dealt into ranges of ids; the first row of a range also goes to the range
-    before it, so no range needs to see another and no task sees all rows.
-    Rows with the same doc_id are ordered by text; a null id counts as the lowest.
+    Returns doc_id, text, copy (1 for such a following row) and the range r,
+    sorted.  The last range is followed by the first row of all.  So no range
+    needs to see another, and no task sees all rows.  Null texts become
+    empty.  Rows with the same doc_id are ordered by text; a null id counts
+    as the lowest.
     """
     spark = docs.sparkSession
     n = partitions or shuffle_partitions(spark)
@@ -94,34 +97,14 @@ def with_following_text(docs: DataFrame, partitions: int | None = None) -> DataF
         own = np.searchsorted(cuts, ids.to_numpy(), side="right")
         return ids.__class__([[r] if (f := follows.get(o)) is None else [r, f] for r, o in zip(own.tolist(), ids.tolist())])
 
-    dealt = (
+    return (
         rows.withColumn("o", order)
         .select("doc_id", "text", "o", F.posexplode(ranges_of("o")).alias("copy", "r"))
         .repartition(n, "r")
         .sortWithinPartitions("r", "copy", "o", "text")
-        .select("doc_id", "text", "copy", "r")
+        .select(F.col("doc_id").cast("long"), "text", "copy", "r")
     )
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            ids, texts, nexts = [], [], []
-            for doc_id, text, copy, r in zip(*(c.to_pylist() for c in batch.columns)):
-                if held is not None and held[2] == r:
-                    ids.append(held[0])
-                    texts.append(held[1])
-                    nexts.append(text)
-                    held = None
-                if not copy:
-                    held = (doc_id, text, r)
-            if ids:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(nexts, pa.string())],
-                    ["doc_id", "text", "next_text"],
-                )
-
-    return dealt.mapInArrow(pair, "doc_id long, text string, next_text string")
-
 
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text column; null counts as empty."""
@@ -133,7 +116,7 @@ def fingerprint(text: Column) -> Column:
     return digests(text)
 
 
-def fingerprint_likeness(one: Column, other: Column) -> Column:
+def fingermarklikeness(one: Column, other: Column) -> Column:
     """Likeness (0 to 1) of two columns of fingerprints."""
 
     @F.pandas_udf("double")
@@ -147,17 +130,34 @@ def edit_check(docs: DataFrame) -> DataFrame:
     """How the fingerprints stand an edit: each text against itself with its last half replaced.
 
     The last floor(n/2) code points give way to as many from the start of the
-    next document by ascending doc_id (all of it if it is shorter).  Returns
-    doc_id, n_chars, edited_text, fingerprint, edited_fingerprint,
-    near_edited, near_next, one row for each input row.  Null texts count as
-    empty, an empty table gives no rows, other columns are ignored.
+    next document by ascending doc_id (all of it if it is shorter); the last
+    document is followed by the first.  Returns doc_id, n_chars, edited_text,
+    fingerprint, edited_fingerprint, near_edited, near_next, one row for each
+    input row.  Null texts count as empty, an empty table gives no rows,
+    other columns are ignored.
     """
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    return (
-        with_following_text(docs)
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .withColumn("edited_text", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half)))
-        .withColumns({"fingerprint": fingerprint(F.col("text")), "edited_fingerprint": fingerprint(F.col("edited_text")), "next_fingerprint": fingerprint(F.col("next_text"))})
-        .withColumns({"near_edited": fingerprint_likeness(F.col("fingerprint"), F.col("edited_fingerprint")), "near_next": fingerprint_likeness(F.col("fingerprint"), F.col("next_fingerprint"))})
-        .select("doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-    )
+    kinds = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_text": pa.string(), "fingerprint": pa.string(), "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64()}
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        held = None
+        for batch in batches:
+            for i in range(0, len(batch), ROWS_AT_ONCE):
+                for doc_id, text, copy, r in zip(*(c.to_pylist() for c in batch.slice(i, ROWS_AT_ONCE).columns)):
+                    mark = digest(text.encode("utf-8", "replace"))
+                    if held is not None and held[3] == r:
+                        yield *held[:3], text, mark
+                        held = None
+                    if not copy:
+                        held = (doc_id, text, mark, r)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(pairs(batches), ROWS_AT_ONCE):
+            out = []
+            for doc_id, text, own, next_text, following in some:
+                half = len(text) // 2
+                edited = text[: len(text) - half] + next_text[:half]
+                changed = digest(edited.encode("utf-8", "replace"))
+                out.append((doc_id, len(text), edited, own, changed, likeness(own, changed), likeness(own, following)))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds.values())], list(kinds))
+
+    return in_order(docs).mapInArrow(check, "doc_id long, n_chars long, edited_text string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
