@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -25,11 +26,13 @@ CAPACITY = 4096
 END_ID = 2
 # Open sequences that a task holds at most; beyond it they are filled up from one another.
 MAX_OPEN = 2048
-MAX_CACHED_WORDS = 1_000_000
+# Words in a task's cache; when it is full, the first ones stay, as frequent words come early.
+MAX_CACHED_WORDS = 1_600_000
+KEPT_WORDS = 300_000
 JOINED_WORDS = 64
 TEXTS_AT_ONCE = 64
 # ASCII symbols but the apostrophe, which can begin a token with letters.
-_LETTERS_AND_SYMBOLS = re.compile(rb"([A-Za-z\x80-\xff]*[A-Za-z])([!-&(-/:-@\[-`{-~]*)")
+_LETTERS_AND_SYMBOLS = re.compile(rb"([A-Za-z\x80-\xff]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordTokenizer:
@@ -81,12 +84,21 @@ class WordTokenizer:
         """The ids of each text."""
         for i in range(0, len(texts), TEXTS_AT_ONCE):
             if len(self.cache) > MAX_CACHED_WORDS:
-                self.cache.clear()
+                self.cache = dict(islice(self.cache.items(), KEPT_WORDS))
             words = [text.split() for text in texts[i : i + TEXTS_AT_ONCE]]
             found = [list(map(self.cache.get, some)) for some in words]
-            self._learn({word for some, ids in zip(words, found) if None in ids for word, x in zip(some, ids) if x is None})
-            for some, ids in zip(words, found):
-                yield b"".join(ids if None not in ids else [x if x is not None else self.cache[word] for word, x in zip(some, ids)])
+            new = [(some, ids, at) for some, ids in zip(words, found) for at in _places_of_none(ids)]
+            self._learn({some[at] for some, _, at in new})
+            for some, ids, at in new:
+                ids[at] = self.cache[some[at]]
+            yield from map(b"".join, found)
+
+
+def _places_of_none(values: list) -> Iterator[int]:
+    at = -1
+    for _ in range(values.count(None)):
+        at = values.index(None, at + 1)
+        yield at
 
 
 class SumOfSquaresPacker:
