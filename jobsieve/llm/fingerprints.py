@@ -100,7 +100,7 @@ def in_order(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     return (
         rows.withColumn("o", order)
         .select("doc_id", "text", "o", F.posexplode(ranges_of("o")).alias("copy", "r"))
-        .repartition(n, "r")
+        .repartitionById(n, "r")
         .sortWithinPartitions("r", "copy", "o", "text")
         .select(F.col("doc_id").cast("long"), "text", "copy", "r")
     )
