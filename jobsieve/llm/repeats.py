@@ -28,10 +28,11 @@ from jobsieve.llm.common import bounds_of_runs, shuffle_partitions, stored, text
 LENGTH = 400
 ANCHOR = 32
 # Contexts of one anchor that a shard takes; more are split over several shards.
-SHARD_CONTEXTS = 2048
+SHARD_CONTEXTS = 4096
 # Bytes whose suffixes are sorted at once.
 SORTED_BYTES = 1_500_000
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
+_BYTE_VALUES = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
 _POSITION = np.uint64((1 << 28) - 1)
 WINDOWS = "anchor long, context long, doc_id long, text_key long, start int, stop int"
 
@@ -106,7 +107,7 @@ def suffix_array(data: bytes) -> np.ndarray:
     # Eight bytes tell a short suffix from a longer one unless the text has zero bytes of its own.
     depth = 1 if 0 in data else 8
     first = np.frombuffer(data, np.uint8) if depth == 1 else _eight_bytes(data + bytes(7))
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     runs = bounds_of_runs(first[order])
     group = np.empty(n + 1, np.int64)
     group[n] = -1
@@ -114,11 +115,11 @@ def suffix_array(data: bytes) -> np.ndarray:
     places = np.flatnonzero(np.repeat(np.diff(runs) > 1, np.diff(runs)))
     while len(places):
         suffixes = order[places]
-        own, behind = group[suffixes], group[np.minimum(suffixes + depth, n)]
-        by = np.lexsort((behind, own))
-        suffixes, own, behind = suffixes[by], own[by], behind[by]
+        key = group[suffixes] << 32 | group[np.minimum(suffixes + depth, n)] + 1
+        by = np.argsort(key)
+        suffixes = suffixes[by]
         order[places] = suffixes
-        runs = bounds_of_runs(own, behind)
+        runs = bounds_of_runs(key[by])
         size = np.diff(runs)
         group[suffixes] = np.repeat(places[runs[1:] - 1], size)
         places = places[np.repeat(size > 1, size)]
@@ -127,23 +128,32 @@ def suffix_array(data: bytes) -> np.ndarray:
 
 
 def common_prefixes(data: bytes, order: np.ndarray) -> np.ndarray:
-    """Length that each suffix in sorted order has in common with the one before (Kasai)."""
+    """Length that each suffix in sorted order has in common with the one before (Kasai).
+
+    In text order the length falls by one from a suffix to the next as long as
+    the same byte stands before both neighbours, so only the other suffixes
+    are compared, eight bytes at a time.
+    """
     n = len(data)
-    before = np.empty(n, np.int64)
+    before = np.full(n, -1)
     before[order[1:]] = order[:-1]
-    before[order[0]] = -1
-    lengths, h = [0] * n, 0
-    for i, j in enumerate(before.tolist()):
-        if j < 0:
-            h = 0
-            continue
-        while h + max(i, j) + 16 <= n and data[i + h : i + h + 16] == data[j + h : j + h + 16]:
-            h += 16
-        while h + max(i, j) < n and data[i + h] == data[j + h]:
-            h += 1
-        lengths[i] = h
-        h = h - 1 if h else 0
-    return np.array(lengths, np.int64)[order]
+    a = np.frombuffer(data, np.uint8)
+    follows = np.zeros(n, bool)
+    follows[1:] = (before[1:] > 0) & (before[:-1] >= 0) & (a[:-1] == a[before[1:] - 1])
+    own = np.flatnonzero(~follows & (before >= 0))
+    words = np.append(_eight_bytes(data + bytes(15)), np.uint64(0))
+    most = n - np.maximum(own, before[own])
+    length, left = np.zeros(len(own), np.int64), np.arange(len(own))
+    while len(left):
+        i, j = own[left] + length[left], before[own[left]] + length[left]
+        unequal = words[np.minimum(i, n)] ^ words[np.minimum(j, n)]
+        same = 8 - np.searchsorted(_BYTE_VALUES, unequal, side="right")
+        length[left] += same
+        left = left[(same == 8) & (length[left] < most[left])]
+    full = np.zeros(n, np.int64)
+    full[own] = np.minimum(length, most)
+    start = np.maximum.accumulate(np.where(follows, 0, np.arange(n)))
+    return (full[start] - (np.arange(n) - start))[order]
 
 
 def repeated_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,7 +170,11 @@ def repeated_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     return text[whole], start[whole], new[whole]
 
 
-SHARED = "doc_id long, text_key long, start int, stop int, print long, part int"
+# A window of a split anchor as the merge gets it.
+PRINT = np.dtype([("print", "<i8"), ("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i4"), ("known", "i1")])
+PRINT_RANGE_BITS = 8
+NO_ID = -(1 << 63)
+SHARED = "doc_id long, text_key long, start int, stop int, range int, prints binary"
 
 
 def _compare_shards(shards: DataFrame) -> DataFrame:
@@ -194,29 +208,37 @@ def _shard_rows(rows: list[dict]) -> pa.RecordBatch:
     edges = bounds_of_runs(t, s - np.arange(len(s)))
     for a, b in zip(edges[:-1], edges[1:]):
         r = rows[t[a]]
-        out.append((r["doc_id"], r["text_key"], r["start"] + int(s[a]), r["start"] + int(s[b - 1]), None, r["part"]))
-    for i in runs[:-1][split[text[runs[:-1]]]] if len(text) else []:  # one window of each class
+        out.append((r["doc_id"], r["text_key"], r["start"] + int(s[a]), r["start"] + int(s[b - 1]), None, None))
+    firsts = runs[:-1][split[text[runs[:-1]]]] if len(text) else runs[:0]  # one window of each class
+    prints = np.zeros(len(firsts), PRINT)
+    for k, i in enumerate(firsts):
         r, s = rows[text[i]], int(start[i])
-        out.append((r["doc_id"], r["text_key"], r["start"] + s, r["start"] + s, xxhash.xxh3_64_intdigest(r["bytes"][s : s + LENGTH]) - (1 << 63), r["part"]))
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 6, kinds)], ["doc_id", "text_key", "start", "stop", "print", "part"])
+        prints[k] = xxhash.xxh3_64_intdigest(r["bytes"][s : s + LENGTH]) - (1 << 63), NO_ID if r["doc_id"] is None else r["doc_id"], r["text_key"], r["start"] + s, repeated[i]
+    prints.sort(order="print")
+    ranges = prints["print"] >> 64 - PRINT_RANGE_BITS
+    for a, b in zip((edges := bounds_of_runs(ranges))[:-1], edges[1:]):
+        out.append((None, None, None, None, int(ranges[a]), prints[a:b].tobytes()))
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 6, kinds)], ["doc_id", "text_key", "start", "stop", "range", "prints"])
 
 
 def _merge_shards(windows: DataFrame) -> DataFrame:
     """Windows of split anchors that another shard has too, found by binary search in the shards' sorted hashes."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = list(batches)
-        if not got:
-            return
-        rows = pa.Table.from_batches(got)
-        prints = rows["print"].to_numpy()
-        every = np.sort(prints)
-        found = np.searchsorted(every, prints, side="right") - np.searchsorted(every, prints, side="left")
-        yield from rows.select(["doc_id", "text_key", "start", "stop"]).filter(pa.array(found > 1)).combine_chunks().to_batches()
+        shards: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for r, prints in zip(batch["range"].to_pylist(), batch["prints"].to_pylist()):
+                shards.setdefault(r, []).append(np.frombuffer(prints, PRINT))
+        for some in shards.values():
+            every = np.sort(np.concatenate([x["print"] for x in some]))
+            for x in some:
+                times = np.searchsorted(every, x["print"], side="right") - np.searchsorted(every, x["print"], side="left")
+                found = x[(times > 1) & (x["known"] == 0)]
+                columns = [pa.array(found["doc_id"].copy(), mask=found["doc_id"] == NO_ID), *(pa.array(found[c].copy()) for c in ("text_key", "start", "start"))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "start", "stop"])
 
-    n = shuffle_partitions(windows.sparkSession)
-    return windows.repartition(n, "print").mapInArrow(merge, "doc_id long, text_key long, start int, stop int")
+    return windows.select("range", "prints").repartition(1 << PRINT_RANGE_BITS, "range").mapInArrow(merge, "doc_id long, text_key long, start int, stop int")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -240,8 +262,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shards = texts.select("doc_id", "text_key", "s.anchor", "s.part", "s.parts", "s.start", cut.alias("bytes"))
     n = shuffle_partitions(docs.sparkSession)
     compared = _compare_shards(shards.repartition(n, "anchor", "part").sortWithinPartitions("anchor", "part"))
-    inside = compared.where("print is null").select("doc_id", "text_key", "start", "stop")
-    return whole.unionByName(inside).unionByName(_merge_shards(compared.where("print is not null")))
+    inside = compared.where("prints is null").select("doc_id", "text_key", "start", "stop")
+    return whole.unionByName(inside).unionByName(_merge_shards(compared.where("prints is not null")))
 
 
 def cut_spans(data: bytes, starts: list[int], stops: list[int]) -> tuple[bytes, int]:
