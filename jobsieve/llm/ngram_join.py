@@ -32,34 +32,61 @@ ORDER_CHUNKS = 64
 SUFFIX_PARTS = 64
 # Bytes of n-gram entries that one task joins.
 TASK_BYTES = 24_000_000
-MAX_CACHED_WORDS = 1_000_000
 ENTRY = np.dtype([("gram", "<u4"), ("key", "<i8"), ("size", "<u2"), ("at", "<u2")])
 LARGEST = np.iinfo(np.uint16).max
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
+_BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256).astype(np.uint64) | np.uint64(1)
+_BASE = 0x9E3779B97F4A7C15
+_SPACE = np.zeros(256, bool)
+_SPACE[list(b" \t\n\r\x0b\x0c")] = True
 
 
-_WORDS = _WordHashes()
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+class _Powers:
+    """Powers of the base and of its inverse, grown to the longest text so far."""
+
+    up = down = np.zeros(0, np.uint64)
+
+    @classmethod
+    def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > len(cls.up):
+            cls.up, cls.down = _powers(_BASE, 2 * n), _powers(pow(_BASE, -1, 1 << 64), 2 * n)
+        return cls.up[:n], cls.down
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word between white space: its bytes' random numbers as digits, summed at once for all words."""
+    data = np.frombuffer(text, np.uint8)
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = _SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    up, down = _Powers.get(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * up, out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * down[starts]
+    return (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def shingle_set(text: bytes) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of ``SHINGLE_WORDS`` words; a shorter text is one run."""
-    words = text.lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    if len(_WORDS) > MAX_CACHED_WORDS:
-        _WORDS.clear()
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
-    length = min(len(words), SHINGLE_WORDS)
-    runs = np.full(len(words) - length + 1, length, np.uint64)
+    hashes = word_hashes(text.lower()) if text else np.zeros(0, np.uint64)
+    if not len(hashes):
+        return hashes
+    length = min(len(hashes), SHINGLE_WORDS)
+    runs = np.full(len(hashes) - length + 1, length, np.uint64)
     for i in range(length):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(runs)]
+        runs = runs * np.uint64(_BASE) + hashes[i : i + len(runs)]
         runs ^= runs >> np.uint64(29)
-    return np.unique(runs * np.uint64(0xBF58476D1CE4E5B9))
+    runs *= np.uint64(0xBF58476D1CE4E5B9)
+    runs.sort()
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -68,7 +95,9 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def similar(one: np.ndarray, other: np.ndarray) -> bool:
-    both = len(one) + len(other) - len(np.union1d(one, other))
+    every = np.concatenate([one, other])
+    every.sort()
+    both = int((every[1:] == every[:-1]).sum())
     return 100 * both >= PERCENT * (len(one) + len(other) - both)
 
 
@@ -180,15 +209,16 @@ def _shared_prefixes(docs: DataFrame, order: np.ndarray, n_shingles: int) -> Dat
             if not len(e):
                 continue
             start = np.repeat(np.cumsum(length) - length, length)
-            # All runs of a group of similar texts tend to have the same lowest key.
-            lowest = np.repeat(np.minimum.reduceat(e["key"], np.cumsum(length) - length), length)
-            before = np.where(np.arange(len(e)) > start, np.roll(e["key"], 1), e["key"])
+            # All runs of a group of similar texts tend to have the same lowest keys.
+            lowest = np.repeat(np.minimum.reduceat(e["key"], start[bounds_of_runs(start)[:-1]]), length)
+            others = np.where(e["key"] == lowest, np.iinfo(np.int64).max, e["key"])
+            second = np.repeat(np.minimum.reduceat(others, start[bounds_of_runs(start)[:-1]]), length)
             gram = np.int64(t) << np.int64(32) | e["gram"].astype(np.int64)
-            columns = [gram, e["key"], e["size"].astype(np.int32), e["at"].astype(np.int32), lowest, before]
-            yield from pa.table(dict(zip(["gram", "key", "size", "at", "lowest", "before"], map(pa.array, columns)))).to_batches(100_000)
+            columns = [gram, e["key"], e["size"].astype(np.int32), e["at"].astype(np.int32), lowest, second]
+            yield from pa.table(dict(zip(["gram", "key", "size", "at", "lowest", "second"], map(pa.array, columns)))).to_batches(100_000)
 
     dealt = docs.select("text").mapInArrow(deal, "task int, entries binary").repartition(tasks, "task")
-    return stored(dealt.mapInArrow(share, "gram long, key long, size int, at int, lowest long, before long"), "shared-prefixes")
+    return stored(dealt.mapInArrow(share, "gram long, key long, size int, at int, lowest long, second long"), "shared-prefixes")
 
 
 def _may_be_similar(n: Column, m: Column, at_n: Column, at_m: Column) -> Column:
@@ -255,7 +285,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = rows["doc_id"].eqNullSafe(wanted["doc_id"]) & (rows["text_key"] == wanted["text_key"])
     texts = stored(rows.join(wanted, same).select("key", "text").dropDuplicates(["key"]), "compared-texts")
 
-    first = shared.select(*_pairs(F.col("key"), F.col("lowest"))).unionByName(shared.select(*_pairs(F.col("key"), F.col("before")))).where("a < b").distinct()
+    first = shared.select(*_pairs(F.col("key"), F.col("lowest"))).unionByName(shared.select(*_pairs(F.col("key"), F.col("second")))).where("a < b").distinct()
     links = stored(_verify(_suffix_filter(first, sets), texts), "first-links")
     component = stored(connected_components(links), "first-components")
 
