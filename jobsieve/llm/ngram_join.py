@@ -32,6 +32,8 @@ ORDER_CHUNKS = 64
 SUFFIX_PARTS = 64
 # Bytes of n-gram entries that one task joins.
 TASK_BYTES = 24_000_000
+# N-grams of at least this many sets are joined in one more step.
+LARGE_RUN = 200
 ENTRY = np.dtype([("gram", "<u4"), ("key", "<i8"), ("size", "<u2"), ("at", "<u2")])
 LARGEST = np.iinfo(np.uint16).max
 
@@ -265,6 +267,30 @@ def _pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries of n-grams whose sets are not all in one component yet, with their components."""
+    component = connected_components(links)
+    placed = shared.select("gram", "key", "size", "at").join(component, F.col("key") == F.col("node"), "left")
+    placed = placed.select("gram", "key", "size", "at", F.coalesce("component", "key").alias("component"))
+    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
+    return stored(placed.join(mixed, "gram", "left_semi"), "apart")
+
+
+def _partners(apart: DataFrame) -> DataFrame:
+    """For n-grams of very many sets, a pair of each set with one of another component.
+
+    Each n-gram picks other partners, so a set gets many, and a large group of
+    similar texts grows together before its remaining pairs are made.
+    """
+    large = apart.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") >= LARGE_RUN).select("gram")
+    sets = apart.join(large, "gram", "left_semi").withColumn("pick", F.struct(F.xxhash64("key", "gram").alias("mix"), "key", "component"))
+    first = sets.groupBy("gram").agg(F.min("pick").alias("one"))
+    rest = sets.join(first, "gram").where(F.col("component") != F.col("one.component"))
+    second = rest.groupBy("gram").agg(F.min("one").alias("one"), F.min("pick").alias("two"))
+    partner = F.when(F.col("component") == F.col("one.component"), F.col("two.key")).otherwise(F.col("one.key"))
+    return sets.join(second, "gram").select(*_pairs(F.col("key"), partner)).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The near-duplicate component of every document: doc_id, text_key, n_shingles, component_id.
 
@@ -287,18 +313,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     first = shared.select(*_pairs(F.col("key"), F.col("lowest"))).unionByName(shared.select(*_pairs(F.col("key"), F.col("second")))).where("a < b").distinct()
     links = stored(_verify(_suffix_filter(first, sets), texts), "first-links")
-    component = stored(connected_components(links), "first-components")
+    apart = _apart(shared, links)
+    more = _partners(apart)
+    links = stored(links.unionByName(_verify(_suffix_filter(more, sets), texts)), "more-links")
+    apart = _apart(apart, links)
 
-    placed = shared.join(component, F.col("key") == F.col("node"), "left").select("gram", "key", "size", "at", F.coalesce("component", "key").alias("component"))
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    open_sets = stored(placed.join(mixed, "gram", "left_semi"), "open-sets")
-    one, other = open_sets.alias("x"), open_sets.alias("y")
-    apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
+    one, other = apart.alias("x"), apart.alias("y")
+    open_pair = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
     may_be = _may_be_similar(F.col("x.size"), F.col("y.size"), F.col("x.at"), F.col("y.at"))
-    rest = one.join(other, apart & may_be).select(*_pairs(F.col("x.key"), F.col("y.key"))).distinct().join(first, ["a", "b"], "left_anti")
-    more = stored(_verify(_suffix_filter(rest, sets), texts), "more-links")
-
-    component = connected_components(links.unionByName(more))
+    rest = one.join(other, open_pair & may_be).select(*_pairs(F.col("x.key"), F.col("y.key"))).distinct()
+    last = stored(_verify(_suffix_filter(rest, sets), texts), "last-links")
+    component = stored(connected_components(links.unionByName(last)), "components")
     found = named.join(component, F.col("key") == F.col("node"), "left").select("doc_id", F.coalesce("component", "key").alias("component"))
     lowest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (
