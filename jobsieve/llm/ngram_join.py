@@ -260,6 +260,7 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     one = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
+    pairs = stored(pairs, "pairs")  # if they are few, their size lets Spark leave the texts where they are
     return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
