@@ -54,6 +54,9 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
+    def shrink(self) -> None:
+        self.cache = dict(islice(self.cache.items(), KEPT_WORDS))
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
@@ -84,7 +87,7 @@ class WordTokenizer:
         """The ids of each text."""
         for i in range(0, len(texts), TEXTS_AT_ONCE):
             if len(self.cache) > MAX_CACHED_WORDS:
-                self.cache = dict(islice(self.cache.items(), KEPT_WORDS))
+                self.shrink()
             words = [text.split() for text in texts[i : i + TEXTS_AT_ONCE]]
             found = [list(map(self.cache.get, some)) for some in words]
             new = [(some, ids, at) for some, ids in zip(words, found) for at in _places_of_none(ids)]
@@ -202,6 +205,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id:
             for batch in batches:
                 for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(text_bytes(batch.column(1)))):
                     yield from packer.add(doc_id, ids + end)
+            tokenizer.shrink()  # the worker may wait or do other work from here on
             yield from packer.fill_up(last=True)
 
         for sequence in finished():
