@@ -87,8 +87,8 @@ def _decode_token(tok: Column) -> Column:
     named = _literal_map((k[:-1], v) for k, v in with_semicolon.items())
     legacy_map = _literal_map((k, html.entities.html5[k]) for k in legacy)
     legacy_re = "^&(" + "|".join(legacy) + ")(.*)$"
-    digits_dec = F.regexp_extract(tok, r"^&#([0-9]+)", 1)
-    digits_hex = F.regexp_extract(tok, r"^&#[xX]([0-9a-fA-F]+)", 1)
+    digits_dec = F.regexp_extract(tok, r"^&#0*([0-9]+)", 1)
+    digits_hex = F.regexp_extract(tok, r"^&#[xX]0*([0-9a-fA-F]+)", 1)
     # Overlong numbers are out of range whatever their value.
     dec_cp = F.when(F.length(digits_dec) > 8, F.lit(0x110000)).otherwise(digits_dec.cast("bigint"))
     hex_cp = F.when(F.length(digits_hex) > 7, F.lit(0x110000)).otherwise(

@@ -74,7 +74,7 @@ LOCATION_FILTER_PATTERN = (
     rf"^{LETTER_UP}{WORD_ACCENT}*(?:,{WS}*{LETTER_UP}{WORD_ACCENT}*)*{WS}+{DIGIT}{{1,4}}$"
 )
 ORGANIZATION_PATTERN = rf"^[A-Z]{{2,10}}{WS}*[:\-]{WS}+{NON_WS}"
-INSTITUTIONAL_RUNS = rf"(?:{WS}|[\-–—,])+"
+INSTITUTIONAL_RUNS = rf"(?:{WS}|[\-–—,])++"
 
 
 def _nz(cond: Column) -> Column:

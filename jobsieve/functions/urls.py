@@ -55,7 +55,7 @@ def with_resolved_url(df: DataFrame, base: str, href: str, out: str) -> DataFram
         "_b_auth": b.rlike(r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//"),
         "_b_authority": _part(b, 2),
         "_r_path": F.regexp_extract(h, r"^([^?#]*)", 1),
-        "_r_rest": F.regexp_extract(h, r"^[^?#]*(.*)$", 1),
+        "_r_rest": F.regexp_extract(h, r"(?s)^[^?#]*(.*)$", 1),
     })
     scheme = F.when(F.col("_b_scheme") != "", F.concat(F.col("_b_scheme"), F.lit(":"))).otherwise(F.lit(""))
     parts = parts.withColumns({

@@ -263,14 +263,15 @@ def export_lines(store: DataFrame) -> DataFrame:
 
     Rows are rendered with ``to_json`` (nulls kept, non-ASCII unescaped) and
     sorted in parallel by a total key: score descending, then created_at
-    descending (nulls last), then the rendered row.  The last row is found
+    descending (nulls last), then the rendered row and its job_id.  The last row is found
     with a scalar subquery so that it alone carries no trailing comma.
     """
     rendered = store.select(
+        "job_id",
         F.to_json(
             F.struct(
                 "title", "company", "location", "description", "url", "source", "score",
-                F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_at"),
+                F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("created_at").cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss").alias("created_at"),
             ),
             {"ignoreNullFields": "false"},
         ).alias("json"),
@@ -280,7 +281,7 @@ def export_lines(store: DataFrame) -> DataFrame:
             F.col("created_at").isNull().alias("c"),
             (-F.unix_micros("created_at")).alias("d"),
         ).alias("_k0"),
-    ).withColumn("k", F.struct(F.lit(1).alias("part"), F.col("_k0").alias("row"), F.col("json").alias("json"))).drop("_k0")
+    ).withColumn("k", F.struct(F.lit(1).alias("part"), F.col("_k0").alias("row"), F.col("json").alias("json"), F.col("job_id").alias("id"))).drop("_k0", "job_id")
     last = rendered.select(F.max("k")).scalar()
     body = rendered.select(
         "k", F.concat(F.lit("  "), F.col("json"), F.when(F.col("k") == last, F.lit("")).otherwise(F.lit(","))).alias("value")
@@ -288,7 +289,7 @@ def export_lines(store: DataFrame) -> DataFrame:
     spark = store.sparkSession
     frame = spark.createDataFrame([(0, "["), (2, "]")], "part int, value string").select(
         F.struct(F.col("part"), F.lit(None).cast(rendered.schema["k"].dataType["row"].dataType).alias("row"),
-                 F.lit(None).cast("string").alias("json")).alias("k"),
+                 F.lit(None).cast("string").alias("json"), F.lit(None).cast("string").alias("id")).alias("k"),
         "value",
     )
     return body.unionByName(frame).orderBy("k")

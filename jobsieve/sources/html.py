@@ -21,14 +21,15 @@ from jobsieve.functions.entities import unescape_html
 from jobsieve.functions.text import strip_ws
 
 # Quoted attribute values may hold '>' and must not end the tag.
-_ATTRS = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# Possessive loops keep the matcher from recursing once for each character.
+_ATTRS = r"""[^'">]*+(?:(?:"[^"]*+"|'[^']*+')[^'">]*+)*+"""
 _IGNORED = (
     r"(?is)<!--.*?(?:-->|\z)"
     rf"|<script(?=[\s/>]){_ATTRS}>.*?(?:</script\s*>|\z)"
     rf"|<style(?=[\s/>]){_ATTRS}>.*?(?:</style\s*>|\z)"
 )
 # A closed anchor whose content holds no other anchor start tag.
-_ANCHOR = rf"(?is)<a(?=[\s/>]){_ATTRS}>(?:(?!<a[\s/>])(?!</a\s*>).)*</a\s*>"
+_ANCHOR = rf"(?is)<a(?=[\s/>]){_ATTRS}>(?:(?!<a[\s/>])(?!</a\s*>).)*+</a\s*>"
 _OPEN_TAG = rf"(?is)^<a({_ATTRS})>"
 _INNER = rf"(?is)^<a{_ATTRS}>(.*)</a\s*>$"
 # Any tag, declaration or processing instruction inside an anchor.
