@@ -14,6 +14,7 @@ compared further.  This gives the same components as comparing all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,14 @@ PERCENT = 75
 ORDER_BITS = 20
 ORDER_CHUNKS = 64
 SUFFIX_PARTS = 64
+# Columns with 64 bits each; a bit says whether an odd number of a set's n-grams lies in its part of the hash range.
+BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
 # Bytes of n-gram entries that one task joins.
 TASK_BYTES = 24_000_000
-# N-grams of at least this many sets are joined in one more step.
+# N-grams of at least this many sets are joined in more turns.
 LARGE_RUN = 200
+# Share of similar pairs among those of one turn that makes another turn worth its cost.
+FRUITFUL = 0.02
 ENTRY = np.dtype([("gram", "<u4"), ("key", "<i8"), ("size", "<u2"), ("at", "<u2")])
 LARGEST = np.iinfo(np.uint16).max
 
@@ -109,19 +114,24 @@ def needed_overlap(n, m):
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """Each document's set: its name, size, and how many n-grams lie in each part of the hash range."""
+    """Each document's set: its name, size, how many n-grams lie in each part of the hash range, and bits for the odd ones of finer parts."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, parts = [], [], []
+            keys, sizes, parts, bits = [], [], [], []
             for text in text_bytes(batch["text"]):
                 s = shingle_set(text)
                 keys.append(set_key(s) if len(s) else None)
                 sizes.append(len(s))
-                parts.append(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=SUFFIX_PARTS).astype("<u4").tobytes())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(parts, pa.binary())], ["doc_id", "text_key", "key", "size", "parts"])
+                counts = np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=64 * len(BITS))
+                parts.append(counts.reshape(SUFFIX_PARTS, -1).sum(1).astype("<u4").tobytes())
+                bits.append(np.packbits(counts % 2 == 1).view(np.int64))
+            odd = [pa.array([b[i] for b in bits], pa.int64()) for i in range(len(BITS))]
+            columns = [batch["doc_id"], batch["text_key"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(parts, pa.binary()), *odd]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "key", "size", "parts", *BITS])
 
-    return stored(docs.mapInArrow(profile, "doc_id long, text_key long, key long, size long, parts binary"), "profiles")
+    schema = "doc_id long, text_key long, key long, size long, parts binary, " + ", ".join(f"{b} long" for b in BITS)
+    return stored(docs.mapInArrow(profile, schema), "profiles")
 
 
 def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
@@ -203,24 +213,21 @@ def _shared_prefixes(docs: DataFrame, order: np.ndarray, n_shingles: int) -> Dat
                 got.setdefault(t, []).append(entries)
         for t in list(got):
             e = np.frombuffer(b"".join(got.pop(t)), ENTRY)
-            e = e[np.lexsort((e["key"], e["size"], e["gram"]))]
+            e = e[np.lexsort((e["key"], e["at"], e["gram"]))]
             e = e[bounds_of_runs(e["gram"], e["key"])[:-1]] if len(e) else e
-            runs = bounds_of_runs(e["gram"])
-            length = np.diff(runs)
+            length = np.diff(bounds_of_runs(e["gram"]))
             e, length = e[np.repeat(length > 1, length)], length[length > 1]
             if not len(e):
                 continue
+            # The sets with the fewest rarer n-grams are the least altered of a group of copies.
             start = np.repeat(np.cumsum(length) - length, length)
-            # All runs of a group of similar texts tend to have the same lowest keys.
-            lowest = np.repeat(np.minimum.reduceat(e["key"], start[bounds_of_runs(start)[:-1]]), length)
-            others = np.where(e["key"] == lowest, np.iinfo(np.int64).max, e["key"])
-            second = np.repeat(np.minimum.reduceat(others, start[bounds_of_runs(start)[:-1]]), length)
+            one, two = e["key"][start], e["key"][start + 1]
             gram = np.int64(t) << np.int64(32) | e["gram"].astype(np.int64)
-            columns = [gram, e["key"], e["size"].astype(np.int32), e["at"].astype(np.int32), lowest, second]
-            yield from pa.table(dict(zip(["gram", "key", "size", "at", "lowest", "second"], map(pa.array, columns)))).to_batches(100_000)
+            columns = [gram, e["key"], e["size"].astype(np.int32), e["at"].astype(np.int32), one, two]
+            yield from pa.table(dict(zip(["gram", "key", "size", "at", "one", "two"], map(pa.array, columns)))).to_batches(100_000)
 
     dealt = docs.select("text").mapInArrow(deal, "task int, entries binary").repartition(tasks, "task")
-    return stored(dealt.mapInArrow(share, "gram long, key long, size int, at int, lowest long, second long"), "shared-prefixes")
+    return stored(dealt.mapInArrow(share, "gram long, key long, size int, at int, one long, two long"), "shared-prefixes")
 
 
 def _may_be_similar(n: Column, m: Column, at_n: Column, at_m: Column) -> Column:
@@ -231,6 +238,14 @@ def _may_be_similar(n: Column, m: Column, at_n: Column, at_m: Column) -> Column:
     return ~known | ((100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (left >= needed))
 
 
+def _few_odd_bits(x: str, y: str) -> Column:
+    """Every bit in which two sets differ stands for at least one n-gram that only one of them has."""
+    n, m = F.col(f"{x}.size"), F.col(f"{y}.size")
+    differing = sum(F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in BITS)
+    known = (n < int(LARGEST)) & (m < int(LARGEST))
+    return ~known | (differing <= n + m - 2 * F.ceil((n + m) * PERCENT / (100 + PERCENT)))
+
+
 def _suffix_filter(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Drop pairs whose parts of the hash range cannot have enough n-grams in common."""
 
@@ -277,14 +292,14 @@ def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
     return stored(placed.join(mixed, "gram", "left_semi"), "apart")
 
 
-def _partners(apart: DataFrame) -> DataFrame:
+def _partners(apart: DataFrame, turn: int) -> DataFrame:
     """For n-grams of very many sets, a pair of each set with one of another component.
 
-    Each n-gram picks other partners, so a set gets many, and a large group of
-    similar texts grows together before its remaining pairs are made.
+    Each n-gram picks other partners in each turn, so a set gets many, and a large
+    group of similar texts grows together before its remaining pairs are made.
     """
     large = apart.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") >= LARGE_RUN).select("gram")
-    sets = apart.join(large, "gram", "left_semi").withColumn("pick", F.struct(F.xxhash64("key", "gram").alias("mix"), "key", "component"))
+    sets = apart.join(large, "gram", "left_semi").withColumn("pick", F.struct(F.xxhash64("key", "gram", F.lit(turn)).alias("mix"), "key", "component"))
     first = sets.groupBy("gram").agg(F.min("pick").alias("one"))
     rest = sets.join(first, "gram").where(F.col("component") != F.col("one.component"))
     second = rest.groupBy("gram").agg(F.min("one").alias("one"), F.min("pick").alias("two"))
@@ -304,7 +319,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
     profiles = _profiles(rows)
     named = profiles.where("key is not null")
-    sets = named.groupBy("key").agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.first("parts").alias("parts"), F.max("size").alias("size"))
+    sets = named.groupBy("key").agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.max("size").alias("size"), *[F.first(c).alias(c) for c in ["parts", *BITS]])
     sets = stored(sets, "sets")
     n_shingles = sets.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     shared = _shared_prefixes(rows, frequency_order(rows), n_shingles)
@@ -312,17 +327,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = rows["doc_id"].eqNullSafe(wanted["doc_id"]) & (rows["text_key"] == wanted["text_key"])
     texts = stored(rows.join(wanted, same).select("key", "text").dropDuplicates(["key"]), "compared-texts")
 
-    first = shared.select(*_pairs(F.col("key"), F.col("lowest"))).unionByName(shared.select(*_pairs(F.col("key"), F.col("second")))).where("a < b").distinct()
+    first = shared.select(*_pairs(F.col("key"), F.col("one"))).unionByName(shared.select(*_pairs(F.col("key"), F.col("two")))).where("a < b").distinct()
     links = stored(_verify(_suffix_filter(first, sets), texts), "first-links")
     apart = _apart(shared, links)
-    more = _partners(apart)
-    links = stored(links.unionByName(_verify(_suffix_filter(more, sets), texts)), "more-links")
-    apart = _apart(apart, links)
-
+    for turn in count():
+        more = stored(_partners(apart, turn), "partners")
+        n_more = more.count()
+        found = stored(_verify(_suffix_filter(more, sets), texts), "more-links") if n_more else more
+        if not n_more or not (n_found := found.count()):
+            break
+        links = links.unionByName(found)
+        apart = _apart(apart, links)
+        if n_found < FRUITFUL * n_more:
+            break
+
+    apart = apart.join(sets.select("key", *BITS), "key")
     one, other = apart.alias("x"), apart.alias("y")
     open_pair = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
     may_be = _may_be_similar(F.col("x.size"), F.col("y.size"), F.col("x.at"), F.col("y.at"))
-    rest = one.join(other, open_pair & may_be).select(*_pairs(F.col("x.key"), F.col("y.key"))).distinct()
+    rest = one.join(other, open_pair & may_be & _few_odd_bits("x", "y")).select(*_pairs(F.col("x.key"), F.col("y.key"))).distinct()
     last = stored(_verify(_suffix_filter(rest, sets), texts), "last-links")
     component = stored(connected_components(links.unionByName(last)), "components")
     found = named.join(component, F.col("key") == F.col("node"), "left").select("doc_id", F.coalesce("component", "key").alias("component"))
