@@ -149,17 +149,12 @@ def card_candidates(cards: DataFrame, landing_rows: DataFrame, config: DataFrame
 
 def rss_candidates(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
     fetches = configured_fetches(landing_rows, config, ["RSS"])
-    items = rss_items(fetches.select("fetch_id", "source_url", "body", "min_title_len", "dedup_full_url"))
-    return items.join(fetch_meta(fetches, *[c for c in fetches.columns if c not in ("fetch_id", "body")]), "fetch_id")
+    return rss_items(fetches, ("run_id", "source", "page_no"))
 
 
 def feed_candidates(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
     fetches = configured_fetches(landing_rows, config, ["JSON"])
-    items = json_feed_items(
-        fetches.select("fetch_id", "source_url", "body", "company", "default_location")
-    )
-    meta = fetch_meta(fetches, "run_id", "source", "page_no", "classify_in_extractor")
-    return items.join(meta, "fetch_id")
+    return json_feed_items(fetches, ("run_id", "source", "page_no"))
 
 
 def paged_candidates(landing_rows: DataFrame, config: DataFrame) -> DataFrame:

@@ -199,6 +199,19 @@ def rescore_store(store: DataFrame) -> DataFrame:
     )
 
 
+def score_drift_by_source(store: DataFrame) -> DataFrame:
+    """Per source, how far today's relevance scores lie from the stored ones: jobs, changed jobs, mean change.
+
+    A row without a stored score counts as changed, with no amount.
+    """
+    change = relevance_score(F.col("title"), F.col("source"), F.col("url")) - F.col("score")
+    return store.select("source", change.alias("change")).groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_jobs"),
+        F.count(F.when(~F.col("change").eqNullSafe(F.lit(0)), 1)).alias("n_changed"),
+        F.avg(F.coalesce("change", F.lit(0))).alias("mean_change"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) that
 # states what each store query returns; the tests compare the queries with it.
 STORE_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_jobs FROM job_store"

@@ -137,7 +137,10 @@ def store_rows(inserted: DataFrame, batch_time=None) -> DataFrame:
 
 
 def source_report(inputs: Inputs, verdicts_all: DataFrame, outcomes: DataFrame | None) -> DataFrame:
-    """Per registered source and run: raw, valid, rejections, inserted, duplicated, status."""
+    """Per registered source and run: raw, valid, rejections, inserted, duplicated, status.
+
+    Most productive sources come first, ties in registry order.
+    """
     counters = {key: reason for reason, key in vocab.REASON_TO_STAT_KEY.items()}
     aggs = [
         F.count(F.lit(1)).alias("raw"),
@@ -181,13 +184,13 @@ def source_report(inputs: Inputs, verdicts_all: DataFrame, outcomes: DataFrame |
         F.col("rejected_category") + F.col("rejected_organization")
         + F.col("rejected_location_filter") + F.col("rejected_insufficient_evidence")
     )
-    return rep.select(
+    return order_report(rep.select(
         "run_id", "source", "priority", "raw", "valid",
         "rejected_navigation", "rejected_search_filter", "rejected_institutional_page",
         "rejected_procurement", "rejected_location_filter", "rejected_category",
         "rejected_organization", "rejected_insufficient_evidence",
         others.alias("rejected_others"), "inserted", "duplicated", status.alias("status"),
-    )
+    ))
 
 
 def order_report(report: DataFrame) -> DataFrame:
@@ -195,6 +198,41 @@ def order_report(report: DataFrame) -> DataFrame:
     return report.orderBy("run_id", F.col("inserted").desc(), "priority")
 
 
+def source_status_trend(inputs: Inputs, verdicts: DataFrame) -> DataFrame:
+    """Per run and registered source: start of the run, outcome of the first page, candidates and valid ones.
+
+    A source that the run did not fetch has a null status and no candidates.
+    """
+    fetch = fetch_outcome(inputs.fetches(), inputs.config)
+    first_page = fetch.groupBy("run_id", "source").agg(
+        F.min(F.struct("page_no", "fetch_id", "outcome"))["outcome"].alias("status")
+    )
+    counts = verdicts.groupBy("run_id", "source").agg(
+        F.count(F.lit(1)).alias("n_candidates"), F.count(F.when(F.col("is_valid"), 1)).alias("n_valid")
+    )
+    runs = inputs.landing.groupBy("run_id").agg(F.min("fetched_at").alias("run_started"))
+    # The registry has one row per source, so the grid stays at a few rows per run.
+    registered = inputs.registry.agg(F.collect_set("source")).scalar()
+    grid = runs.select("run_id", "run_started", F.explode(registered).alias("source"))
+    return (
+        grid.join(first_page, ["run_id", "source"], "left")
+        .join(counts, ["run_id", "source"], "left")
+        .select(
+            "source", "run_id", "run_started", "status",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_candidates", "n_valid")],
+        )
+    )
+
+
+def duplicate_rate_by_source(outcomes: DataFrame) -> DataFrame:
+    """Per source over all runs: valid candidates, those whose keys were already taken, and their share."""
+    return outcomes.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_valid"),
+        F.count(F.when(F.col("outcome") == "duplicate", 1)).alias("n_duplicates"),
+        F.avg(F.when(F.col("outcome") == "duplicate", 1.0).otherwise(0.0)).alias("duplicate_rate"),
+    )
+
+
 def report_totals(report: DataFrame) -> DataFrame:
     metrics = [c for c in report.columns if c not in ("run_id", "source", "priority", "status")]
     return report.groupBy("run_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in metrics]).withColumn(

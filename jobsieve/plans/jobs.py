@@ -238,18 +238,19 @@ def rejects_sink(spark, folder, run_id=None):
     return rows
 
 
-def empty_batch_gate(spark, folder):
-    """Per run: raw candidates after the extractors' checks, and whether the run may proceed."""
-    inputs = _inputs(spark, folder)
-    raw = pass_one(batch.candidates(inputs)).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_raw"))
-    runs = inputs.landing.select("run_id").distinct()
-    j = runs.join(raw, "run_id", "left").select("run_id", F.coalesce("n_raw", F.lit(0)).cast("bigint").alias("n_raw"))
-    return j.withColumn("passed", F.col("n_raw") > 0)
+def empty_batch_gate(spark, folder, run_id=None):
+    """Raw candidates per source of a run; raises ``EmptyBatch`` if there is none at all."""
+    raw = pass_one(batch.candidates(_latest(spark, folder, run_id)))
+    batch.gate(raw)
+    return raw.groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("n_raw"))
 
 
 # ---------------------------------------------------------------- runs and store merges
 def insert_new(spark, folder, run_id=None):
-    """Merge one run's key-bearing candidates (scored, unclassified) into a new store; return outcomes."""
+    """Merge one run's key-bearing candidates (scored, unclassified) into a new store; return outcomes.
+
+    The numbers of inserted and duplicate rows per source go to a table beside the store.
+    """
     run = _latest(spark, folder, run_id)
     rid = run.landing.select("run_id").first()
     c = batch.candidates(run).withColumn("title", normalize_title(F.col("title")))
@@ -262,6 +263,7 @@ def insert_new(spark, folder, run_id=None):
     ))
     outcomes = batch.insert_outcomes(ranked, store.read()).cache()
     store.append(batch.store_rows(outcomes), run_id=rid[0] if rid else None)
+    outcomes.groupBy("source", "outcome").count().write.parquet(_scratch(spark, "insert_counts"))
     return outcomes.select("run_id", "source", "page_no", "pos", "job_id", "hash", "score", "outcome")
 
 
@@ -292,6 +294,18 @@ def run_summary(spark, folder):
     return batch.run_summary(batch.source_report(inputs, verdicts, outcomes))
 
 
+def source_status_trend(spark, folder):
+    """When each source broke and recovered: fetch status and candidates per run."""
+    inputs = _inputs(spark, folder)
+    return batch.source_status_trend(inputs, batch.classified(batch.candidates(inputs)))
+
+
+def duplicate_rate_by_source(spark, folder):
+    """How much each source repeats what the store or an earlier run already held."""
+    valid = batch.ranked(batch.classified(batch.candidates(_inputs(spark, folder))))
+    return batch.duplicate_rate_by_source(batch.insert_outcomes(valid, _t(spark, folder, tables.JOB_STORE)))
+
+
 def batch_run(spark, folder, run_id=None):
     """Run the latest batch end to end into a new store seeded with the stored jobs."""
     store = JobStore(spark, _scratch(spark, "store"), seed=tables.table_path(folder, tables.JOB_STORE))
@@ -410,6 +424,10 @@ def relevance_score_of_store(spark, folder):
     return store_ops.rescore_store(_store(spark, folder))
 
 
+def score_drift_by_source(spark, folder):
+    return store_ops.score_drift_by_source(_store_for_rules(spark, folder))
+
+
 # ---------------------------------------------------------------- reviews
 def review_agreement(spark, folder):
     return reviews.review_agreement(_t(spark, folder, tables.REVIEW_LABELS))

@@ -25,6 +25,12 @@ PAGED_SCHEMA = (
 )
 
 
+def parsed_json(body: Column, schema: str) -> Column:
+    """The one JSON object of a body; null if it is malformed or anything but white space follows it."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"ARRAY<STRUCT<{schema}>>")
+    return F.when(F.size(values) == 1, F.element_at(values, 1))
+
+
 def _nullif_empty(c: Column) -> Column:
     return F.when(c != "", c)
 
@@ -50,20 +56,22 @@ def strip_reference_prefix(title: Column) -> Column:
     return F.when(title.contains(" - ") & numeric, strip_ws(remainder)).otherwise(title)
 
 
-def rss_items(fetches: DataFrame) -> DataFrame:
-    """Items of RSS feeds: ``fetch_id, pos, title, url``.
+def rss_items(fetches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Items of RSS feeds: ``fetch_id, pos, title, url`` and the columns ``keep`` of their fetch.
 
     ``fetches`` holds ``fetch_id, source_url, body, min_title_len,
     dedup_full_url``.  Items whose raw title is shorter than the minimum are
     dropped, then the first item per link (full link or the part before
     ``?``) is kept; numeric reference prefixes are removed from titles.
     """
-    parsed = fetches.select(
-        "fetch_id", "source_url", "min_title_len", "dedup_full_url",
+    # The XML parser stops at the end of the root element; text behind it makes the body malformed.
+    complete = fetches.filter(strip_ws(F.substring_index("body", ">", -1)) == "")
+    parsed = complete.select(
+        "fetch_id", *keep, "source_url", "min_title_len", "dedup_full_url",
         F.posexplode(F.from_xml("body", RSS_SCHEMA)["channel"]["item"]).alias("pos", "item"),
     )
     items = parsed.select(
-        "fetch_id",
+        "fetch_id", *keep,
         F.col("pos").cast("int").alias("pos"),
         strip_ws(F.coalesce(F.col("item.title"), F.lit(""))).alias("raw_title"),
         F.coalesce(_nullif_empty(strip_ws(F.col("item.link"))), F.col("source_url")).alias("url"),
@@ -74,17 +82,17 @@ def rss_items(fetches: DataFrame) -> DataFrame:
         & (F.length("raw_title") >= F.coalesce(F.col("min_title_len"), F.lit(0)))
     )
     keyed = items.select(
-        "fetch_id", "pos", "raw_title", "url",
+        "fetch_id", *keep, "pos", "raw_title", "url",
         F.when(F.col("dedup_full_url"), F.col("url")).otherwise(dedup_key(F.col("url"))).alias("_key"),
     )
     first = first_per_key(keyed, ["fetch_id", "_key"], ["pos"])
     return first.select(
-        "fetch_id", "pos", strip_reference_prefix(F.col("raw_title")).alias("title"), "url"
+        "fetch_id", *keep, "pos", strip_reference_prefix(F.col("raw_title")).alias("title"), "url"
     )
 
 
-def json_feed_items(fetches: DataFrame) -> DataFrame:
-    """Items of JSON feeds: ``fetch_id, pos, title, url, company, location``.
+def json_feed_items(fetches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Items of JSON feeds: ``fetch_id, pos, title, url, company, location`` and the columns ``keep`` of their fetch.
 
     ``fetches`` holds ``fetch_id, source_url, body, company,
     default_location``.  The url is the first non-empty of ``url_alias``,
@@ -92,13 +100,13 @@ def json_feed_items(fetches: DataFrame) -> DataFrame:
     location the non-empty country names joined by ``', '``.
     """
     parsed = fetches.select(
-        "fetch_id", "source_url", "company", "default_location",
-        F.posexplode(F.from_json("body", FEED_SCHEMA)["data"]).alias("pos", "item"),
+        "fetch_id", *keep, "source_url", "company", "default_location",
+        F.posexplode(parsed_json(F.col("body"), FEED_SCHEMA)["data"]).alias("pos", "item"),
     )
     f = F.col("item.fields")
     names = F.filter(F.transform(f["country"], lambda c: c["name"]), lambda n: n.isNotNull() & (n != ""))
     items = parsed.select(
-        "fetch_id",
+        "fetch_id", *keep,
         F.col("pos").cast("int").alias("pos"),
         strip_ws(f["title"]).alias("title"),
         F.coalesce(_nullif_empty(f["url_alias"]), _nullif_empty(f["url"]), F.col("source_url")).alias("url"),
@@ -122,7 +130,7 @@ def json_paged_items(pages: DataFrame) -> DataFrame:
     """
     parsed = pages.select(
         "fetch_id", "run_id", "page_no", "source_url", "page_size", "max_pages", "location_hints",
-        F.when(F.col("http_status") < 400, F.from_json("body", PAGED_SCHEMA)).alias("p"),
+        F.when(F.col("http_status") < 400, parsed_json(F.col("body"), PAGED_SCHEMA)).alias("p"),
     )
     by_run = Window.partitionBy("run_id")
     earlier = Window.partitionBy("run_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
