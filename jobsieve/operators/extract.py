@@ -160,14 +160,7 @@ def feed_candidates(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
 def paged_candidates(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
     # The stop rule runs over the pages of a run, so each page must appear once.
     fetches = configured_fetches(landing_rows, config, ["PAGED"]).dropDuplicates(["fetch_id"])
-    items = json_paged_items(
-        fetches.select(
-            "fetch_id", "run_id", "page_no", "http_status", "body", "source_url",
-            "page_size", "max_pages", "location_hints",
-        )
-    )
-    meta = fetch_meta(fetches, "source", "company", "classify_in_extractor")
-    return items.join(meta, "fetch_id")
+    return json_paged_items(fetches)
 
 
 def extracted_candidates(

@@ -120,20 +120,20 @@ def json_feed_items(fetches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 
 def json_paged_items(pages: DataFrame) -> DataFrame:
-    """Postings of a paged JSON API, per run: ``run_id, page_no, pos, title, location, url``.
+    """Postings of a paged JSON API, per run and source: ``run_id, source, page_no, pos, title, location, url``.
 
-    ``pages`` holds ``fetch_id, run_id, page_no, http_status, body,
+    ``pages`` holds ``fetch_id, run_id, source, page_no, http_status, body,
     source_url, page_size, max_pages, location_hints`` for the paged
-    source.  Page ``p`` is used only if every earlier page was used, parsed,
+    sources.  Page ``p`` is used only if every earlier page was used, parsed,
     had status below 400 and postings, and ended before ``total`` of page 0.
-    The stop flag is a running count over the run's pages.
+    The stop flag is a running count over a source's pages in the run.
     """
     parsed = pages.select(
-        "fetch_id", "run_id", "page_no", "source_url", "page_size", "max_pages", "location_hints",
+        "fetch_id", "run_id", "source", "page_no", "source_url", "page_size", "max_pages", "location_hints",
         F.when(F.col("http_status") < 400, parsed_json(F.col("body"), PAGED_SCHEMA)).alias("p"),
     )
-    by_run = Window.partitionBy("run_id")
-    earlier = Window.partitionBy("run_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    by_run = Window.partitionBy("run_id", "source")
+    earlier = by_run.orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
     total0 = F.coalesce(F.max(F.when(F.col("page_no") == 0, F.col("p.total"))).over(by_run), F.lit(0))
     continues = (
         (F.coalesce(F.size(F.col("p.jobPostings")), F.lit(0)) > 0)
@@ -146,13 +146,13 @@ def json_paged_items(pages: DataFrame) -> DataFrame:
         (F.col("page_no") < F.col("max_pages")) & (F.col("_ok_before") == F.col("page_no"))
     )
     postings = used.select(
-        "fetch_id", "run_id", "page_no", "source_url", "location_hints",
+        "fetch_id", "run_id", "source", "page_no", "source_url", "location_hints",
         F.posexplode(F.col("p.jobPostings")).alias("pos", "j"),
     )
     path = F.coalesce(F.col("j.externalPath"), F.lit(""))
     location = strip_ws(F.coalesce(F.col("j.locationsText"), F.lit("")))
     items = postings.select(
-        "fetch_id", "run_id", "page_no",
+        "fetch_id", "run_id", "source", "page_no",
         F.col("pos").cast("int").alias("pos"),
         strip_ws(F.coalesce(F.col("j.title"), F.lit(""))).alias("title"),
         location.alias("location"),
@@ -165,4 +165,4 @@ def json_paged_items(pages: DataFrame) -> DataFrame:
         & F.exists("location_hints", lambda h: F.lower(F.col("location")).contains(h))
     )
     keyed = items.drop("location_hints").withColumn("_key", dedup_key(F.col("url")))
-    return first_per_key(keyed, ["run_id", "_key"], ["page_no", "pos"]).drop("_key")
+    return first_per_key(keyed, ["run_id", "source", "_key"], ["page_no", "pos"]).drop("_key")

@@ -104,9 +104,21 @@ PAGED_SCHEMA = ("fetch_id bigint, run_id bigint, page_no int, http_status int, b
                 "page_size int, max_pages int, location_hints array<string>")
 
 
+def _of_source(spark, bodies, source):
+    return spark.createDataFrame(_paged_rows(bodies), PAGED_SCHEMA).withColumn("source", F.lit(source))
+
+
+def test_paged_sources_of_one_run_are_kept_apart(spark):
+    page = '{"total": 1, "jobPostings": [{"title": "Driver", "locationsText": "Maputo, Mozambique", "externalPath": "/%s"}]}'
+    both = _of_source(spark, [page % 1], "a").unionByName(_of_source(spark, [page % 2], "b"))
+    alone = [json_paged_items(both.where(F.col("source") == s)).count() for s in "ab"]
+    assert alone == [1, 1]
+    assert sorted(r.source for r in json_paged_items(both).collect()) == ["a", "b"]
+
+
 def test_paged_stop_rules(spark):
     bodies = [_page(45, 20, 0), _page(None, 20, 20), _page(None, 5, 40), _page(None, 20, 60)]
-    got = json_paged_items(spark.createDataFrame(_paged_rows(bodies), PAGED_SCHEMA)).collect()
+    got = json_paged_items(_of_source(spark, bodies, "a")).collect()
     assert sorted({r.page_no for r in got}) == [0, 1, 2]
     assert len(got) == 45
     assert all(r.url.startswith("https://api.mz/jobs/job/") for r in got)
@@ -114,6 +126,6 @@ def test_paged_stop_rules(spark):
 
 def test_paged_missing_total_reads_first_page_only(spark):
     bodies = [_page(None, 20, 0), _page(None, 20, 20)]
-    got = json_paged_items(spark.createDataFrame(_paged_rows(bodies), PAGED_SCHEMA)).collect()
+    got = json_paged_items(_of_source(spark, bodies, "a")).collect()
     assert {r.page_no for r in got} == {0}
     assert len(got) == 20
