@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from jobsieve.plans.session import work_dir
 from jobsieve.sources.tables import read_table
 
+# Spark's setting to delete a query's shuffle files when it ends.
+DELETE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -23,11 +25,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh table in the shared work folder and read it back.
 
     This cuts the lineage: a lost executor costs only the tasks that ran on
-    it, and later steps read the table instead of computing it again.
+    it, and later steps read the table instead of computing it again.  The
+    shuffle files behind it are of no more use and are deleted at once.
     """
-    path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(DELETE_SHUFFLE_FILES, "false")
+    spark.conf.set(DELETE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DELETE_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

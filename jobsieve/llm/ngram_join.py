@@ -273,9 +273,11 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 keep.append(similar(shingles, shingle_set(other)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = stored(pairs, "pairs")  # if they are few, their size lets Spark leave the texts where they are
+    paired = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
+    texts = texts.join(paired, "key", "left_semi")
     one = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-    pairs = stored(pairs, "pairs")  # if they are few, their size lets Spark leave the texts where they are
     return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
@@ -323,9 +325,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(sets, "sets")
     n_shingles = sets.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     shared = _shared_prefixes(rows, frequency_order(rows), n_shingles)
-    wanted = shared.select("key").distinct().join(sets, "key").select("key", F.col("one.doc_id").alias("doc_id"), F.col("one.text_key").alias("text_key"))
-    same = rows["doc_id"].eqNullSafe(wanted["doc_id"]) & (rows["text_key"] == wanted["text_key"])
-    texts = stored(rows.join(wanted, same).select("key", "text").dropDuplicates(["key"]), "compared-texts")
+    row_key = F.xxhash64("doc_id", "text_key").alias("row_key")
+    wanted = shared.select("key").distinct().join(sets, "key").select("key", "one.*").select("key", row_key)
+    # Repeated rows meet in the join already, so dropping them moves no text again.
+    texts = stored(rows.select("text", row_key).join(wanted, "row_key").dropDuplicates(["row_key"]).select("key", "text"), "compared-texts")
 
     first = shared.select(*_pairs(F.col("key"), F.col("one"))).unionByName(shared.select(*_pairs(F.col("key"), F.col("two")))).where("a < b").distinct()
     links = stored(_verify(_suffix_filter(first, sets), texts), "first-links")
