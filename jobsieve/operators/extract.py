@@ -51,10 +51,17 @@ def with_extractor_flags(config: DataFrame) -> DataFrame:
 
 
 def configured_fetches(landing_rows: DataFrame, config: DataFrame, families) -> DataFrame:
-    """Fetches with a usable body (status below 400) of the given families, with their config."""
-    cfg = F.broadcast(config.filter(F.col("family").isin(list(families))))
-    ok = landing_rows.filter((F.col("http_status") < 400) & F.col("body").isNotNull())
-    return ok.join(cfg, "source")
+    """Fetches with a usable body (status below 400) of the given families, with their config.
+
+    The families' source names (the configuration has one row per source)
+    become a literal filter, so the scan skips the pages of other families.
+    """
+    cfg = config.filter(F.col("family").isin(list(families)) & F.col("source").isNotNull())
+    sources = sorted(r.source for r in cfg.select("source").collect())
+    ok = landing_rows.filter(
+        F.col("source").isin(sources) & (F.col("http_status") < 400) & F.col("body").isNotNull()
+    )
+    return ok.join(F.broadcast(cfg), "source")
 
 
 def html_anchors(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
@@ -119,23 +126,14 @@ def payload_dedup(prefiltered: DataFrame) -> DataFrame:
 
 
 def html_job_cards(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
-    """Detail links of CARD pages with their card text: ``fetch_id, pos, href, title, card_text``."""
+    """Detail links of CARD pages with their card text: ``fetch_id, pos, href, title, card_text`` (+ page columns)."""
     pages = configured_fetches(landing_rows, config, ["CARD"])
-    return job_cards(pages)
+    return job_cards(pages, ("run_id", "source", "source_url", "page_no"))
 
 
-def fetch_meta(fetches: DataFrame, *cols: str) -> DataFrame:
-    """One row per fetch of a few narrow columns (repeated deliveries collapse; no bodies move)."""
-    return fetches.select("fetch_id", *cols).dropDuplicates(["fetch_id"])
-
-
-def card_candidates(cards: DataFrame, landing_rows: DataFrame, config: DataFrame) -> DataFrame:
+def card_candidates(cards: DataFrame, config: DataFrame) -> DataFrame:
     """Card links whose card names an allowed place; description = first 400 characters of the card."""
-    meta = fetch_meta(
-        configured_fetches(landing_rows, config, ["CARD"]),
-        "run_id", "source", "source_url", "page_no", "location_hints", "classify_in_extractor",
-    )
-    df = cards.join(meta, "fetch_id")
+    df = cards.join(F.broadcast(config.select("source", "location_hints")), "source")
     df = with_resolved_url(df, "source_url", "href", "url")
     lowered = F.lower(F.col("card_text"))
     kept = df.filter(
@@ -187,7 +185,7 @@ def extracted_candidates(
         F.col("title").alias("description"),
         F.col("resolved_url").alias("url"),
     )
-    cards = card_candidates(html_job_cards(landing_rows, config), landing_rows, config).select(
+    cards = card_candidates(html_job_cards(landing_rows, config), config).select(
         "fetch_id", "run_id", "source", "page_no", "pos", "title",
         F.lit(None).cast("string").alias("company"),
         F.lit(None).cast("string").alias("location"),

@@ -7,9 +7,12 @@ graph whose edges join candidates sharing a key, which parallelises by
 rounds: a candidate that ranks first among the undecided ones on both of its
 keys is certainly inserted, and every undecided candidate sharing a key with
 it is certainly a duplicate (Blelloch, Fineman and Shun, SPAA 2012).  Each
-round is two partial aggregations and a few joins on the keys, so a hot key
-never gathers its rows in one task; the number of rounds is the longest
-chain of conflicts, in practice a handful.
+round is two partial aggregations and a few joins on the keys; the number of
+rounds is the longest chain of conflicts, in practice a handful.
+
+Of the candidates with the same two keys only the first can be inserted, so
+an aggregate with a map-side step drops all others before any join: many
+copies of one advert cost no more than one.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ def greedy_insert(candidates: DataFrame, store: DataFrame) -> DataFrame:
     """
     cand = materialize(candidates)
     eligible = cand.filter(F.col("title").isNotNull() & F.col("url").isNotNull())
+    eligible = materialize(eligible.groupBy("job_id", "hash").agg(F.min("rank").alias("rank")))
     eligible = eligible.join(_store_hits(eligible, store, "job_id"), "job_id", "left_anti")
     eligible = eligible.join(_store_hits(eligible, store, "hash"), "hash", "left_anti")
     undecided = materialize(eligible.select("rank", "job_id", "hash"))

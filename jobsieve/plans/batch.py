@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions import keys, vocab
 from jobsieve.functions.text import normalize_title
-from jobsieve.operators.classify import pass_one, pass_two, score_valid
+from jobsieve.operators.classify import pass_two, score_valid
 from jobsieve.operators.extract import extracted_candidates, with_extractor_flags
 from jobsieve.operators.insert import greedy_insert
 from jobsieve.operators.store_ops import store_export
-from jobsieve.plans.session import spread_for_cpu
 from jobsieve.plans.store import STORE_COLUMNS, JobStore
 from jobsieve.sources import tables
 from jobsieve.sources.landing import LANDING_COLUMNS, fetch_outcome, landing_dedup
@@ -67,12 +66,8 @@ class Inputs:
         return landing_dedup(self.landing)
 
     def deliveries(self) -> DataFrame:
-        """Landing rows as delivered (repeats kept), for extraction that collapses copies itself.
-
-        Parsing bodies is CPU-heavy, so a small landing scan is spread over
-        the cluster's cores (a large one already is; see ``spread_for_cpu``).
-        """
-        return spread_for_cpu(self.landing).select(*LANDING_COLUMNS)
+        """Landing rows as delivered (repeats kept), for extraction that collapses copies itself."""
+        return self.landing.select(*LANDING_COLUMNS)
 
 
 def latest_run_id(landing: DataFrame):
@@ -371,10 +366,9 @@ def batch_run(
     """
     run_id = latest_run_id(inputs.landing) if run_id is None else run_id
     run = inputs.for_run(run_id)
-    cands = candidates(run)
-    raw = pass_one(cands).cache()
-    gate(raw)
-    verdicts = score_valid(pass_two(cands)).cache()
+    # Pass two keeps every survivor of pass one, so the gate needs no extraction of its own.
+    verdicts = classified(candidates(run)).cache()
+    gate(verdicts)
     outcomes = insert_outcomes(ranked(verdicts), store.read()).cache()
     merged = store.append(store_rows(outcomes, batch_time), run_id=run_id)
     rejects(verdicts).orderBy(*ARRIVAL).select("title", "source", "reason", "url").write.mode(

@@ -20,7 +20,7 @@ from jobsieve.functions.text import normalize_title
 from jobsieve.operators import extract, fetches, reviews, sketches, store_ops
 from jobsieve.operators.classify import classify, pass_one
 from jobsieve.plans import batch
-from jobsieve.plans.session import spread_for_cpu, work_dir
+from jobsieve.plans.session import work_dir
 from jobsieve.plans.store import STORE_COLUMNS, JobStore
 from jobsieve.sources import tables
 from jobsieve.sources.html import extract_anchors
@@ -137,14 +137,14 @@ def payload_dedup(spark, folder):
 
 def html_job_cards(spark, folder):
     inputs = _inputs(spark, folder)
-    return extract.html_job_cards(inputs.deliveries(), inputs.config).dropDuplicates(["fetch_id", "pos"])
+    cards = extract.html_job_cards(inputs.deliveries(), inputs.config).dropDuplicates(["fetch_id", "pos"])
+    return cards.select("fetch_id", "pos", "href", "title", "card_text")
 
 
 def card_candidates(spark, folder):
     inputs = _inputs(spark, folder)
-    f = inputs.deliveries()
-    cards = extract.html_job_cards(f, inputs.config)
-    return extract.card_candidates(cards, f, inputs.config).select("fetch_id", "pos", "title", "url", "description")
+    cards = extract.html_job_cards(inputs.deliveries(), inputs.config)
+    return extract.card_candidates(cards, inputs.config).select("fetch_id", "pos", "title", "url", "description")
 
 
 def rss_items(spark, folder):
@@ -318,11 +318,6 @@ def _store(spark, folder):
     return _t(spark, folder, tables.JOB_STORE)
 
 
-def _store_for_rules(spark, folder):
-    """The store scanned for per-row text rules, spread over the cluster's cores."""
-    return tables.read_spread(spark, folder, tables.JOB_STORE)
-
-
 def title_normalize(spark, folder):
     return store_ops.title_normalize(_store(spark, folder))
 
@@ -383,26 +378,26 @@ def store_export(spark, folder):
 
 
 def purge_preview(spark, folder):
-    return store_ops.purge_preview(_store_for_rules(spark, folder))
+    return store_ops.purge_preview(_store(spark, folder))
 
 
 def retro_cleanup(spark, folder):
     """Delete stored jobs failing today's rules in one rewrite, re-export; return the kept store."""
     store = JobStore(spark, _scratch(spark, "store"), seed=tables.table_path(folder, tables.JOB_STORE))
-    kept = store_ops.classify_store(spread_for_cpu(store.read())).filter(F.col("is_valid")).select(*STORE_COLUMNS)
+    kept = store_ops.classify_store(store.read()).filter(F.col("is_valid")).select(*STORE_COLUMNS)
     store.rewrite(kept)
     batch.export_store(store.read(), _scratch(spark, "export"))
     return store.read()
 
 
 def is_real_job(spark, folder):
-    v = store_ops.classify_store(_store_for_rules(spark, folder))
+    v = store_ops.classify_store(_store(spark, folder))
     return v.select("job_id", F.col("is_valid").alias("is_real_job"))
 
 
 def _flag(name):
     def job(spark, folder):
-        return store_ops.store_flags(_store_for_rules(spark, folder)).select("job_id", name)
+        return store_ops.store_flags(_store(spark, folder)).select("job_id", name)
 
     job.__name__ = name
     job.__doc__ = f"``{name}`` of every stored job."
@@ -425,7 +420,7 @@ def relevance_score_of_store(spark, folder):
 
 
 def score_drift_by_source(spark, folder):
-    return store_ops.score_drift_by_source(_store_for_rules(spark, folder))
+    return store_ops.score_drift_by_source(_store(spark, folder))
 
 
 # ---------------------------------------------------------------- reviews

@@ -46,24 +46,3 @@ def materialize(df: DataFrame) -> DataFrame:
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast a materialised table only when its row count is within ``max_rows``."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def spread_for_cpu(scan: DataFrame) -> DataFrame:
-    """Spread a plain table scan over at least as many tasks as the cluster has cores.
-
-    Meant for scans followed by CPU-heavy per-row work (text rules).  A
-    large table already scans as thousands of splits and is returned as it
-    is.  A small one (few files or row groups) would keep most cores idle,
-    so it is spread round-robin over ``defaultParallelism`` partitions; that
-    shuffle is bounded by the small size that triggered it.  Only call it on
-    scans: counting partitions of a plan with shuffles would run them.
-    """
-    try:
-        cores = scan.sparkSession.sparkContext.defaultParallelism
-        partitions = scan.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the RDD layer (Spark Connect) keep the scan as planned.
-        return scan
-    if partitions < cores:
-        return scan.repartition(cores)
-    return scan

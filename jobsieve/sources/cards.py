@@ -137,22 +137,23 @@ def _page_cards(body: str, url_hint: str, markers=tuple(vocab.CARD_MARKERS), max
         yield pos, href, tree.text(idx), tree.text(card)
 
 
-def _cards_batches(markers, max_up):
+def _cards_batches(markers, max_up, keep):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for fetch_id, body, hint in zip(batch["fetch_id"], batch["body"], batch["url_hint"]):
+            kept = zip(*[batch[c] for c in keep]) if keep else [()] * len(batch)
+            for fetch_id, body, hint, values in zip(batch["fetch_id"], batch["body"], batch["url_hint"], kept):
                 if body is None or hint is None:
                     continue
                 for pos, href, title, card_text in _page_cards(body, hint, markers, max_up):
-                    rows.append((fetch_id, pos, href, title, card_text))
-            yield pd.DataFrame(rows, columns=["fetch_id", "pos", "href", "title", "card_text"])
+                    rows.append((fetch_id, pos, href, title, card_text, *values))
+            yield pd.DataFrame(rows, columns=["fetch_id", "pos", "href", "title", "card_text", *keep])
 
     return run
 
 
-def job_cards(pages: DataFrame) -> DataFrame:
-    """Detail links and their card text for pages ``(fetch_id, body, url_hint)``.
+def job_cards(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Detail links, their card text and the columns ``keep`` of their page, for pages ``(fetch_id, body, url_hint)``.
 
     The parser is shipped to the Python workers by value, so executors need
     only pandas and the standard library, not this package.
@@ -160,5 +161,6 @@ def job_cards(pages: DataFrame) -> DataFrame:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    fn = _cards_batches(tuple(vocab.CARD_MARKERS), vocab.CARD_MAX_ANCESTORS)
-    return pages.select("fetch_id", "body", "url_hint").mapInPandas(fn, CARD_SCHEMA)
+    fn = _cards_batches(tuple(vocab.CARD_MARKERS), vocab.CARD_MAX_ANCESTORS, keep)
+    schema = ", ".join([CARD_SCHEMA, *[f"{c} {pages.schema[c].dataType.simpleString()}" for c in keep]])
+    return pages.select("fetch_id", "body", "url_hint", *keep).mapInPandas(fn, schema)

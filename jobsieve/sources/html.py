@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from jobsieve.functions.entities import unescape_html
 from jobsieve.functions.text import strip_ws
 
-# Quoted attribute values may hold '>' and must not end the tag.
+# Quoted attribute values may hold '>' and must not end the tag; bare ones may hold quotes.
 # Possessive loops keep the matcher from recursing once for each character.
-_ATTRS = r"""[^'">]*+(?:(?:"[^"]*+"|'[^']*+')[^'">]*+)*+"""
+_ATTRS = r"""[^'">=]*+(?:(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!['"])[^\s>]*+)|"[^"]*+"|'[^']*+')[^'">=]*+)*+"""
 _IGNORED = (
     r"(?is)<!--.*?(?:-->|\z)"
     rf"|<script(?=[\s/>]){_ATTRS}>.*?(?:</script\s*>|\z)"

@@ -24,11 +24,3 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
-
-
-
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table for CPU-heavy row work (see ``plans.session.spread_for_cpu``)."""
-    from jobsieve.plans.session import spread_for_cpu
-
-    return spread_for_cpu(read_table(spark, folder, name))
