@@ -1,15 +1,24 @@
-"""Streaming jobs on the smallest test tables: exactly-once ingest across a stop."""
+"""Streaming jobs on small test tables: exactly-once ingest across a stop."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from jobsieve.plans import jobs
+from jobsieve.streaming import ingest
 
 
-def test_resumed_ingest_equals_uninterrupted(spark, sf0001):
-    result = jobs.resume_after_stop(spark, sf0001)
-    rows = result.collect()
+def test_resumed_ingest_equals_uninterrupted(spark, sf001, monkeypatch):
+    stops = []
+
+    class Recorded(ingest.IngestStopped):
+        def __init__(self, *args):
+            super().__init__(*args)
+            stops.append(args)
+
+    monkeypatch.setattr(ingest, "IngestStopped", Recorded)
+    rows = jobs.resume_after_stop(spark, sf001).collect()
+    assert len(stops) == 1, "the first start stops after its first store commit"
     assert rows, "the drill compares at least one source"
     assert all(r.same for r in rows)
     assert sum(r.n_resumed for r in rows) == sum(r.n_uninterrupted for r in rows)
