@@ -448,7 +448,7 @@ def stream_landing_dedup(spark, folder):
     from jobsieve.streaming import landing as sl
 
     out, ckpt = _scratch(spark, "landing_stream"), _scratch(spark, "ckpt")
-    stream = sl.landing_stream(spark, folder, f"{tables.LANDING_PAGES}.parquet")
+    stream = sl.landing_table_stream(spark, folder)
     sl.start_landing_dedup(stream, out, ckpt).awaitTermination()
     return spark.read.schema(sl.LANDING_SCHEMA).parquet(out).select(*sl.DEDUP_COLUMNS)
 
@@ -458,7 +458,7 @@ def stream_fetch_counts_hourly(spark, folder):
     from jobsieve.streaming import landing as sl
 
     dedup, counts = _scratch(spark, "landing_stream"), _scratch(spark, "hourly")
-    stream = sl.landing_stream(spark, folder, f"{tables.LANDING_PAGES}.parquet")
+    stream = sl.landing_table_stream(spark, folder)
     sl.start_landing_dedup(stream, dedup, _scratch(spark, "ckpt")).awaitTermination()
     deduped = spark.readStream.schema(sl.LANDING_SCHEMA).parquet(dedup)
     sl.start_hourly_counts(deduped, counts, _scratch(spark, "ckpt")).awaitTermination()
@@ -473,7 +473,7 @@ def streaming_landing_ingest(spark, folder, flush_at_end: bool = True):
     store = JobStore(spark, _scratch(spark, "store"), seed=tables.table_path(folder, tables.JOB_STORE))
     inputs = _inputs(spark, folder)
     merger = ingest.RunMerger(spark, store, inputs.registry, inputs.config, _scratch(spark, "ingest_landing"))
-    stream = sl.landing_stream(spark, folder, f"{tables.LANDING_PAGES}.parquet")
+    stream = sl.landing_table_stream(spark, folder)
     ingest.start_ingest(stream, merger, _scratch(spark, "ckpt")).awaitTermination()
     if flush_at_end:
         merger.merge_completed(flush=True)
@@ -489,7 +489,7 @@ def _ingest(spark, folder, store, checkpoint, landing_copy, after_commit=None):
 
     inputs = _inputs(spark, folder)
     merger = ingest.RunMerger(spark, store, inputs.registry, inputs.config, landing_copy, after_commit=after_commit)
-    stream = sl.landing_stream(spark, folder, f"{tables.LANDING_PAGES}.parquet")
+    stream = sl.landing_table_stream(spark, folder)
     return merger, ingest.start_ingest(stream, merger, checkpoint)
 
 

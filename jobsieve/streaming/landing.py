@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobsieve.operators.fetches import hourly_fetch_counts
+from jobsieve.sources import tables
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -49,6 +50,17 @@ def landing_stream(
     return reader.parquet(folder)
 
 
+def landing_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the landing table of ``folder``, whether it is a single file or a folder of part files.
+
+    A file stream reads folders only, so a single file is picked by its name.
+    """
+    table = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(folder, tables.LANDING_PAGES))
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
+        return landing_stream(spark, table.toString(), max_files_per_trigger=max_files_per_trigger)
+    return landing_stream(spark, folder, table.getName(), max_files_per_trigger)
+
+
 def dedup_stream(stream: DataFrame) -> DataFrame:
     """Each fetch once, however often it is delivered."""
     return (

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.plans import jobs
 from jobsieve.streaming import ingest
 
 
+@pytest.fixture
+def in_parts(spark, sf0001, tmp_path):
+    """The small tables, with the landing table as a folder of several part files."""
+    for name in os.listdir(sf0001):
+        if name != "landing_pages.parquet":
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    spark.read.parquet(f"{sf0001}/landing_pages.parquet").repartition(4).write.parquet(f"{tmp_path}/landing_pages.parquet")
+    return str(tmp_path)
+
+
 def test_resumed_ingest_equals_uninterrupted(spark, sf001, monkeypatch):
     stops = []
 
@@ -30,3 +43,9 @@ def test_stream_dedup_emits_each_fetch_once(spark, sf0001):
     assert out.count() == out.select("fetch_id").distinct().count()
     assert out.select("fetch_id").distinct().count() == landing.select("fetch_id").distinct().count()
     assert out.filter(F.col("fetch_id").isNull()).count() == 0
+
+
+def test_streams_read_a_table_of_part_files(spark, sf0001, in_parts):
+    for job in (jobs.stream_landing_dedup, jobs.stream_fetch_counts_hourly, jobs.streaming_landing_ingest):
+        rows = sorted(map(str, job(spark, in_parts).collect()))
+        assert rows and rows == sorted(map(str, job(spark, sf0001).collect())), job.__name__
