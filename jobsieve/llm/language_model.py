@@ -1,15 +1,19 @@
-"""A log-bilinear language model that scores whole documents.
-
-The most frequent words are classes of their own, all others share one class.
-The score of a class after another is the product of two embeddings plus a
-bias, fitted with noise-contrastive estimation on the class pairs of all
-training documents.  Matrix products over all contexts at once give the
-normalised log-probabilities.  Inside the shared class a word is as likely as
-its count says, and unseen words get the mass of words seen once.
+"""A log-bilinear language model of all words that scores whole documents.
+
+The most frequent words are classes of their own, all others share classes by
+their ending, so that the class of any word is known without a table.  A word
+is predicted in two steps: its class after the word before, then the word
+among those of its class after the class before.  The score of each step is a
+product of two embeddings plus a bias.  Noise-contrastive estimation on the
+class pairs of all training documents gives the classes' embeddings.  Every
+word then gets an embedding as context and one as target, fitted on all places
+where it stands, so the model grows with the words of the corpus.  Both steps
+are normalised exactly.  Unseen words get the mass of their class's words seen once.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,16 +25,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.llm.common import stored, text_bytes
+from jobsieve.llm.common import bounds_of_runs, stored, text_bytes
 
 END = b"\n"
-CLASSES = 512
+OWN_CLASSES, ENDING_CLASSES, ENDING_BYTES = 512, 128, 2
 DIMENSIONS = 32
 NOISE_SAMPLES = 10
 STEPS, STEP_SIZE = 250, 0.05
-# Words held by every task; the counts of all others are joined.
+# A word's embeddings start from its class's, which count as much as this many places.
+PRIOR_PLACES = 10
+# Words held by every task; the embeddings of all others are joined.
 FREQUENT_WORDS = 150_000
 MAX_COUNTED_WORDS = 500_000
+# Rows handled at once where each takes a vector.
+CHUNK = 1 << 16
+BLOCK = 64
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -63,23 +72,34 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Frequent tokens by rank (the first ``classes`` are classes), their counts, and sums over all tokens."""
+    """Frequent tokens by rank (the first ``own`` are classes of their own), their counts and classes, and sums over all tokens."""
 
     rank: dict[bytes, int]
     counts: np.ndarray
-    classes: int
+    classes: np.ndarray
+    own: int
     total: int
     distinct: int
-    once: int
+
+    @property
+    def size(self) -> int:
+        return self.own + ENDING_CLASSES
 
     def classes_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Rank of each word (-1: not frequent) and its class; the shared class is the last."""
+        """Rank of each word (-1: not frequent) and its class."""
         rank = np.fromiter(map(self.rank.get, words, repeat(-1)), np.int64, len(words))
-        return rank, np.where((rank < 0) | (rank >= self.classes), self.classes, rank)
+        classes = self.classes[rank]
+        for i in np.flatnonzero(rank < 0):
+            classes[i] = self.own + ending_class(words[i])
+        return rank, classes
+
+
+def ending_class(word: bytes) -> int:
+    return zlib.crc32(word[-ENDING_BYTES:]) % ENDING_CLASSES
 
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
-    total, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum((F.col("n") == 1).cast("long")), F.lit(0))).first()
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     by_count = sorted(((r["n"], r["words"]) for r in counts.groupBy("n").agg(F.count("*").alias("words")).collect()), reverse=True)
     held = np.cumsum([words for _, words in by_count])
     cut = int(np.searchsorted(held, FREQUENT_WORDS, side="right"))
@@ -87,20 +107,22 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     found = {bytes(r["token"]): r["n"] for r in counts.where((F.col("n") >= least) | (F.col("token") == END)).collect()}
     ends = found.pop(END, 0)
     order = [END, *sorted(found, key=lambda w: (-found[w], w))]
-    return Vocabulary({w: i for i, w in enumerate(order)}, np.array([ends, *(found[w] for w in order[1:])], np.int64), min(len(order), CLASSES - 1), total, distinct, once)
+    own = min(len(order), OWN_CLASSES)
+    classes = np.array([*range(own), *(own + ending_class(w) for w in order[own:])], np.int64)
+    return Vocabulary({w: i for i, w in enumerate(order)}, np.array([ends, *(found[w] for w in order[1:])], np.int64), classes, own, total, distinct)
 
 
 def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each class follows each other class in all documents (at most CLASSES squared numbers)."""
-    size = vocabulary.classes + 1
+    """How often each class follows each other class in all documents."""
+    size = vocabulary.size
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, np.int64)
         for batch in batches:
-            words = [w for text in text_bytes(batch.column(0)) for w in tokens(text)]
-            _, classes = shared.value.classes_of(words)
-            if len(classes):  # each document starts behind the end of one before
+            for words in word_groups(batch.column(0)):
+                _, classes = shared.value.classes_of(words)
+                # Each document starts behind the end of one before.
                 pairs += np.bincount(np.append(0, classes[:-1]) * size + classes, minlength=size * size)
         found = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(pairs[found])], ["pair", "n"])
@@ -111,8 +133,20 @@ def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return pairs.reshape(size, size)
 
 
-def fit_log_bilinear(pairs: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Natural log-probability of each class (column) after each class (row), by noise-contrastive estimation.
+def word_groups(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The tokens of all texts, those of many short texts together."""
+    words: list[bytes] = []
+    for text in text_bytes(texts):
+        words += tokens(text)
+        if len(words) > 8 * CHUNK:
+            yield words
+            words = []
+    if words:
+        yield words
+
+
+def fit_log_bilinear(pairs: np.ndarray, seed: int = 0) -> list[np.ndarray]:
+    """Embeddings of context classes and of target classes, and the targets' bias, by noise-contrastive estimation.
 
     The noise is the frequency of the classes.  As the pairs are counted, the
     expected loss over all noise samples is taken instead of drawn samples.
@@ -133,29 +167,200 @@ def fit_log_bilinear(pairs: np.ndarray, seed: int = 0) -> np.ndarray:
             m[i] = 0.9 * m[i] + 0.1 * gradient
             v[i] = 0.99 * v[i] + 0.01 * gradient**2
             p[i] = p[i] - STEP_SIZE * min(1, 2 - 2 * step / STEPS) * (m[i] / (1 - 0.9**step)) / (np.sqrt(v[i] / (1 - 0.99**step)) + 1e-12)
-    scores = p[0] @ p[1].T + p[2]
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return p
+
+
+def _white(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A matrix that gives the weighted vectors unit variance in every direction."""
+    centred = vectors - weights @ vectors
+    values, basis = np.linalg.eigh((centred * weights[:, None]).T @ centred)
+    return basis / np.sqrt(np.maximum(values, 1e-6))
+
+
+class ClassModel:
+    """The classes' embeddings, and how a word's own embeddings follow from the classes around it."""
+
+    def __init__(self, pairs: np.ndarray, own: int):
+        context, target, bias = fit_log_bilinear(pairs)
+        follows = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * len(pairs))
+        white = _white(target, follows)
+        self.own, self.counts = own, pairs.sum(0)
+        self.target = (target @ white).astype(np.float32)
+        self.scores = (context @ target.T + bias).astype(np.float32)  # of each class after each class
+        self.log_sums = np.log(np.exp(self.scores.astype(np.float64)).sum(1))
+        chance = np.exp(self.scores - self.log_sums[:, None])
+        self.expected_target = (chance @ self.target).astype(np.float32)
+        before = (pairs.sum(1) + 0.5) / (pairs.sum() + 0.5 * len(pairs))
+        self.context = ((context - before @ context) @ _white(context, before)).astype(np.float32)
+        self.before = ((pairs + 0.5 * before[:, None]) / (self.counts + 0.5)).T.astype(np.float32)  # classes before each class
+        self.expected_context = self.before @ self.context
+
+    def fit_words(self, n: np.ndarray, classes: np.ndarray, after: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Embeddings of words as context and as target, less their class's, and the log of the sum over all classes after them.
+
+        ``after`` and ``before`` are sums of the embeddings of the classes
+        around all ``n`` places of each word.  A Newton step from the class's
+        embedding is halved until it is the likeliest one.  Halves are exact
+        in 16 bits, so sums and stored embeddings agree.
+        """
+        parts = [self._fit(*(x[i : i + 2048] for x in (n, classes, after, before))) for i in range(0, max(len(n), 1), 2048)]
+        return tuple(np.concatenate(x) for x in zip(*parts))
+
+    def _fit(self, n, classes, after, before):
+        n = n.astype(np.float32)[:, None]
+
+        def step(sums: np.ndarray, expected: np.ndarray) -> np.ndarray:
+            return ((sums - n * expected[classes]) / (n + PRIOR_PLACES)).astype(np.float16).astype(np.float32)
+
+        def best(move: np.ndarray, sums: np.ndarray, cost) -> tuple[np.ndarray, np.ndarray]:
+            scales = np.array([0, 0.25, 0.5, 1], np.float32)
+            costs = np.array([cost(s) for s in scales])
+            gain = scales[:, None] * (move * sums).sum(1) - n[:, 0] * costs - PRIOR_PLACES / 2 * scales[:, None] ** 2 * (move**2).sum(1)
+            choice = gain.argmax(0)
+            return move * scales[choice, None], costs[choice, np.arange(len(move))]
+
+        context = step(after, self.expected_target)
+        start, change = self.scores[classes], context @ self.target.T
+        context, log_sums = best(context, after, lambda s: _log_sum(start + s * change))
+        target = step(before, self.expected_context)
+        target[classes < self.own] = 0
+        weights, shift = self.before[classes], np.minimum(target @ self.context.T, 60)
+        target, _ = best(target, before, lambda s: (weights * np.exp(s * shift)).sum(1))
+        return context, target, log_sums
+
+    def word_sums(self, n: np.ndarray, classes: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """For each class (row): the sum of its words' weights after each class, and last how many words were seen once."""
+        out = np.zeros((len(self.counts), len(self.counts) + 1))
+        order = np.argsort(classes, kind="stable")
+        for i in range(0, len(n), 2048):
+            at = order[i : i + 2048]
+            weights = n[at, None] * np.exp(target[at].astype(np.float64) @ self.context.T)
+            starts = bounds_of_runs(classes[at])[:-1]
+            out[classes[at][starts]] += np.add.reduceat(np.column_stack([weights, n[at] == 1]), starts)
+        return out
+
+
+def _log_sum(scores: np.ndarray) -> np.ndarray:
+    most = scores.max(1)
+    return most + np.log(np.exp(scores - most[:, None]).sum(1))
+
+
+def _floats(column: pa.Array, kind: type, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width)
+
+
+def _rows_as_binary(values: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in values], pa.binary())
+
+
+def gather_places(docs: DataFrame, vocabulary: Vocabulary, model: ClassModel) -> DataFrame:
+    """What stands around every word in all documents.
+
+    Frequent words give sums in blocks (block, sums), all others one row for
+    each place (token, after, before) with the classes around it.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((vocabulary, model.target, model.context))
+    schema = pa.schema([("block", pa.int32()), ("sums", pa.binary()), ("token", pa.binary()), ("after", pa.int32()), ("before", pa.int32())])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, target, context = shared.value
+        sums = np.zeros((len(held.counts), 2 * DIMENSIONS), np.float32)
+
+        def add(part: np.ndarray, rank: np.ndarray, vectors: np.ndarray, classes: np.ndarray) -> None:
+            for i in range(0, len(rank), CHUNK):
+                order = np.argsort(rank[i : i + CHUNK])
+                order = order[np.searchsorted(rank[i : i + CHUNK][order], 0) :] + i
+                if len(order):
+                    starts = bounds_of_runs(rank[order])[:-1]
+                    part[rank[order[starts]]] += np.add.reduceat(vectors[classes[order]], starts)
+
+        for batch in batches:
+            for words in word_groups(batch.column(0)):
+                rank, classes = held.classes_of(words)
+                after, before = np.append(classes[1:], classes[0]), np.append(0, classes[:-1])
+                add(sums[:, :DIMENSIONS], rank, target, after)
+                add(sums[:, DIMENSIONS:], rank, context, before)
+                rare = np.flatnonzero(rank < 0)
+                none = pa.nulls(len(rare))
+                yield pa.RecordBatch.from_arrays([none.cast(pa.int32()), none.cast(pa.binary()), pa.array([words[i] for i in rare], pa.binary()), pa.array(after[rare].astype(np.int32)), pa.array(before[rare].astype(np.int32))], schema=schema)
+        for i in range(0, len(sums), BLOCK):
+            if sums[i : i + BLOCK].any():
+                yield pa.RecordBatch.from_pylist([{"block": i // BLOCK, "sums": sums[i : i + BLOCK].tobytes()}], schema)
+
+    # Each task sends sums of all frequent words, so there are only as many as keep the cluster busy.
+    texts = docs.select(F.col("text").cast("string")).coalesce(2 * spark.sparkContext.defaultParallelism)
+    return texts.mapInArrow(gather, "block int, sums binary, token binary, after int, before int")
 
 
 @dataclass
 class LanguageModel:
     vocabulary: Vocabulary
-    counts: DataFrame
-    log10_pairs: np.ndarray
-    others: int  # training tokens of the shared class
-    unseen: float  # probability of an unseen word in the shared class
+    classes: ClassModel
+    frequent: tuple[np.ndarray, np.ndarray, np.ndarray]  # as fit_words gives them
+    rare: DataFrame  # token, n, context, target, log_sum
+    pair_scores: np.ndarray  # of a seen word's class after each class, with the sum over the class's words taken off
+    unseen_scores: np.ndarray  # the same for an unseen word
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
-    """Fit the model on all texts of ``docs``; what is counted grows with them."""
-    counts = stored(count_tokens(docs), "token-counts")
-    vocabulary = learn_vocabulary(counts)
-    classes = vocabulary.counts[: vocabulary.classes]
-    others = vocabulary.total - int(classes.sum())
-    once = vocabulary.once - int((classes == 1).sum())
-    pairs = fit_log_bilinear(count_pairs(docs, vocabulary))
-    return LanguageModel(vocabulary, counts, (pairs / np.log(10)).astype(np.float32), others, (once + 0.5) / (others + 1))
+    """Fit the model on all texts of ``docs``; the words it knows grow with them."""
+    spark = docs.sparkSession
+    vocabulary = learn_vocabulary(stored(count_tokens(docs), "token-counts"))
+    model = ClassModel(count_pairs(docs, vocabulary), vocabulary.own)
+    shared, own = spark.sparkContext.broadcast(model), vocabulary.own
+    held = spark.sparkContext.broadcast((vocabulary.counts, vocabulary.classes))
+
+    def around(near: pa.Array, vectors: np.ndarray) -> np.ndarray:
+        bounds, classes = near.offsets.to_numpy(), near.values.to_numpy()
+        parts = [bounds[i : i + 2049] for i in range(0, len(near), 2048)]
+        return np.concatenate([np.zeros((0, DIMENSIONS), np.float32), *(np.add.reduceat(vectors[classes[b[0] : b[-1]]], b[:-1] - b[0]) for b in parts)])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["block", "token", "n", "context", "target", "log_sum"]
+        for batch in batches:
+            frequent = batch.column(0).is_valid()
+            for block, parts in zip(*(batch.filter(frequent).column(i).to_pylist() for i in (0, 2))):
+                sums = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in parts).astype(np.float32).reshape(-1, 2 * DIMENSIONS)
+                counts, classes = (x[block * BLOCK : (block + 1) * BLOCK] for x in held.value)
+                found = shared.value.fit_words(counts, classes, sums[:, :DIMENSIONS], sums[:, DIMENSIONS:])
+                context, target, log_sums = (x.astype(kind).tobytes() for x, kind in zip(found, (np.float16, np.float16, np.float32)))
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([None], pa.binary()), pa.array([None], pa.int64()), pa.array([context], pa.binary()), pa.array([target], pa.binary()), pa.array([log_sums], pa.binary())], names)
+            rare = batch.filter(batch.column(0).is_null())
+            after, before = rare.column(3), rare.column(4)
+            n = np.diff(after.offsets.to_numpy())
+            classes = np.array([own + ending_class(w) for w in rare.column(1).to_pylist()], np.int64)
+            context, target, log_sums = shared.value.fit_words(n, classes, around(after, shared.value.target), around(before, shared.value.context))
+            columns = (_rows_as_binary(x.astype(kind)) for x, kind in ((context, np.float16), (target, np.float16), (log_sums, np.float32)))
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int32()), rare.column(1), pa.array(n.astype(np.int64)), *columns], names)
+
+    places = gather_places(docs, vocabulary, model).groupBy("block", "token").agg(*(F.collect_list(c).alias(c) for c in ("sums", "after", "before")))
+    words = stored(places.mapInArrow(fit, "block int, token binary, n long, context binary, target binary, log_sum binary"), "word-embeddings")
+    rare = words.where("token is not null").drop("block")
+    frequent = tuple(np.zeros(shape, np.float32) for shape in ((len(vocabulary.counts), DIMENSIONS), (len(vocabulary.counts), DIMENSIONS), len(vocabulary.counts)))
+    for r in words.where("block is not null").toLocalIterator():
+        for table, name, kind in zip(frequent, ("context", "target", "log_sum"), (np.float16, np.float16, np.float32)):
+            part = table[r["block"] * BLOCK : (r["block"] + 1) * BLOCK]
+            part[:] = np.frombuffer(r[name], kind).reshape(part.shape)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = 0
+        for batch in batches:
+            classes = np.array([own + ending_class(w) for w in batch.column(0).to_pylist()], np.int64)
+            sums = sums + shared.value.word_sums(batch.column(1).to_numpy(), classes, _floats(batch.column(2), np.float16, DIMENSIONS))
+        if not np.isscalar(sums):
+            k, before = np.nonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(k.astype(np.int32)), pa.array(before.astype(np.int32)), pa.array(sums[k, before])], ["class", "before", "weight"])
+
+    weights = model.word_sums(vocabulary.counts, vocabulary.classes, frequent[1])
+    added = rare.select("token", "n", "target").mapInArrow(add_up, "class int, before int, weight double").groupBy("class", "before").agg(F.sum("weight").alias("weight")).toPandas()
+    weights[added["class"], added["before"]] += added["weight"]
+    unseen = (weights[:, -1] + 0.5) / (model.counts + 1)
+    unseen[:own] = 0
+    seen = np.log(np.maximum(1 - unseen, 1e-9)) - np.log(np.maximum(weights[:, :-1].T, 1e-9))
+    seen[:, :own] = 0
+    with np.errstate(divide="ignore"):
+        return LanguageModel(vocabulary, model, frequent, rare, model.scores + seen, model.scores + np.log(unseen))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -164,26 +369,35 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text, ``base_score`` that
     of smoothed word counts.  A null or empty text is one end token.
     """
-    spark, vocabulary = docs.sparkSession, model.vocabulary
+    spark, vocabulary, own = docs.sparkSession, model.vocabulary, model.vocabulary.own
     mass = vocabulary.total + 0.5 * (vocabulary.distinct + 1)
-    log_known = np.log10(max(1 - model.unseen, 1e-9) / max(model.others, 1))
-    inside = log_known + np.log10(np.maximum(vocabulary.counts, 1))
-    inside[: vocabulary.classes] = 0
-    shared = spark.sparkContext.broadcast((vocabulary, np.log10((vocabulary.counts + 0.5) / mass), inside, model.log10_pairs))
-    rare_words = pa.list_(pa.struct([("token", pa.binary()), ("times", pa.int32())]))
+    context, target, log_sums = model.frequent
+    weight = np.log(np.maximum(vocabulary.counts, 1))
+    weight[:own] = 0
+    base = np.log10((vocabulary.counts + 0.5) / mass)
+    shared = spark.sparkContext.broadcast((vocabulary, base, context, target, weight - log_sums, model.pair_scores, model.classes.target, model.classes.context))
+    rare_words = pa.list_(pa.struct([("token", pa.binary()), ("after", pa.int32()), ("before", pa.int32()), ("times", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, base, inside, log10_pairs = shared.value
+        held, base, context, target, single, pair_scores, class_target, class_context = shared.value
         row = TaskContext.get().partitionId() << 40
+
+        def products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> float:
+            return sum(float(np.vdot(a[i[k : k + CHUNK]], b[j[k : k + CHUNK]])) for k in range(0, len(i), CHUNK))
+
         for batch in batches:
             out = []
             for text in text_bytes(batch.column(1)):
                 words = tokens(text)
                 rank, classes = held.classes_of(words)
-                frequent = rank[rank >= 0]
-                rare = Counter(words[i] for i in np.flatnonzero(rank < 0)) if len(frequent) < len(rank) else {}
-                likely = log10_pairs[np.append(0, classes[:-1]), classes].sum(dtype=np.float64) + inside[frequent].sum()
-                out.append((len(words), int((held.counts[frequent] > 0).sum()), float(base[frequent].sum()), float(likely), [{"token": w, "times": n} for w, n in rare.items()]))
+                # The end token comes before the first word.
+                before, after = np.append(0, classes[:-1]), np.append(classes[1:], classes[0])
+                known = rank >= 0
+                frequent = rank[known]
+                rare = Counter((words[i], int(after[i]), int(before[i])) for i in np.flatnonzero(~known)) if len(frequent) < len(rank) else {}
+                likely = pair_scores[before, classes].sum() + single[frequent].sum()
+                likely += products(context, frequent, class_target, after[known]) + products(target, frequent, class_context, before[known])
+                out.append((len(words), int((held.counts[frequent] > 0).sum()), float(base[frequent].sum()), float(likely / np.log(10)), [{"token": w, "after": a, "before": b, "times": n} for (w, a, b), n in rare.items()]))
             columns = list(zip(*out)) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_words]
             yield pa.RecordBatch.from_arrays(
@@ -192,18 +406,30 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
             row += len(out)
 
-    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<token: binary, times: int>>"
+    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<token: binary, after: int, before: int, times: int>>"
     scored = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, schema), "frequent-scores")
-    n, times = F.coalesce("n", F.lit(0)), F.col("r.times")
+    tables = spark.sparkContext.broadcast((model.classes, model.unseen_scores - model.pair_scores))
+
+    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, unseen = tables.value
+        nothing = bytes(2 * DIMENSIONS)
+        for batch in batches:
+            row, words, after, before, times, n, context, target, log_sum = batch.columns
+            own_class = np.array([own + ending_class(w) for w in words.to_pylist()], np.int64)
+            after, before, times, n = (x.fill_null(0).to_numpy() for x in (after, before, times, n))
+            more = np.einsum("ij,ij->i", _floats(context.fill_null(nothing), np.float16, DIMENSIONS).astype(np.float32), classes.target[after])
+            more += np.einsum("ij,ij->i", _floats(target.fill_null(nothing), np.float16, DIMENSIONS).astype(np.float32), classes.context[before])
+            sums = np.where(n > 0, _floats(log_sum.fill_null(bytes(4)), np.float32, 1)[:, 0], classes.log_sums[own_class])
+            more = more - sums + np.where(n > 0, np.log(np.maximum(n, 1)), unseen[before, own_class])
+            yield pa.RecordBatch.from_arrays([row, pa.array(np.where(n > 0, times, 0).astype(np.int64)), pa.array(times * np.log10((n + 0.5) / mass)), pa.array(times * more / np.log(10))], ["row", "known", "base", "more"])
+
     rare = (
-        scored.select("row", F.explode("rare").alias("r"))
-        .join(model.counts, F.col("r.token") == F.col("token"), "left")
+        scored.select("row", F.inline("rare"))
+        .join(model.rare, "token", "left")
+        .select("row", "token", "after", "before", "times", "n", "context", "target", "log_sum")
+        .mapInArrow(score_rare, "row long, known long, base double, more double")
         .groupBy("row")
-        .agg(
-            F.sum(F.when(n > 0, times).otherwise(0)).alias("known"),
-            F.sum(times * F.log10((n + 0.5) / mass)).alias("base"),
-            F.sum(times * F.when(n > 0, F.log10(n) + float(log_known)).otherwise(float(np.log10(model.unseen)))).alias("more"),
-        )
+        .agg(*(F.sum(c).alias(c) for c in ("known", "base", "more")))
     )
     zero = F.lit(0)
     return scored.join(rare, "row", "left").select(

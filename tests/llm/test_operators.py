@@ -117,6 +117,32 @@ def test_language_and_model_and_quality(spark, docs, empty):
     assert all(r["keep"] for r in quality.score_quality(docs, None).collect())
 
 
+def test_language_model_knows_what_follows_each_word(spark, monkeypatch):
+    # Made-up texts of 1,200 words; "x" or "y" follows a word by its hundreds digit, which its ending does not tell.
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"a{i:04d} {'xy'[i // 100 % 2]}" for i in random.permutation(1200 if t < 20 else 600)) for t in range(24)]
+    train = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "a1150 y"), (1, "a1150 x"), (2, "a0950 new y"), (3, None)], "doc_id long, text string")
+
+    model = language_model.fit_language_model(train)
+    scores = [r["score"] for r in language_model.score_documents(asked, model).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 0.5
+
+    # After any word, all words and the unseen ones of every class add up to one.
+    context, target, log_sums = model.frequent
+    vocabulary, classes = model.vocabulary, model.classes
+    for word in (b"a1150", b"a0001", b"x"):
+        i = vocabulary.rank[word]
+        k, change = vocabulary.classes[i], context[i] @ classes.target.T - log_sums[i]
+        weight = np.where(vocabulary.classes < vocabulary.own, 0, np.log(np.maximum(vocabulary.counts, 1)))
+        seen = np.exp((model.pair_scores[k] + change)[vocabulary.classes] + target @ classes.context[k] + weight).sum()
+        assert seen + np.exp(model.unseen_scores[k] + change).sum() == pytest.approx(1, abs=1e-3)
+
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 700)  # the others are joined
+    joined = language_model.score_documents(asked, language_model.fit_language_model(train)).orderBy("doc_id").collect()
+    assert [r["score"] for r in joined] == pytest.approx(scores, abs=1e-2)
+
+
 def test_bitmap_round_trip():
     keep = zlib.compress(np.packbits(np.array([1, 0, 1, 1, 1, 1, 1, 1], np.uint8), bitorder="little").tobytes())
     assert line_dedup.kept_lines("\n".join("abcdefghij"), keep) == ("\n".join("acdefghij"), 1)
