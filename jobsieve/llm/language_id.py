@@ -1,7 +1,7 @@
 """Language identification with n-gram filters that answer for all languages at once.
 
 The model is a bit-sliced Bloom filter: every slot holds one bit for each
-language.  A character n-gram is looked up in ``HASHES`` slots whose masks are
+language, in as many 64-bit masks as the languages need.  A character n-gram is looked up in ``HASHES`` slots whose masks are
 combined with AND, which gives the set of all languages that know the n-gram.
 A text's language is the one that knows most of its n-grams, after the share
 that the filter reports by accident is taken out.
@@ -23,7 +23,7 @@ SLOT_BITS = 18
 HASHES = 2
 # An n-gram belongs to a language if it makes up at least this share of the language's n-grams.
 LEAST_SHARE = 2e-5
-MAX_LANGUAGES = 64
+MASK_BITS = 64
 _SEEDS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -44,7 +44,7 @@ def slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Languages in bit order, the slots' masks for each hash, and how often each language's bit comes up by accident."""
+    """Languages in bit order, the slots' masks for each 64 languages and hash, and how often each language's bit comes up by accident."""
 
     languages: list[str]
     masks: np.ndarray
@@ -57,10 +57,12 @@ class LanguageFilter:
         grams = ngrams(text)
         if not len(grams):
             return self.languages[0], 0.0
-        known = np.bitwise_and.reduce([mask[slot] for mask, slot in zip(self.masks, slots(grams))])
-        masks, times = np.unique(known, return_counts=True)
-        bits = masks[:, None] >> np.arange(len(self.languages), dtype=np.uint64) & np.uint64(1)
-        share = (bits * times[:, None].astype(np.uint64)).sum(0) / len(grams)
+        at, share = slots(grams), np.zeros(len(self.languages))
+        for i, hashed in enumerate(self.masks):
+            part = share[i * MASK_BITS : (i + 1) * MASK_BITS]
+            masks, times = np.unique(np.bitwise_and.reduce([mask[slot] for mask, slot in zip(hashed, at)]), return_counts=True)
+            bits = masks[:, None] >> np.arange(len(part), dtype=np.uint64) & np.uint64(1)
+            part[:] = (bits * times[:, None].astype(np.uint64)).sum(0) / len(grams)
         evidence = np.clip((share - self.accident) / (1 - self.accident), 0, 1)
         best = int(evidence.argmax())
         total = float(evidence.sum())
@@ -95,13 +97,11 @@ def fit_filter(labelled: DataFrame) -> LanguageFilter:
     # Only common n-grams set a slot's bit: rare ones say little and would fill the filter.
     common = counted.withColumn("total", total).where(F.col("n") >= LEAST_SHARE * F.col("total")).select("lang", "h", "slot").toPandas()
     languages = sorted(common["lang"].unique())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a slot's mask holds {MAX_LANGUAGES}")
-    masks = np.zeros((HASHES, size), np.uint64)
+    masks = np.zeros((-(-len(languages) // MASK_BITS), HASHES, size), np.uint64)
     accident = np.ones(len(languages))
     for (lang, h), found in common.groupby(["lang", "h"]):
         bit = languages.index(lang)
-        masks[h, found["slot"]] |= np.uint64(1 << bit)
+        masks[bit // MASK_BITS, h, found["slot"]] |= np.uint64(1 << bit % MASK_BITS)
         accident[bit] *= len(found) / size
     return LanguageFilter(languages, masks, accident)
 

@@ -117,6 +117,15 @@ def test_language_and_model_and_quality(spark, docs, empty):
     assert all(r["keep"] for r in quality.score_quality(docs, None).collect())
 
 
+def test_any_number_of_languages(spark):
+    # Made-up languages of six random words each.
+    random = np.random.default_rng(5)
+    rows = [(i, " ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 9)) for _ in range(6)), f"l{i:03d}") for i in range(130)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(texts, language_id.fit_filter(texts)).collect()
+    assert len(found) == 130 and all(r["lang_pred"] == f"l{r['doc_id']:03d}" for r in found)
+
+
 def test_language_model_knows_what_follows_each_word(spark, monkeypatch):
     # Made-up texts of 1,200 words; "x" or "y" follows a word by its hundreds digit, which its ending does not tell.
     random = np.random.default_rng(3)
