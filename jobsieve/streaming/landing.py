@@ -1,11 +1,10 @@
 """Streaming over the landing table.
 
-The landing area is read as a file stream in arrival (``landed_at``) order.
-A repeated delivery is a copy of the whole row, so it carries the same
-``landed_at`` as the first one: deduplicating on ``(fetch_id, landed_at)``
-under a watermark on ``landed_at`` keeps the state bounded, and a copy that
-turns up after the watermark has passed is dropped as late, i.e. still
-suppressed.  Progress lives in the checkpoint folder; file sinks and the
+The landing area is read as a file stream.  A repeated delivery is a copy of
+the whole row, so it carries the same ``landed_at`` as the first one.  The
+keys ``(fetch_id, landed_at)`` of all deliveries stay in the stream's state:
+a first delivery is kept however late it comes, and a copy never is.
+Progress lives in the checkpoint folder; file sinks and the
 store manifest make every output exactly-once across restarts.
 """
 
@@ -32,8 +31,6 @@ LANDING_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 DEDUP_COLUMNS = ["fetch_id", "run_id", "source", "page_no", "fetched_at", "landed_at", "http_status", "body"]
-# How far a delivery may trail the newest one in the stream.
-ARRIVAL_SLACK = "1 hour"
 # How late (in fetch time) a fetch may land and still be counted in its hour.
 FETCH_LATENESS = "4 days"
 
@@ -63,10 +60,7 @@ def landing_table_stream(spark: SparkSession, folder: str, max_files_per_trigger
 
 def dedup_stream(stream: DataFrame) -> DataFrame:
     """Each fetch once, however often it is delivered."""
-    return (
-        stream.withWatermark("landed_at", ARRIVAL_SLACK)
-        .dropDuplicates(["fetch_id", "landed_at"])
-    )
+    return stream.dropDuplicates(["fetch_id", "landed_at"])
 
 
 def start_landing_dedup(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.plans import jobs
-from jobsieve.streaming import ingest
+from jobsieve.streaming import ingest, landing
 
 
 @pytest.fixture
@@ -49,3 +49,15 @@ def test_streams_read_a_table_of_part_files(spark, sf0001, in_parts):
     for job in (jobs.stream_landing_dedup, jobs.stream_fetch_counts_hourly, jobs.streaming_landing_ingest):
         rows = sorted(map(str, job(spark, in_parts).collect()))
         assert rows and rows == sorted(map(str, job(spark, sf0001).collect())), job.__name__
+
+
+def test_late_first_deliveries_are_kept(spark, sf0001, tmp_path):
+    pages = spark.read.parquet(f"{sf0001}/landing_pages.parquet").dropDuplicates(["fetch_id"]).limit(3).drop("landed_at")
+    for i, day in enumerate((20, 21, 10, 10)):  # the third file is late, the fourth repeats it
+        rows = pages.withColumn("fetch_id", F.col("fetch_id") + day * 1_000_000).withColumn("landed_at", F.lit(f"2025-01-{day}").cast("timestamp"))
+        rows.coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+        for name in os.listdir(tmp_path / "in" / str(i)):
+            os.utime(tmp_path / "in" / str(i) / name, (1_700_000_000 + i * 60,) * 2)
+    stream = landing.landing_stream(spark, f"{tmp_path}/in/*", max_files_per_trigger=1)
+    landing.start_landing_dedup(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 9
