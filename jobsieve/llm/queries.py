@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.llm import decontamination, fingerprints, language_id, language_model, line_dedup, ngram_join, packing, quality, repeats, secret_scan
+from jobsieve.llm import decontamination, fingerprints, language_id, language_model, line_dedup, ngram_join, packing, quality, repeats, secret_scan, source_audit
 from jobsieve.llm.common import crc_remainder, documents
 from jobsieve.sources.tables import read_table
 
@@ -97,3 +97,8 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_string_report(spark: SparkSession, folder: str) -> DataFrame:
     """Remove strings of 400 bytes that start twice anywhere: bytes and runs removed, and a checksum of what is left."""
     return repeats.remove_repeats(documents(spark, folder)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the word use of all sources with one another and with their language: distances, and the terms that stand out."""
+    return source_audit.audit_sources(documents(spark, folder))
