@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.llm import decontamination, fingerprints, language_id, language_model, line_dedup, ngram_join, packing, quality, repeats, secret_scan, source_audit
+from jobsieve.llm import decontamination, fingerprints, language_id, language_model, line_dedup, ngram_join, packing, passages, quality, repeats, secret_scan, source_audit
 from jobsieve.llm.common import crc_remainder, documents
 from jobsieve.sources.tables import read_table
 
@@ -102,3 +102,8 @@ def repeated_string_report(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the word use of all sources with one another and with their language: distances, and the terms that stand out."""
     return source_audit.audit_sources(documents(spark, folder))
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 35 words that start twice anywhere: words removed, and a checksum of what is left."""
+    return passages.remove_passages(documents(spark, folder)).select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
