@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.llm.common import bounds_of_runs, discard, shuffle_partitions, stored, text_bytes
+from jobsieve.llm.common import bounds_of_runs, discard, stored, text_bytes
 from jobsieve.llm.ngram_join import word_hashes
 from jobsieve.llm.repeats import sliding_minimum
 
@@ -34,7 +34,7 @@ WORDS = 35
 PIECE_WORDS = 9
 # Words that make a block of documents, and windows that make a range of hashes.
 BLOCK_WORDS = 1_000_000
-RANGE_WINDOWS = 1_000_000
+RANGE_WINDOWS = 250_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 32) - 1)
 # Stands for a window that its block knows to be repeated.
@@ -104,7 +104,7 @@ def _packed(rows: list[tuple]) -> pa.Table:
 
 def _deal(block: int, owners: bytes, places: np.ndarray, hashes: np.ndarray, range_bits: int) -> pa.Table:
     """Rows that send the windows of a block to the ranges of their hashes."""
-    own_range = block % (1 << range_bits)
+    own_range = ((block >> 32) + block) % (1 << range_bits)  # any range will do for what is already known
     by = np.argsort(hashes)
     places, hashes = places[by], hashes[by]
     runs = bounds_of_runs(hashes)
@@ -229,13 +229,13 @@ def repeated_windows(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """
     rows = _rows(docs)
     pieces = stored(_pieces(rows, words), "pieces")
-    repeated = pieces.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join can split the rows of a very frequent piece.
+    repeated = stored(pieces.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece"), "repeated-pieces")
     candidates = stored(pieces.join(repeated, "piece", "left_semi").select("doc_id", "text_key", "start", "stop"), "candidates")
-    discard(pieces)
+    discard(pieces, repeated)
 
     windows = candidates.agg(F.sum(F.col("stop") - F.col("start") + 1)).first()[0] or 0
-    tasks = shuffle_partitions(docs.sparkSession)
-    range_bits = max(4 * tasks, windows // RANGE_WINDOWS, 2).bit_length()
+    range_bits = max(windows // RANGE_WINDOWS, 16).bit_length()
     first, *longer = lengths(words)
     # In a fixed order, a task that runs again makes the same blocks.
     texts = _with(rows, candidates, "inner").sortWithinPartitions("doc_id", "text_key")
