@@ -10,6 +10,7 @@ find a gap of their size.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from itertools import islice
 from pathlib import Path
@@ -31,10 +32,22 @@ MAX_CACHED_WORDS = 1_600_000
 KEPT_WORDS = 300_000
 JOINED_WORDS = 64
 TEXTS_AT_ONCE = 64
-# ASCII symbols but the apostrophe, which can begin a token with letters.
+# Symbols are ASCII ones but the apostrophe, which can begin a token with letters.
 _LETTERS_AND_SYMBOLS = re.compile(rb"([A-Za-z\x80-\xff]+)([!-&(-/:-@\[-`{-~]*)")
 
 
+def letters_and_symbols(word: bytes) -> tuple[bytes, bytes] | None:
+    """A word's letters and the ASCII symbols behind them; None if it holds anything else, such as other symbols or marks."""
+    if not (found := _LETTERS_AND_SYMBOLS.fullmatch(word)):
+        return None
+    letters, symbols = found.groups()
+    if letters.isascii():
+        return letters.lower(), symbols
+    # A few letters turn into a letter and a mark, which goes with the symbols.
+    normal = unicodedata.normalize("NFC", letters.decode("utf-8", "replace")).lower()
+    return (letters, symbols) if normal.isalpha() else None
+
+
 class WordTokenizer:
     """Token ids of whole texts through a cache by word.
 
@@ -62,9 +75,8 @@ class WordTokenizer:
 
     def _learn(self, words: set[bytes]) -> None:
         """Add new words to the cache.  Letters never share a token with the symbols behind them."""
-        parts = {word: m.groups() for word in words if (m := _LETTERS_AND_SYMBOLS.fullmatch(word))}
-        letters = {x.lower() for x, _ in parts.values()}.difference(self.cache)
-        letters = [x for x in letters if x.decode("utf-8", "replace").isalpha()] if self.ends_word.any() else []
+        parts = {word: found for word in words if (found := letters_and_symbols(word))}
+        letters = list({x for x, _ in parts.values()}.difference(self.cache)) if self.ends_word.any() else []
         for i in range(0, len(letters), JOINED_WORDS):
             some = letters[i : i + JOINED_WORDS]
             ids = self._ids(b" ".join(some).decode())
@@ -74,7 +86,7 @@ class WordTokenizer:
         for word in words:
             if word in parts:
                 first, symbols = parts[word]
-                self.cache[word] = self._one(first.lower()) + (self._one(symbols) if symbols else b"")
+                self.cache[word] = self._one(first) + (self._one(symbols) if symbols else b"")
             else:
                 self.cache[word] = self._one(word)
 
