@@ -88,3 +88,18 @@ def literal_array(values) -> Column:
 def regex_escape(text: str) -> str:
     """Escape regex metacharacters of a literal (same result in Java and RE2)."""
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in text)
+
+
+def utc(time: Column) -> Column:
+    """A timestamp's date and time in UTC, whatever the session's time zone is."""
+    return F.convert_timezone(None, F.lit("UTC"), time.cast("timestamp_ntz"))
+
+
+def utc_text(time: Column) -> Column:
+    """A timestamp as ``YYYY-MM-DD HH:MM:SS`` in UTC, without fractions of a second."""
+    return F.date_format(utc(time), "yyyy-MM-dd HH:mm:ss")
+
+
+def utc_hour(time: Column) -> Column:
+    """The start of a timestamp's hour in UTC, also in zones that are not whole hours away."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(time) / 3_600_000_000) * 3600)
