@@ -131,14 +131,17 @@ def html_job_cards(landing_rows: DataFrame, config: DataFrame) -> DataFrame:
     return job_cards(pages, ("run_id", "source", "source_url", "page_no"))
 
 
-def card_candidates(cards: DataFrame, config: DataFrame) -> DataFrame:
-    """Card links whose card names an allowed place; description = first 400 characters of the card."""
+def cards_in_place(cards: DataFrame, config: DataFrame) -> DataFrame:
+    """Titled card links whose card names an allowed place, with their resolved ``url``."""
     df = cards.join(F.broadcast(config.select("source", "location_hints")), "source")
     df = with_resolved_url(df, "source_url", "href", "url")
     lowered = F.lower(F.col("card_text"))
-    kept = df.filter(
-        (F.col("title") != "") & F.exists("location_hints", lambda h: lowered.contains(h))
-    ).withColumn("_key", dedup_key(F.col("url")))
+    return df.filter((F.col("title") != "") & F.exists("location_hints", lambda h: lowered.contains(h)))
+
+
+def card_candidates(cards: DataFrame, config: DataFrame) -> DataFrame:
+    """Card links whose card names an allowed place; description = first 400 characters of the card."""
+    kept = cards_in_place(cards, config).withColumn("_key", dedup_key(F.col("url")))
     first = first_per_key(kept, ["fetch_id", "_key"], ["pos"]).drop("_key")
     return first.withColumn(
         "description", F.substring("card_text", 1, vocab.CARD_DESCRIPTION_CHARS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.functions.text import utc_hour
 from jobsieve.sources.landing import is_failed_fetch, lag_seconds
 
 
@@ -90,7 +91,7 @@ def fetch_lag_quantiles(landing_once: DataFrame, accuracy: int = 10_000) -> Data
 
 def hourly_fetch_counts(landing_once: DataFrame) -> DataFrame:
     """Fetches per source and fetch hour (input: one row per fetch), with the failed ones."""
-    return landing_once.groupBy("source", F.date_trunc("hour", "fetched_at").alias("hour")).agg(
+    return landing_once.groupBy("source", utc_hour(F.col("fetched_at")).alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_fetches"),
         F.count(F.when(is_failed_fetch(F.col("fetch_error"), F.col("http_status")), 1))
         .cast("bigint").alias("n_failed"),

@@ -7,8 +7,8 @@ graph whose edges join candidates sharing a key, which parallelises by
 rounds: a candidate that ranks first among the undecided ones on both of its
 keys is certainly inserted, and every undecided candidate sharing a key with
 it is certainly a duplicate (Blelloch, Fineman and Shun, SPAA 2012).  Each
-round is two partial aggregations and a few joins on the keys; the number of
-rounds is the longest chain of conflicts, in practice a handful.
+round is two partial aggregations, joined by rank, and two anti joins with the
+round's winners; the number of rounds is the longest chain of conflicts, in practice a handful.
 
 Of the candidates with the same two keys only the first can be inserted, so
 an aggregate with a map-side step drops all others before any join: many
@@ -48,14 +48,11 @@ def greedy_insert(candidates: DataFrame, store: DataFrame) -> DataFrame:
     undecided = materialize(eligible.select("rank", "job_id", "hash"))
     winners = None
     while not undecided.isEmpty():
-        by_id = undecided.groupBy("job_id").agg(F.min("rank").alias("_min_id"))
-        by_hash = undecided.groupBy("hash").agg(F.min("rank").alias("_min_hash"))
-        round_winners = materialize(
-            undecided.join(by_id, "job_id")
-            .join(by_hash, "hash")
-            .filter((F.col("rank") == F.col("_min_id")) & (F.col("rank") == F.col("_min_hash")))
-            .select("rank", "job_id", "hash")
-        )
+        # Ranks are unique, so the first of a job_id and the first of a hash meet by
+        # rank: a key with very many candidates is one row on each side.
+        by_id = undecided.groupBy("job_id").agg(F.min("rank").alias("rank"))
+        by_hash = undecided.groupBy("hash").agg(F.min("rank").alias("rank"))
+        round_winners = materialize(by_id.join(by_hash, "rank").select("rank", "job_id", "hash"))
         if winners is None:
             winners = round_winners
         else:

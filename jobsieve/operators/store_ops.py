@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions import keys, rules
 from jobsieve.functions.scores import relevance_score
-from jobsieve.functions.text import lower_stripped, normalize_title
+from jobsieve.functions.text import lower_stripped, normalize_title, utc_text
 from jobsieve.operators.classify import classify
 from jobsieve.plans.store import STORE_COLUMNS
 from jobsieve.sources.landing import lag_seconds
@@ -156,7 +156,7 @@ def store_export(store: DataFrame) -> DataFrame:
     """The public export: eight columns, best score first, then newest."""
     return store.select(
         "title", "company", "location", "description", "url", "source", "score",
-        F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_at"),
+        utc_text(F.col("created_at")).alias("created_at"),
         F.col("created_at").alias("_created_ts"),
     ).orderBy(F.col("score").desc_nulls_last(), F.col("_created_ts").desc_nulls_last()).drop("_created_ts")
 

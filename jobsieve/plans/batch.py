@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions import keys, vocab
-from jobsieve.functions.text import normalize_title
+from jobsieve.functions.text import normalize_title, utc_text
 from jobsieve.operators.classify import pass_two, score_valid
 from jobsieve.operators.extract import extracted_candidates, with_extractor_flags
 from jobsieve.operators.insert import greedy_insert
 from jobsieve.operators.store_ops import store_export
+from jobsieve.plans.session import materialize
 from jobsieve.plans.store import STORE_COLUMNS, JobStore
 from jobsieve.sources import tables
 from jobsieve.sources.landing import LANDING_COLUMNS, fetch_outcome, landing_dedup
@@ -100,12 +101,21 @@ def ranked(verdicts: DataFrame) -> DataFrame:
 
 
 def rank_jobs(verdicts: DataFrame) -> DataFrame:
-    """Valid candidates in rank order with their 1-based position in the run."""
-    r = ranked(verdicts)
-    w = Window.partitionBy("run_id").orderBy("rank")
-    return r.withColumn("rank_pos", F.row_number().over(w)).select(
-        "run_id", "rank_pos", "source", "priority", "page_no", "pos", "title", "company",
-        "location", "url", "score", "validity_score",
+    """Valid candidates in rank order with their 1-based position in the run.
+
+    Ranks are dealt into ranges, each range numbers its own rows, and the rows
+    in the ranges before are added, so no task has to hold a whole run.
+    """
+    ranges = ranked(verdicts).repartitionByRange("rank").withColumn("range", F.spark_partition_id())
+    ranges = materialize(ranges)
+    # One row for each range and run in it.
+    before = Window.partitionBy("run_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("run_id", "range").agg(F.count(F.lit(1)).alias("n"))
+    offsets = sizes.select("run_id", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("run_id", "range").orderBy("rank"))
+    return ranges.withColumn("place", place).join(offsets, ["run_id", "range"]).select(
+        "run_id", (F.col("offset") + F.col("place")).alias("rank_pos"), "source", "priority", "page_no", "pos",
+        "title", "company", "location", "url", "score", "validity_score",
     )
 
 
@@ -193,7 +203,7 @@ def order_report(report: DataFrame) -> DataFrame:
     return report.orderBy("run_id", F.col("inserted").desc(), "priority")
 
 
-def source_status_trend(inputs: Inputs, verdicts: DataFrame) -> DataFrame:
+def source_status_trend(inputs: Inputs, cands: DataFrame) -> DataFrame:
     """Per run and registered source: start of the run, outcome of the first page, candidates and valid ones.
 
     A source that the run did not fetch has a null status and no candidates.
@@ -202,9 +212,10 @@ def source_status_trend(inputs: Inputs, verdicts: DataFrame) -> DataFrame:
     first_page = fetch.groupBy("run_id", "source").agg(
         F.min(F.struct("page_no", "fetch_id", "outcome"))["outcome"].alias("status")
     )
-    counts = verdicts.groupBy("run_id", "source").agg(
-        F.count(F.lit(1)).alias("n_candidates"), F.count(F.when(F.col("is_valid"), 1)).alias("n_valid")
-    )
+    # Classification drops some candidates silently, so they are counted before it.
+    counts = cands.groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("n_candidates"))
+    valid = pass_two(cands).filter("is_valid").groupBy("run_id", "source").agg(F.count(F.lit(1)).alias("n_valid"))
+    counts = counts.join(valid, ["run_id", "source"], "left")
     runs = inputs.landing.groupBy("run_id").agg(F.min("fetched_at").alias("run_started"))
     # The registry has one row per source, so the grid stays at a few rows per run.
     registered = inputs.registry.agg(F.collect_set("source")).scalar()
@@ -304,7 +315,7 @@ def export_lines(store: DataFrame) -> DataFrame:
         F.to_json(
             F.struct(
                 "title", "company", "location", "description", "url", "source", "score",
-                F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("created_at").cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss").alias("created_at"),
+                utc_text(F.col("created_at")).alias("created_at"),
             ),
             {"ignoreNullFields": "false"},
         ).alias("json"),
@@ -335,8 +346,6 @@ def export_store(store: DataFrame, path: str) -> None:
     already-ordered concatenation into a single file is one task, since one
     file has one writer.
     """
-    from jobsieve.plans.session import materialize
-
     lines = materialize(export_lines(store)).select("value")
     lines.coalesce(1).write.mode("overwrite").text(path)
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from jobsieve.functions import keys, vocab
 from jobsieve.functions.scores import relevance_score
 from jobsieve.functions.text import normalize_title
-from jobsieve.operators import extract, fetches, reviews, sketches, store_ops
+from jobsieve.operators import extract, fetches, listings, migration, reviews, sketches, store_ops
 from jobsieve.operators.classify import classify, pass_one
 from jobsieve.plans import batch
-from jobsieve.plans.session import work_dir
+from jobsieve.plans.session import materialize, work_dir
 from jobsieve.plans.store import STORE_COLUMNS, JobStore
 from jobsieve.sources import tables
 from jobsieve.sources.html import extract_anchors
@@ -297,7 +297,25 @@ def run_summary(spark, folder):
 def source_status_trend(spark, folder):
     """When each source broke and recovered: fetch status and candidates per run."""
     inputs = _inputs(spark, folder)
-    return batch.source_status_trend(inputs, batch.classified(batch.candidates(inputs)))
+    return batch.source_status_trend(inputs, materialize(batch.candidates(inputs)))
+
+
+def listing_history(spark, folder):
+    """When each link of a source first and last appeared, and since when it is gone."""
+    inputs = _inputs(spark, folder)
+    return listings.listing_history(inputs.landing, batch.candidates(inputs), inputs.config)
+
+
+def vacancy_lifetime_by_source(spark, folder):
+    """How long the vacancies of each source stay listed; those still open count as unfinished."""
+    return listings.vacancy_lifetime_by_source(listing_history(spark, folder))
+
+
+def missed_vacancies(spark, folder):
+    """Reviewed vacancies that extraction never yields, with the step that loses them."""
+    inputs = _inputs(spark, folder)
+    labels = _t(spark, folder, tables.REVIEW_LABELS)
+    return listings.missed_vacancies(labels, inputs.deliveries(), batch.candidates(inputs), inputs.registry, inputs.config)
 
 
 def duplicate_rate_by_source(spark, folder):
@@ -390,6 +408,14 @@ def retro_cleanup(spark, folder):
     return store.read()
 
 
+def store_migration(spark, folder):
+    """Rewrite a store seeded with the stored jobs under today's rules, in one commit; return what became of each row."""
+    store = JobStore(spark, _scratch(spark, "store"), seed=tables.table_path(folder, tables.JOB_STORE))
+    migrated = materialize(migration.migrate_store(store.read()))
+    store.rewrite(migration.migrated_rows(migrated))
+    return migrated.select("job_id", "new_job_id", "new_hash", "new_title", "new_score", "kept")
+
+
 def is_real_job(spark, folder):
     v = store_ops.classify_store(_store(spark, folder))
     return v.select("job_id", F.col("is_valid").alias("is_real_job"))

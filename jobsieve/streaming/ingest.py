@@ -1,12 +1,15 @@
 """Streaming ingest: merge each completed run into the job store exactly once.
 
 Every micro-batch of the landing stream is first added, deduplicated, to a
-landing table of the ingest.  A run counts as complete once the stream has
-moved more than ``lateness`` past its last fetch (so its late pages have had
-time to land), or at the end of input when ``flush_at_end`` is set.  The
-completed runs of a batch are merged together: candidate ranks order runs
-first, so the outcome equals merging them one by one, and the store
-manifest records the runs so that a replayed batch merges nothing twice.
+landing table of the ingest that is partitioned by run, with a small table of
+each run's latest times beside it.  A run counts as complete once the stream
+has moved more than ``lateness`` past its last fetch (so its late pages have
+had time to land), or at the end of input when ``flush_at_end`` is set.  Only
+the pages of runs that just completed are read and merged, together:
+candidate ranks order runs first, so the outcome equals merging them one by
+one, and the store manifest records the runs so that a replayed batch merges
+nothing twice.  Pages that land after their run was merged stay in the landing
+table, where ``late_pages`` finds them.
 """
 
 from __future__ import annotations
@@ -15,12 +18,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobsieve.plans import batch
-from jobsieve.plans.store import JobStore
+from jobsieve.plans.store import CommitConflict, JobStore
 from jobsieve.sources.landing import LANDING_COLUMNS
+from jobsieve.streaming.landing import LANDING_SCHEMA
 
 DEFAULT_LATENESS = dt.timedelta(days=4)
+# The ingest's own tables: pages by batch and run, each run's latest times, and the last batch before a run was merged.
+TABLES = {
+    "pages": T.StructType([*LANDING_SCHEMA.fields, T.StructField("batch_id", T.LongType())]),
+    "runs": "run_id LONG, last_fetch TIMESTAMP, last_landed TIMESTAMP, batch_id LONG",
+    "merges": "run_id LONG, merged_after LONG",
+}
 
 
 class IngestStopped(RuntimeError):
@@ -43,41 +54,55 @@ class RunMerger:
         self.lateness = lateness
         self.batch_time = batch_time
 
-    def _landing(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.landing_path)
-        except Exception:
-            return None
+    def _table(self, name: str) -> DataFrame:
+        """One of the ingest's own tables; empty before its first rows."""
+        path, schema = f"{self.landing_path}/{name}", TABLES[name]
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def late_pages(self) -> DataFrame:
+        """Pages that first landed after their run was merged, with the run's and their own batch."""
+        merges = self._table("merges").groupBy("run_id").agg(F.min("merged_after").alias("merged_after"))
+        pages = self._table("pages").join(merges, "run_id")
+        in_time = pages.filter(F.col("batch_id") <= F.col("merged_after")).select("fetch_id")
+        late = pages.filter(F.col("batch_id") > F.col("merged_after")).join(in_time, "fetch_id", "left_anti")
+        return late.dropDuplicates(["fetch_id"]).select(*LANDING_COLUMNS, "merged_after", "batch_id")
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        # Idempotent per batch: the folder of a replayed batch is overwritten.
-        rows.dropDuplicates(["fetch_id"]).select(*LANDING_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.landing_path}/batch_id={batch_id}"
-        )
+        # Idempotent per batch: the folders of a replayed batch are overwritten.
+        once = rows.dropDuplicates(["fetch_id"]).select(*LANDING_COLUMNS)
+        pages = f"{self.landing_path}/pages/batch_id={batch_id}"
+        once.write.mode("overwrite").partitionBy("run_id").parquet(pages)
+        written = self._table("pages").filter(F.col("batch_id") == batch_id)
+        times = written.groupBy("run_id").agg(F.max("fetched_at").alias("last_fetch"), F.max("landed_at").alias("last_landed"))
+        times.coalesce(1).write.mode("overwrite").parquet(f"{self.landing_path}/runs/batch_id={batch_id}")
         self.merge_completed(flush=False)
 
     def merge_completed(self, flush: bool) -> list:
-        landing = self._landing()
-        if landing is None:
-            return []
-        landing = landing.drop("batch_id").dropDuplicates(["fetch_id"])
-        done = self.store.merged_runs()
-        horizon = landing.agg(F.max("landed_at")).first()[0]
-        per_run = landing.groupBy("run_id").agg(F.max("fetched_at").alias("last_fetch"))
+        """Merge the runs that are complete, or with ``flush`` all that are not merged yet; returns their ids."""
+        times = self._table("runs")
+        horizon, newest = times.agg(F.max("last_landed"), F.max("batch_id")).first()
+        per_run = times.groupBy("run_id").agg(F.max("last_fetch").alias("last_fetch"))
         if not flush:
             per_run = per_run.filter(F.col("last_fetch") + F.lit(self.lateness) < F.lit(horizon))
-        runs = sorted(r.run_id for r in per_run.select("run_id").collect() if r.run_id not in done)
+        done = self.spark.createDataFrame([(r,) for r in self.store.merged_runs()], "run_id LONG")
+        runs = sorted(r.run_id for r in per_run.join(done, "run_id", "left_anti").select("run_id").collect())
         if not runs:
             return []
-        inputs = batch.Inputs(landing.filter(F.col("run_id").isin(runs)), self.registry, self.config)
+        # Noted before the store commit: a batch that is replayed notes the same runs once more.
+        self.spark.createDataFrame([(r, newest) for r in runs], TABLES["merges"]).coalesce(1).write.mode("append").parquet(f"{self.landing_path}/merges")
+        pages = self._table("pages").filter(F.col("run_id").isin(runs))  # a filter on folders: no other run is read
+        inputs = batch.Inputs(pages, self.registry, self.config)
         verdicts = batch.classified(batch.candidates(inputs))
         outcomes = batch.insert_outcomes(batch.ranked(verdicts), self.store.read())
-        self.store.append(batch.store_rows(outcomes, self.batch_time), run_ids=runs)
+        if not self.store.append(batch.store_rows(outcomes, self.batch_time), run_ids=runs):
+            raise CommitConflict(f"another ingest has merged some of the runs {runs}")
         if self.after_commit is not None:
             self.after_commit(runs)
         return runs
 
-
 def start_ingest(stream: DataFrame, merger: RunMerger, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merger)
     if available_now:

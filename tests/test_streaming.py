@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from jobsieve.plans import jobs
+from jobsieve.plans import batch, jobs
+from jobsieve.plans.store import JobStore
 from jobsieve.streaming import ingest, landing
 
 
@@ -61,3 +62,26 @@ def test_late_first_deliveries_are_kept(spark, sf0001, tmp_path):
     stream = landing.landing_stream(spark, f"{tmp_path}/in/*", max_files_per_trigger=1)
     landing.start_landing_dedup(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/out").count() == 9
+
+
+def test_a_merge_reads_its_own_runs_and_late_pages_show(spark, sf001, tmp_path, monkeypatch):
+    pages = spark.read.parquet(f"{sf001}/landing_pages.parquet").dropDuplicates(["fetch_id"]).cache()
+    first, second = [r.run_id for r in pages.groupBy("run_id").agg(F.min("fetched_at").alias("t")).orderBy("t").limit(2).collect()]
+    late = pages.filter(F.col("run_id") == first).orderBy("fetch_id").limit(1)
+    late_id = late.first()["fetch_id"]
+    inputs = batch.Inputs.read(spark, sf001)
+    store = JobStore(spark, f"{tmp_path}/store")
+    merger = ingest.RunMerger(spark, store, inputs.registry, inputs.config, f"{tmp_path}/landing")
+
+    read = []
+    candidates = batch.candidates
+    monkeypatch.setattr(batch, "candidates", lambda run: read.append(run.landing) or candidates(run))
+    merger(pages.filter((F.col("run_id") == first) & (F.col("fetch_id") != late_id)), 0)
+    assert merger.merge_completed(flush=True) == [first] and merger.late_pages().isEmpty()
+    merger(pages.filter(F.col("run_id") == second).unionByName(late), 1)
+    merger(pages.filter(F.col("run_id") == second).unionByName(late), 1)  # a batch that is replayed
+    merger.merge_completed(flush=True)
+    assert store.merged_runs() == {first, second} and len(read) == 2
+    plan = read[-1]._jdf.queryExecution().toString()
+    assert "run_id" in plan.split("PartitionFilters: [")[1].split("]")[0], "other runs' folders are skipped"
+    assert [(r.fetch_id, r.merged_after, r.batch_id) for r in merger.late_pages().collect()] == [(late_id, 0, 1)]
