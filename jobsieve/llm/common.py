@@ -53,6 +53,28 @@ def discard(*tables: DataFrame) -> None:
             folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """The names, made longer where ``docs`` has such a column already."""
+    taken, free = {c.lower() for c in docs.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
+def join_texts(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
+    """Join documents with ``marks`` on their doc_id and text_key, the xxhash64 of the text.
+
+    Other columns of ``marks`` must have names that ``docs`` lacks.
+    """
+    doc_id, text_key = free_names(docs, "marked_id", "marked_text")
+    marks = marks.withColumnsRenamed({"doc_id": doc_id, "text_key": text_key})
+    same = docs["doc_id"].cast("long").eqNullSafe(marks[doc_id]) & (F.xxhash64(docs["text"]) == marks[text_key])
+    joined = docs.join(marks, same, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(marks[doc_id], marks[text_key])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.llm.common import ascii_lower, stored
+from jobsieve.llm.common import ascii_lower, join_texts, stored
 from jobsieve.plans.session import maybe_broadcast
 
 WINDOW = 13
@@ -119,6 +119,10 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
-    """The documents that are not contaminated, with all their columns."""
-    bad = contamination(docs, items, size).where("contaminated").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text"))
-    return docs.join(bad, F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left_anti")
+    """The documents that are not contaminated, with all their columns, whatever their names.
+
+    As few are, they are broadcast up to a number of rows, so that the other
+    documents stay where they are.
+    """
+    bad = stored(contamination(docs, items, size).where("contaminated").select("doc_id", "text_key"), "contaminated")
+    return join_texts(docs, maybe_broadcast(bad, BROADCAST_ROWS), "left_anti")

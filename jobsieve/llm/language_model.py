@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.llm.common import bounds_of_runs, stored, text_bytes
+from jobsieve.llm.common import bounds_of_runs, discard, stored, text_bytes
 
 END = b"\n"
 OWN_CLASSES, ENDING_CLASSES, ENDING_BYTES = 512, 128, 2
@@ -289,7 +289,7 @@ def gather_places(docs: DataFrame, vocabulary: Vocabulary, model: ClassModel) ->
                 yield pa.RecordBatch.from_pylist([{"block": i // BLOCK, "sums": sums[i : i + BLOCK].tobytes()}], schema)
 
     # Each task sends sums of all frequent words, so there are only as many as keep the cluster busy.
-    texts = docs.select(F.col("text").cast("string")).coalesce(2 * spark.sparkContext.defaultParallelism)
+    texts = docs.select(F.col("text").cast("string")).coalesce(spark.sparkContext.defaultParallelism)
     return texts.mapInArrow(gather, "block int, sums binary, token binary, after int, before int")
 
 
@@ -306,7 +306,9 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Fit the model on all texts of ``docs``; the words it knows grow with them."""
     spark = docs.sparkSession
-    vocabulary = learn_vocabulary(stored(count_tokens(docs), "token-counts"))
+    counts = stored(count_tokens(docs), "token-counts")
+    vocabulary = learn_vocabulary(counts)
+    discard(counts)
     model = ClassModel(count_pairs(docs, vocabulary), vocabulary.own)
     shared, own = spark.sparkContext.broadcast(model), vocabulary.own
     held = spark.sparkContext.broadcast((vocabulary.counts, vocabulary.classes))

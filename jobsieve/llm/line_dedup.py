@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.llm.common import bounds_of_runs, shuffle_partitions, stored, text_bytes
+from jobsieve.llm.common import bounds_of_runs, free_names, join_texts, shuffle_partitions, stored, text_bytes
 
 MIN_DOCUMENTS = 10
 SPACE = b" \t\n\r\x0b\x0c"
@@ -140,8 +140,8 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     Every row and every column stays; only texts change.  A null text counts
     as one empty line and stays null.
     """
-    marks = keep_bitmaps(docs, min_documents).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text"), F.col("keep").alias("_keep"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
+    keep, new = free_names(docs, "keep_bitmap", "new_text")
+    marks = keep_bitmaps(docs, min_documents).withColumnRenamed("keep", keep)
 
     @F.pandas_udf("text string, n_dropped long")
     def apply(texts, keeps):
@@ -150,6 +150,6 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
         return pd.DataFrame([(t, 0) if t is None else kept_lines(t, k) for t, k in zip(texts, keeps)], columns=["text", "n_dropped"])
 
     columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    joined = docs.join(marks, same, "left").withColumn("_new", apply("text", "_keep"))
+    joined = join_texts(docs, marks, "left").withColumn(new, apply("text", keep))
     lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
-    return joined.select(*columns, F.col("_new.text").alias("text"), F.coalesce(lines, F.lit(1)).cast("long").alias("n_lines"), F.col("_new.n_dropped").alias("n_dropped"))
+    return joined.select(*columns, F.col(new)["text"].alias("text"), F.coalesce(lines, F.lit(1)).cast("long").alias("n_lines"), F.col(new)["n_dropped"].alias("n_dropped"))

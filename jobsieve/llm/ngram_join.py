@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.llm.common import bounds_of_runs, stored, text_bytes
+from jobsieve.llm.common import bounds_of_runs, discard, join_texts, stored, text_bytes
 from jobsieve.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -261,7 +261,7 @@ def _suffix_filter(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs that are similar, judged on the whole texts."""
+    """The pairs that are similar, judged on the whole texts, as a stored table."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, shingles = None, np.zeros(0, np.uint64)
@@ -278,7 +278,10 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     texts = texts.join(paired, "key", "left_semi")
     one = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    found = pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    found = stored(found, "links")
+    discard(pairs)
+    return found
 
 
 def _pairs(a: Column, b: Column) -> list[Column]:
@@ -331,25 +334,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(rows.select("text", row_key).join(wanted, "row_key").dropDuplicates(["row_key"]).select("key", "text"), "compared-texts")
 
     first = shared.select(*_pairs(F.col("key"), F.col("one"))).unionByName(shared.select(*_pairs(F.col("key"), F.col("two")))).where("a < b").distinct()
-    links = stored(_verify(_suffix_filter(first, sets), texts), "first-links")
+    links = _verify(_suffix_filter(first, sets), texts)
     apart = _apart(shared, links)
+    discard(shared)
     for turn in count():
         more = stored(_partners(apart, turn), "partners")
         n_more = more.count()
-        found = stored(_verify(_suffix_filter(more, sets), texts), "more-links") if n_more else more
+        found = _verify(_suffix_filter(more, sets), texts) if n_more else more
         if not n_more or not (n_found := found.count()):
             break
         links = links.unionByName(found)
-        apart = _apart(apart, links)
+        before, apart = apart, _apart(apart, links)
+        discard(before, more)
         if n_found < FRUITFUL * n_more:
             break
 
-    apart = apart.join(sets.select("key", *BITS), "key")
-    one, other = apart.alias("x"), apart.alias("y")
+    entries = apart.join(sets.select("key", *BITS), "key")
+    one, other = entries.alias("x"), entries.alias("y")
     open_pair = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
     may_be = _may_be_similar(F.col("x.size"), F.col("y.size"), F.col("x.at"), F.col("y.at"))
     rest = one.join(other, open_pair & may_be & _few_odd_bits("x", "y")).select(*_pairs(F.col("x.key"), F.col("y.key"))).distinct()
-    last = stored(_verify(_suffix_filter(rest, sets), texts), "last-links")
+    last = _verify(_suffix_filter(rest, sets), texts)
+    discard(texts, sets, apart)
     component = stored(connected_components(links.unionByName(last)), "components")
     found = named.join(component, F.col("key") == F.col("node"), "left").select("doc_id", F.coalesce("component", "key").alias("component"))
     lowest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -366,6 +372,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows that share this doc_id are one document and stay together.
     """
-    kept = near_duplicates(docs).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
-    return docs.join(kept, same, "left_semi")
+    kept = near_duplicates(docs).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id", "text_key")
+    return join_texts(docs, kept, "left_semi")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.llm.common import text_bytes
+from jobsieve.llm.common import free_names, text_bytes
 
 FEATURE_BITS = 20
 # Bounds of the samples that the models are fitted on; scoring covers all documents.
@@ -214,5 +214,6 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
         return pd.DataFrame({"text_score": each[:, 0], "page_score": each[:, 1], "quality_score": p})
 
     names = ["text_score", "page_score", "quality_score", "keep"]
-    scored = docs.select(*(c for c in docs.columns if c not in names), scores("text", "lang", "source").alias("_s"))
-    return scored.withColumns({n: F.col("_s")[n] for n in names[:3]}).withColumn("keep", F.col("quality_score") >= 0.5).drop("_s")
+    [all_scores] = free_names(docs, "all_scores")
+    scored = docs.select(*(c for c in docs.columns if c not in names), scores("text", "lang", "source").alias(all_scores))
+    return scored.withColumns({n: F.col(all_scores)[n] for n in names[:3]}).withColumn("keep", F.col("quality_score") >= 0.5).drop(all_scores)
