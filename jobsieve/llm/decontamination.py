@@ -22,6 +22,8 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 TEXT_END = ""
 # Terms and windows are broadcast up to this number, beyond it they are joined by shuffling.
 BROADCAST_ROWS = 200_000
+# Share of a window's words that make a place come near it.
+NEAR_SHARE = 0.8
 
 
 def words(text: Column) -> Column:
@@ -49,13 +51,17 @@ def _terms_of(docs: DataFrame, size: int) -> DataFrame:
 
 
 def rarest_terms(phrases: DataFrame, docs: DataFrame, size: int = WINDOW) -> DataFrame:
-    """The windows that can occur, each with its rarest term in the documents and that term's offset."""
+    """The windows with the rarest of their terms that the documents have, and that term's offset.
+
+    A window can hold other terms that no document has: then it never occurs
+    word by word, but a document may still come near it.
+    """
     wanted = phrases.select(F.explode("phrase").alias("term")).distinct()
     counts = _terms_of(docs, size).select("term").join(maybe_broadcast(wanted, BROADCAST_ROWS), "term").groupBy("term").agg(F.count("*").alias("n"))
     counts = stored(counts, "term-counts")
     found = phrases.select("phrase", "items", F.posexplode("phrase").alias("offset", "term")).join(maybe_broadcast(counts, BROADCAST_ROWS), "term", "left")
-    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "offset"))
-    return found.groupBy("phrase").agg(F.first("items").alias("items"), rarest.alias("r")).where("r.n > 0").select("phrase", "items", "r.term", "r.offset")
+    rarest = F.min(F.when(F.col("n") > 0, F.struct("n", "term", "offset")))
+    return found.groupBy("phrase").agg(F.first("items").alias("items"), rarest.alias("r")).where("r is not null").select("phrase", "items", "r.term", "r.offset")
 
 
 def build_index(docs: DataFrame, terms: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -64,21 +70,19 @@ def build_index(docs: DataFrame, terms: DataFrame, size: int = WINDOW) -> DataFr
     return stored(_terms_of(docs, size).join(maybe_broadcast(wanted, BROADCAST_ROWS), "term"), "postings")
 
 
-def phrase_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Every place where a window occurs word by word: doc_id, text_key, start, stop, items."""
-    start = F.col("position") - F.col("offset")
-    inside = F.slice("around", F.greatest(start - F.col("around_from"), F.lit(0)) + 1, F.size("phrase"))
-    same = (start >= 0) & (inside == F.col("phrase"))
-    return index.join(maybe_broadcast(phrases, BROADCAST_ROWS), "term").where(same).select("doc_id", "text_key", start.alias("start"), (start + F.size("phrase")).alias("stop"), "items")
-
+def matches(index: DataFrame, phrases: DataFrame, least: float = NEAR_SHARE) -> DataFrame:
+    """Every place where a window occurs word by word, and every place that comes near it.
 
-def near_matches(index: DataFrame, phrases: DataFrame, least: float = 0.5) -> DataFrame:
-    """Places around a window's rarest term that hold at least the share ``least`` of its terms, in any order.
-
-    Returns doc_id, text_key, position, items and share.
+    Returns doc_id, text_key, items, exact, and start and stop of an exact
+    occurrence.  A near place holds at least the share ``least`` of the
+    window's different words around its rarest one, in any order.
     """
-    share = F.size(F.array_intersect("around", "phrase")) / F.size(F.array_distinct("phrase"))
-    return index.join(maybe_broadcast(phrases, BROADCAST_ROWS), "term").select("doc_id", "text_key", "position", "items", share.alias("share")).where(F.col("share") >= least)
+    start = F.col("position") - F.col("offset")
+    inside = F.slice("around", F.greatest(start - F.col("around_from"), F.lit(0)) + 1, F.size("phrase"))
+    exact = (start >= 0) & (inside == F.col("phrase"))
+    near = F.size(F.array_intersect("around", "phrase")) >= least * F.size(F.array_distinct("phrase"))
+    found = index.join(maybe_broadcast(phrases, BROADCAST_ROWS), "term").where(exact | near)
+    return found.select("doc_id", "text_key", "items", exact.alias("exact"), start.alias("start"), (start + F.size("phrase")).alias("stop"))
 
 
 def _covered(spans: Column) -> Column:
@@ -93,19 +97,21 @@ def _covered(spans: Column) -> Column:
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
-    """How much of each document repeats a benchmark text: doc_id, text_key, n_words, n_hit, items, contaminated.
+    """How much of each document repeats a benchmark text: doc_id, text_key, n_words, n_hit, items, near_items, contaminated.
 
     A word is hit if it lies in any occurrence of a window.  A document is
     contaminated if at least one word in twenty is hit.  ``items`` lists the
-    items found, sorted.  Equal rows give one row; a null text has no words.
+    items found, sorted, and ``near_items`` those with a window that the
+    document only comes near to; these never make it contaminated.  Equal rows give one row; a null text has no words.
     ``text_key`` is the xxhash64 of the text.
     """
     phrases = stored(rarest_terms(windows(items, size), docs, size), "windows")
     index = build_index(docs, phrases, size)
-    hits = (
-        phrase_matches(index, phrases)
-        .groupBy("doc_id", "text_key")
-        .agg(_covered(F.collect_set(F.struct("start", "stop"))).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    def listed(kind: Column) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(kind, F.col("items"))))))
+
+    hits = matches(index, phrases).groupBy("doc_id", "text_key").agg(
+        _covered(F.collect_set(F.when(F.col("exact"), F.struct("start", "stop")))).alias("n_hit"), listed(F.col("exact")).alias("items"), listed(~F.col("exact")).alias("near_items")
     )
     same = reduce(Column.__and__, [F.col(f"d.{c}").eqNullSafe(F.col(f"h.{c}")) for c in ("doc_id", "text_key")])
     ends = index.where(F.col("term") == TEXT_END).select("doc_id", "text_key", F.col("position").cast("long").alias("n_words")).distinct()
@@ -113,7 +119,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
     return (
         ends.alias("d")
         .join(hits.alias("h"), same, "left")
-        .select("d.doc_id", "d.text_key", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        .select("d.doc_id", "d.text_key", "n_words", n_hit.alias("n_hit"), *(F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("items", "near_items")))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
     )
 

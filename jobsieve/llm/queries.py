@@ -77,7 +77,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Find benchmark texts in all documents: words hit, items found, and whether the document is contaminated."""
     found = decontamination.contamination(documents(spark, folder), read_table(spark, folder, "benchmark"))
-    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), _sha256(F.array_join("items", ",")).alias("items_sha256"), "contaminated")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), _sha256(F.array_join("items", ",")).alias("items_sha256"), "contaminated", "near_items")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

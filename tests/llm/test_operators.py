@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobsieve.llm import components, decontamination, fingerprints, language_id, language_model, line_dedup, ngram_join, packing, quality, repeats, secret_scan
 
@@ -55,6 +56,20 @@ def test_secrets_with_checksum():
     assert found[0][1] == "password = hunter2hunter2" and found[2][1] == "0f" * 16
 
 
+def test_redacted_texts_keep_all_else(spark):
+    # Made-up credentials.
+    texts = ["é password = hunter2hunter2 and AKIA" + "Z" * 12 + "!", "nothing", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["text"] for r in secret_scan.redact(docs, "#").orderBy("doc_id").collect()] == ["é # and #!", "nothing", None, ""]
+
+
+def test_fingerprint_columns(spark):
+    texts = spark.createDataFrame([(" ".join(WORDS), " ".join(WORDS[1:])), (None, "")], "a string, b string")
+    marks = texts.select(fingerprints.fingerprint(F.col("a")).alias("a"), fingerprints.fingerprint(F.col("b")).alias("b"))
+    near = [r[0] for r in marks.select(fingerprints.fingerprint_likeness(F.col("a"), F.col("b"))).collect()]
+    assert 0.8 < near[0] < 1 and near[1] == 1
+
+
 def test_frequent_lines_go_everywhere(docs, empty):
     left = {r["doc_id"]: r for r in line_dedup.drop_frequent_lines(docs, 11).collect()}
     assert left[7]["text"] == "é Ünï" and left[10]["text"] == "own10 words 10" and left[6]["text"] == " \n "

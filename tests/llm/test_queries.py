@@ -47,7 +47,10 @@ def folder(spark, texts, tmp_path_factory):
     # The last columns have names that operators might use themselves.
     clashing = "_s string, _doc string, keep_bitmap string, marked_id string"
     spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {clashing}").repartition(3).write.parquet(f"{path}/documents.parquet")
-    items = [("i1", " ".join(f"Q{i}" for i in range(20))), ("i2", "short ITEM here"), ("i3", None), ("i4", "?!"), ("i0", "q5 q6"), ("i9", "never there")]
+    # The first is part of a passage, with two words that no document has.
+    changed = [f"q{i}" for i in range(10, 23)]
+    changed[2] = changed[9] = "unseen"
+    items = [("i5", " ".join(changed)), ("i1", " ".join(f"Q{i}" for i in range(20))), ("i2", "short ITEM here"), ("i3", None), ("i4", "?!"), ("i0", "q5 q6"), ("i9", "never there")]
     spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{path}/benchmark.parquet")
     labels = [(i, int(i % 7 > 0), 0) for i in texts]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
@@ -83,6 +86,8 @@ def test_contamination(spark, folder, texts):
         for i in range(max(1, len(w) - 12) if w else 0):
             windows[tuple(w[i : i + 13])].add(r["item_id"])
     found = rows_of(queries.contamination_report(spark, folder))
+    near = {i: r.pop("near_items") for i, r in found.items()}
+    assert all(("i5" in near[i]) == ("q22" in (text or "")) for i, text in texts.items())
     for i, text in texts.items():
         w = words(text)
         hit, items = set(), set()
