@@ -8,8 +8,6 @@ rules lower-case the input and spell the classes out explicitly.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -163,7 +161,3 @@ def is_organization(text: Column, role: Column | None = None) -> Column:
     """An acronym head (``ABC: ...``) and no job role (``role``: precomputed role evidence)."""
     role = has_role_evidence(text) if role is None else role
     return _nz(strip_ws(text).rlike(ORGANIZATION_PATTERN) & ~role)
-
-
-def any_of(conditions) -> Column:
-    return reduce(lambda a, b: a | b, conditions)
