@@ -79,6 +79,20 @@ def _nz(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def _word_forms(lower_text: Column) -> list[Column]:
+    """The words of a text: as they are, without a final ``s``, and without a final ``es``."""
+    without = [F.regexp_replace(lower_text, ending + WORD_END, "") for ending in ("s", "es")]
+    return [F.split(t, NON_WORD_RUN, -1) for t in (lower_text, *without)]
+
+
+def named_roles(text: Column) -> Column:
+    """The job roles that a text names, each once; empty exactly where ``has_role_evidence`` is false."""
+    t = F.lower(F.coalesce(text, F.lit("")))
+    single = F.array_intersect(F.concat(*_word_forms(t)), literal_array(SINGLE_WORD_ROLES))
+    several = [F.when(t.rlike(WORD_START + regex_escape(r) + "(?:es|s)?" + WORD_END), r) for r in MULTI_WORD_ROLES]
+    return F.concat(single, F.array_compact(F.array(*several)))
+
+
 def has_role_evidence(text: Column) -> Column:
     """A job role word, whole word, optional plural ``es``/``s``, any case.
 
@@ -91,16 +105,11 @@ def has_role_evidence(text: Column) -> Column:
     """
     t = F.lower(text)
     roles = literal_array(SINGLE_WORD_ROLES)
-
-    def words(x: Column) -> Column:
-        return F.split(x, NON_WORD_RUN, -1)
-
-    without_s = F.regexp_replace(t, "s" + WORD_END, "")
-    without_es = F.regexp_replace(t, "es" + WORD_END, "")
+    words, without_s, without_es = _word_forms(t)
     return (
-        _nz(F.arrays_overlap(words(t), roles))
-        | _nz(F.arrays_overlap(words(without_s), roles))
-        | _nz(F.arrays_overlap(words(without_es), roles))
+        _nz(F.arrays_overlap(words, roles))
+        | _nz(F.arrays_overlap(without_s, roles))
+        | _nz(F.arrays_overlap(without_es, roles))
         | _nz(t.rlike(MULTI_WORD_ROLE_PATTERN))
     )
 

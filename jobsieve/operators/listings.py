@@ -1,10 +1,12 @@
-"""What became of listed links: when vacancies appeared and went, and which ones extraction never found."""
+"""What became of listed links: when vacancies appeared and went, which came back under new links, and which ones extraction never found."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsieve.functions import keys
+from jobsieve.functions.text import normalize_title
 from jobsieve.functions.urls import dedup_key, with_resolved_url
 from jobsieve.operators import extract
 from jobsieve.operators.classify import pass_two
@@ -15,6 +17,18 @@ from jobsieve.sources.feeds import json_feed_entries, json_postings, rss_entries
 DAY_MICROS = 86_400_000_000
 
 
+def _with_link(rows: DataFrame, config: DataFrame) -> DataFrame:
+    """Rows with ``link``: their url, without its query unless the source tells links apart by it."""
+    full = F.broadcast(config.select(F.col("source").alias("_source"), "dedup_full_url"))
+    link = F.when(F.col("dedup_full_url"), F.col("url")).otherwise(dedup_key(F.col("url")))
+    return rows.join(full, F.col("source") == F.col("_source"), "left").withColumn("link", link).drop("_source", "dedup_full_url")
+
+
+def _run_times(landing: DataFrame) -> DataFrame:
+    """When each source's part of each run started."""
+    return landing.groupBy("source", "run_id").agg(F.min("fetched_at").alias("started"))
+
+
 def listing_history(landing: DataFrame, candidates: DataFrame, config: DataFrame) -> DataFrame:
     """For every link that a source ever listed: runs that had it, first and last time seen, and since when it is gone.
 
@@ -25,16 +39,13 @@ def listing_history(landing: DataFrame, candidates: DataFrame, config: DataFrame
     any run.
     """
     cands = materialize(candidates)
-    full = F.broadcast(config.select(F.col("source").alias("_source"), "dedup_full_url"))
     keyed = cands.select("source", "run_id", "url", F.lit(False).alias("valid")).unionByName(
         pass_two(cands).filter("is_valid").select("source", "run_id", "url", F.lit(True).alias("valid"))
-    ).join(full, F.col("source") == F.col("_source"), "left")
-    link = F.when(F.col("dedup_full_url"), F.col("url")).otherwise(dedup_key(F.col("url")))
-    listed = keyed.groupBy("source", link.alias("link"), "run_id").agg(F.max("valid").alias("valid"))
+    )
+    listed = _with_link(keyed, config).groupBy("source", "link", "run_id").agg(F.max("valid").alias("valid"))
 
-    started = landing.groupBy("source", "run_id").agg(F.min("fetched_at").alias("started"))
     in_order = Window.partitionBy("source").orderBy("started", "run_id")  # one row for each run of a source
-    runs = cands.select("source", "run_id").distinct().join(started, ["source", "run_id"]).withColumn("next", F.lead("started").over(in_order))
+    runs = cands.select("source", "run_id").distinct().join(_run_times(landing), ["source", "run_id"]).withColumn("next", F.lead("started").over(in_order))
     seen = F.struct("started", "run_id", "next")
     return listed.join(runs, ["source", "run_id"]).groupBy("source", "link").agg(
         F.count(F.lit(1)).alias("n_runs"),
@@ -45,6 +56,34 @@ def listing_history(landing: DataFrame, candidates: DataFrame, config: DataFrame
     )
 
 
+def reposted_vacancies(landing: DataFrame, candidates: DataFrame, config: DataFrame) -> DataFrame:
+    """Adverts that a source posted again in a later run under a new link.
+
+    An advert is a source, normalised title and company; the store's key
+    ignores the link, so it drops these as duplicates.  A link is posted in
+    the first run that lists it: one that merely stays listed is no repost,
+    and links that first appear in one run are one posting.
+    """
+    advert = ["source", "title", "company"]
+    cands = materialize(candidates)
+    rows = cands.withColumn("title", normalize_title(F.col("title"))).select(*advert, "url", "run_id", F.lit(False).alias("valid")).unionByName(
+        pass_two(cands).filter("is_valid").select(*advert, "url", "run_id", F.lit(True).alias("valid"))
+    )
+    posted = _with_link(rows, config).join(_run_times(landing), ["source", "run_id"]).groupBy(*advert, "link").agg(
+        F.min(F.struct("started", "run_id")).alias("run"), F.max("valid").alias("valid")
+    )
+    postings = posted.groupBy(*advert, "run").agg(F.count(F.lit(1)).alias("n_links"), F.max("valid").alias("valid"))
+    return postings.groupBy(*advert).agg(
+        F.sum("n_links").alias("n_links"),
+        F.count(F.lit(1)).alias("n_postings"),
+        F.min("run.started").alias("first_posted"),
+        F.max("run.started").alias("last_posted"),
+        F.max("valid").alias("is_vacancy"),
+    ).filter("n_postings > 1").select(
+        *advert, keys.job_id(*map(F.col, advert)).alias("job_id"), "n_links", "n_postings", "first_posted", "last_posted", "is_vacancy"
+    )
+
+
 def vacancy_lifetime_by_source(history: DataFrame) -> DataFrame:
     """How long each source keeps a vacancy listed, by the product-limit estimate.
 

@@ -19,18 +19,18 @@ def review_agreement(labels: DataFrame) -> DataFrame:
     ).withColumn("conflict", (F.col("n_yes") > 0) & (F.col("n_no") > 0))
 
 
-def latest_review_verdict(labels: DataFrame) -> DataFrame:
-    """Per link, the decided review with the greatest (reviewed_at, review_id).
+def latest_review_verdict(labels: DataFrame, *also: str) -> DataFrame:
+    """Per link, the decided review with the greatest (reviewed_at, review_id), with its columns ``also``.
 
     ``max(struct)`` is a partial aggregate: no window sorts a link's reviews.
     """
     latest = (
         labels.filter(F.col("is_vacancy").isNotNull())
         .groupBy("source", "href")
-        .agg(F.max(F.struct("reviewed_at", "review_id", "is_vacancy", "reviewer")).alias("_l"))
+        .agg(F.max(F.struct("reviewed_at", "review_id", "is_vacancy", "reviewer", *also)).alias("_l"))
     )
     return latest.select(
-        "source", "href", "_l.review_id", "_l.is_vacancy", "_l.reviewer", "_l.reviewed_at"
+        "source", "href", "_l.review_id", "_l.is_vacancy", "_l.reviewer", "_l.reviewed_at", *[f"_l.{c}" for c in also]
     )
 
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsieve.functions import keys, rules
+from jobsieve.functions import keys, rules, vocab
 from jobsieve.functions.scores import relevance_score
-from jobsieve.functions.text import lower_stripped, normalize_title, utc_text
+from jobsieve.functions.text import lower_stripped, normalize_title, utc, utc_text
 from jobsieve.operators.classify import classify
 from jobsieve.plans.store import STORE_COLUMNS
 from jobsieve.sources.landing import lag_seconds
@@ -212,6 +212,22 @@ def score_drift_by_source(store: DataFrame) -> DataFrame:
     )
 
 
+def role_demand_by_month(store: DataFrame) -> DataFrame:
+    """New adverts per month (UTC) and job role, beside those of the month before.
+
+    Rows with equal title and company are one advert, dated by the first of
+    them.  An advert counts for every role that its title names.
+    """
+    adverts = store.groupBy("title", "company").agg(F.min("created_at").alias("created_at")).filter("created_at is not null")
+    month = F.trunc(utc(F.col("created_at")).cast("date"), "month")
+    named = adverts.select(month.alias("month"), F.explode(rules.named_roles(F.col("title"))).alias("role"))
+    counts = named.groupBy("month", "role").agg(F.count(F.lit(1)).alias("n_adverts"))
+    by_month = Window.partitionBy("role").orderBy("month")  # one row for each month of a role
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    previous = F.when(follows, F.lag("n_adverts").over(by_month)).otherwise(F.lit(0).cast("bigint"))
+    return counts.select("month", "role", "n_adverts", previous.alias("n_previous"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) that
 # states what each store query returns; the tests compare the queries with it.
 STORE_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_jobs FROM job_store"
@@ -395,3 +411,21 @@ FROM (
   FROM job_store
 )
 """
+
+ROLE_DEMAND_BY_MONTH_SQL = rf"""
+WITH adverts AS (  -- every character that belongs to no word stands between bars
+    SELECT regexp_replace(' ' || lower(title) || ' ', '([^\p{{L}}\p{{N}}_])', '|\1|', 'g') AS title,
+           CAST(date_trunc('month', min(created_at) AT TIME ZONE 'UTC') AS DATE) AS month
+    FROM job_store GROUP BY job_store.title, company
+), roles AS (
+    SELECT DISTINCT unnest({vocab.JOB_ROLE_KEYWORDS}) AS role
+), endings AS (
+    SELECT role, '|' || replace(role, ' ', '| |') || unnest(['', 's', 'es']) || '|' AS word FROM roles
+), counts AS (
+    SELECT month, role, count(*) AS n_adverts
+    FROM (SELECT DISTINCT a.rowno, month, role FROM (SELECT *, row_number() OVER () AS rowno FROM adverts) a, endings WHERE contains(a.title, word))
+    GROUP BY month, role
+)
+SELECT c.month, c.role, c.n_adverts, coalesce(p.n_adverts, 0) AS n_previous
+FROM counts c LEFT JOIN counts p ON p.role = c.role AND p.month = c.month - INTERVAL 1 MONTH
+"""

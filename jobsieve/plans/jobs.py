@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from jobsieve.functions import keys, vocab
 from jobsieve.functions.scores import relevance_score
 from jobsieve.functions.text import normalize_title
-from jobsieve.operators import extract, fetches, listings, migration, reviews, sketches, store_ops
+from jobsieve.operators import extract, fetches, listings, migration, reviews, sketches, store_ops, suggestions
 from jobsieve.operators.classify import classify, pass_one
-from jobsieve.plans import batch
+from jobsieve.plans import batch, recovery
 from jobsieve.plans.session import materialize, work_dir
 from jobsieve.plans.store import STORE_COLUMNS, JobStore
 from jobsieve.sources import tables
@@ -311,6 +311,12 @@ def vacancy_lifetime_by_source(spark, folder):
     return listings.vacancy_lifetime_by_source(listing_history(spark, folder))
 
 
+def reposted_vacancies(spark, folder):
+    """Adverts that a source posts again later under a new link."""
+    inputs = _inputs(spark, folder)
+    return listings.reposted_vacancies(inputs.landing, batch.candidates(inputs), inputs.config)
+
+
 def missed_vacancies(spark, folder):
     """Reviewed vacancies that extraction never yields, with the step that loses them."""
     inputs = _inputs(spark, folder)
@@ -331,6 +337,12 @@ def batch_run(spark, folder, run_id=None):
     return result.report
 
 
+def late_page_recovery(spark, folder, grace_hours: float = recovery.GRACE_HOURS):
+    """Merge runs with late pages again into a new store seeded with the stored jobs; return what these pages brought."""
+    store = JobStore(spark, _scratch(spark, "store"), seed=tables.table_path(folder, tables.JOB_STORE))
+    return recovery.recover_late_pages(_inputs(spark, folder), store, _scratch(spark, "late_pages"), grace_hours)
+
+
 # ---------------------------------------------------------------- store
 def _store(spark, folder):
     return _t(spark, folder, tables.JOB_STORE)
@@ -445,6 +457,10 @@ def relevance_score_of_store(spark, folder):
     return store_ops.rescore_store(_store(spark, folder))
 
 
+def role_demand_by_month(spark, folder):
+    return store_ops.role_demand_by_month(_store(spark, folder))
+
+
 def score_drift_by_source(spark, folder):
     return store_ops.score_drift_by_source(_store(spark, folder))
 
@@ -464,6 +480,16 @@ def rule_precision_by_source(spark, folder):
     )
 
 
+def junk_phrase_suggestions(spark, folder, min_junk: int = 5):
+    return suggestions.junk_phrase_suggestions(_t(spark, folder, tables.REVIEW_LABELS), _store(spark, folder), min_junk)
+
+
+def link_hint_suggestions(spark, folder):
+    return suggestions.link_hint_suggestions(
+        _t(spark, folder, tables.REVIEW_LABELS), _t(spark, folder, tables.SOURCE_REGISTRY), _t(spark, folder, tables.EXTRACTOR_CONFIG)
+    )
+
+
 def vacancy_link_classifier(spark, folder):
     return reviews.vacancy_link_classifier(_t(spark, folder, tables.REVIEW_LABELS))
 
@@ -503,6 +529,7 @@ def streaming_landing_ingest(spark, folder, flush_at_end: bool = True):
     ingest.start_ingest(stream, merger, _scratch(spark, "ckpt")).awaitTermination()
     if flush_at_end:
         merger.merge_completed(flush=True)
+        merger.merge_late_pages()
     seed_ids = _store(spark, folder).select("job_id")
     added = store.read().join(seed_ids, "job_id", "left_anti")
     return added.groupBy("source").agg(F.count(F.lit(1)).cast("bigint").alias("n_inserted"))

@@ -9,7 +9,8 @@ the pages of runs that just completed are read and merged, together:
 candidate ranks order runs first, so the outcome equals merging them one by
 one, and the store manifest records the runs so that a replayed batch merges
 nothing twice.  Pages that land after their run was merged stay in the landing
-table, where ``late_pages`` finds them.
+table, where ``late_pages`` finds them; ``merge_late_pages`` merges their runs
+again, which adds only the vacancies that were missed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsieve.plans import batch
+from jobsieve.plans import batch, recovery
 from jobsieve.plans.store import CommitConflict, JobStore
 from jobsieve.sources.landing import LANDING_COLUMNS
 from jobsieve.streaming.landing import LANDING_SCHEMA
@@ -92,7 +93,7 @@ class RunMerger:
         if not runs:
             return []
         # Noted before the store commit: a batch that is replayed notes the same runs once more.
-        self.spark.createDataFrame([(r, newest) for r in runs], TABLES["merges"]).coalesce(1).write.mode("append").parquet(f"{self.landing_path}/merges")
+        self._note_merges(runs, newest)
         pages = self._table("pages").filter(F.col("run_id").isin(runs))  # a filter on folders: no other run is read
         inputs = batch.Inputs(pages, self.registry, self.config)
         verdicts = batch.classified(batch.candidates(inputs))
@@ -103,6 +104,24 @@ class RunMerger:
             self.after_commit(runs)
         return runs
 
+    def _note_merges(self, runs: list, newest_batch: int) -> None:
+        noted = self.spark.createDataFrame([(r, newest_batch) for r in runs], TABLES["merges"])
+        noted.coalesce(1).write.mode("append").parquet(f"{self.landing_path}/merges")
+
+    def merge_late_pages(self) -> list:
+        """Merge runs again that got pages since they were last merged; returns their ids."""
+        merges = self._table("merges").groupBy("run_id").agg(F.max("merged_after").alias("last_merged"))
+        waiting = self.late_pages().join(merges, "run_id").filter("batch_id > last_merged")
+        runs = sorted(r.run_id for r in waiting.select("run_id").distinct().collect())
+        if runs:
+            newest = self._table("runs").agg(F.max("batch_id")).first()[0]
+            pages = self._table("pages").filter(F.col("run_id").isin(runs) & (F.col("batch_id") <= newest))
+            recovery.merge_again(batch.Inputs(pages, self.registry, self.config), self.store, self.batch_time)
+            # Noted after the store commit: merging once more after a stop in between adds nothing.
+            self._note_merges(runs, newest)
+        return runs
+
+
 def start_ingest(stream: DataFrame, merger: RunMerger, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merger)
     if available_now:

@@ -6,7 +6,9 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from jobsieve.functions.text import normalize_title
 from jobsieve.operators import extract, listings
 from jobsieve.plans import jobs
 
@@ -49,6 +51,39 @@ def test_a_failed_fetch_closes_nothing(spark):
     }
 
 
+def test_only_new_links_in_later_runs_are_reposts(spark):
+    # Made-up pages: the driver's advert moves to a new link, the nurse's stays, the cook's has two links from the start.
+    first = anchors(("/v/1?a", "Driver wanted"), ("/v/2", "Nurse wanted"), ("/v/3", "Cook wanted"), ("/v/4", "Cook  wanted"))
+    second = anchors(("/v/1?b", "Driver wanted"), ("/v/2", "Nurse wanted"), ("/v/3", "Cook wanted"))
+    third = anchors(("/v/5", "Driver wanted"), ("/v/6", "Driver\xa0wanted"), ("/v/2", "nurse wanted"))
+    # Run 9 is the oldest: time orders runs, not their numbers.
+    rows = [(i, run, "s", "https://s.org/", 0, START + i * DAY, 200, body) for i, (run, body) in enumerate([(9, first), (2, second), (3, third)])]
+    landing = spark.createDataFrame(rows[::-1] + rows[:1], LANDING)
+    config = spark.createDataFrame([config_row("s", "G")], CONFIG)
+    cands = extract.extracted_candidates(landing, spark.createDataFrame([("s", "https://s.org/", 1)], REGISTRY), config)
+    found = listings.reposted_vacancies(landing, cands, config).collect()
+    assert [(r["title"], r["n_links"], r["n_postings"], r["first_posted"], r["last_posted"], r["is_vacancy"]) for r in found] == [
+        ("Driver wanted", 3, 2, START, START + 2 * DAY, True)
+    ]
+
+
+def test_reposts_against_plain_python(spark, sf001):
+    landing = spark.read.parquet(f"{sf001}/landing_pages.parquet").select("source", "run_id", "fetched_at").collect()
+    full = {r["source"]: r["dedup_full_url"] for r in spark.read.parquet(f"{sf001}/extractor_config.parquet").collect()}
+    started, posted = {}, defaultdict(dict)
+    for source, run, at in landing:
+        started[source, run] = min(at, started.get((source, run), at))
+    cands = jobs.extracted_candidates(spark, sf001).withColumn("title", normalize_title(F.col("title")))
+    for source, title, company, run, url in cands.select("source", "title", "company", "run_id", "url").collect():
+        link, at = url if full[source] else url.split("?")[0], (started[source, run], run)
+        links = posted[source, title, company]
+        links[link] = min(at, links.get(link, at))
+    expected = {k: (len(v), len(set(v.values())), min(v.values())[0], max(v.values())[0]) for k, v in posted.items() if len(set(v.values())) > 1}
+    rows = jobs.reposted_vacancies(spark, sf001).collect()
+    assert expected and len(rows) == len(expected) and any(r["is_vacancy"] for r in rows)
+    assert {tuple(r)[:3]: tuple(r)[4:8] for r in rows} == expected
+
+
 @pytest.fixture(scope="module")
 def history(spark, sf001):
     return jobs.listing_history(spark, sf001).cache()

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from jobsieve.operators import fetches, reviews, store_ops
+from jobsieve.operators import fetches, reviews, store_ops, suggestions
 from jobsieve.plans import jobs
 from jobsieve.sources import landing
 from jobsieve.streaming import landing as landing_stream
@@ -38,6 +38,8 @@ CASES = {
     "stream_landing_dedup": (jobs.stream_landing_dedup, landing_stream.STREAM_LANDING_DEDUP_SQL),
     "stream_fetch_counts_hourly": (jobs.stream_fetch_counts_hourly, landing_stream.STREAM_FETCH_COUNTS_HOURLY_SQL),
     "review_agreement": (jobs.review_agreement, reviews.REVIEW_AGREEMENT_SQL),
+    "junk_phrase_suggestions": (jobs.junk_phrase_suggestions, suggestions.JUNK_PHRASE_SUGGESTIONS_SQL),
+    "role_demand_by_month": (jobs.role_demand_by_month, store_ops.ROLE_DEMAND_BY_MONTH_SQL),
     "latest_review_verdict": (jobs.latest_review_verdict, reviews.LATEST_REVIEW_VERDICT_SQL),
 }
 
