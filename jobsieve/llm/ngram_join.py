@@ -2,8 +2,10 @@
 
 A document's n-grams are ordered from rare to frequent.  Two sets can only be
 similar enough if they share an n-gram among their first few, so only these
-are joined.  Length, position and suffix filters drop most pairs; each pair
-that is left is verified once on the whole texts.
+are joined.  Looking a little further into the sets, similar ones must share
+several; most texts share fewer, by chance, and leave before any text is moved.
+Length, position and suffix filters drop most pairs; each pair that is left is
+verified once on the whole texts.
 
 Texts with equal sets count as one.  In a large group of similar texts not
 all pairs are made: every text is first compared with two of those it shares
@@ -27,6 +29,12 @@ from jobsieve.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 75
+# Prefixes are longer by this percentage of a set.  Similar sets then have at least PERCENT of that
+# percentage in common there; a little less is asked for, since n-grams of equal hashes count once.
+FURTHER = 5
+SHARED = 3
+# N-grams of at most this many sets: all their pairs are among those compared first.
+SMALL_RUN = 3
 # The order of n-grams follows their number in this many slots, so its size is fixed for any corpus.
 ORDER_BITS = 20
 ORDER_CHUNKS = 64
@@ -181,17 +189,22 @@ def rare_first(shingles: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.sort(level << np.uint64(58) | shingles >> np.uint64(6))
 
 
+def prefix_length(n: int) -> int:
+    """How many of a set's rarest n-grams are looked at."""
+    return n * (100 - PERCENT) // 100 + n * FURTHER // 100 + 1
+
+
 def _shared_prefixes(docs: DataFrame, order: np.ndarray, n_shingles: int) -> DataFrame:
-    """Sets that share an n-gram among their first few: gram, key, size, at, and two keys to compare with first."""
+    """Sets that share an n-gram among their first few: gram, key, size, at, two keys to compare with first, and whether that leaves pairs open."""
     spark = docs.sparkSession
-    tasks = max(1, -(-n_shingles * (100 - PERCENT) // 100 * ENTRY.itemsize // TASK_BYTES))
+    tasks = max(1, -(-prefix_length(n_shingles) * ENTRY.itemsize // TASK_BYTES))
     shared = spark.sparkContext.broadcast(order)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _new_sets(batches):
             if not sets:
                 continue
-            first = [rare_first(s, shared.value)[: len(s) * (100 - PERCENT) // 100 + 1] for _, s in sets]
+            first = [rare_first(s, shared.value)[: prefix_length(len(s))] for _, s in sets]
             taken = np.array([len(f) for f in first])
             grams = np.concatenate(first) & np.uint64((1 << 58) - 1)
             task = (grams >> np.uint64(26)) % np.uint64(tasks)
@@ -223,11 +236,11 @@ def _shared_prefixes(docs: DataFrame, order: np.ndarray, n_shingles: int) -> Dat
             start = np.repeat(np.cumsum(length) - length, length)
             one, two = e["key"][start], e["key"][start + 1]
             gram = np.int64(t) << np.int64(32) | e["gram"].astype(np.int64)
-            columns = [gram, e["key"], e["size"].astype(np.int32), e["at"].astype(np.int32), one, two]
-            yield from pa.table(dict(zip(["gram", "key", "size", "at", "one", "two"], map(pa.array, columns)))).to_batches(100_000)
+            columns = [gram, e["key"], e["size"].astype(np.int32), e["at"].astype(np.int32), one, two, np.repeat(length > SMALL_RUN, length)]
+            yield from pa.table(dict(zip(["gram", "key", "size", "at", "one", "two", "open"], map(pa.array, columns)))).to_batches(100_000)
 
     dealt = docs.select("text").mapInArrow(deal, "task int, entries binary").repartition(tasks, "task")
-    return stored(dealt.mapInArrow(share, "gram long, key long, size int, at int, one long, two long"), "shared-prefixes")
+    return stored(dealt.mapInArrow(share, "gram long, key long, size int, at int, one long, two long, open boolean"), "shared-prefixes")
 
 
 def _may_be_similar(n: Column, m: Column, at_n: Column, at_m: Column) -> Column:
@@ -329,13 +342,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     n_shingles = sets.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     shared = _shared_prefixes(rows, frequency_order(rows), n_shingles)
     row_key = F.xxhash64("doc_id", "text_key").alias("row_key")
-    wanted = shared.select("key").distinct().join(sets, "key").select("key", "one.*").select("key", row_key)
+    n_shared = shared.groupBy("key").agg(F.count("*").alias("n_shared"))
+    every, sets = sets, stored(sets.join(n_shared, "key").where(100 * F.col("n_shared") >= SHARED * F.col("size")).drop("n_shared"), "compared-sets")
+    discard(every)
+    wanted = sets.select("key", "one.*").select("key", row_key)
     # Repeated rows meet in the join already, so dropping them moves no text again.
     texts = stored(rows.select("text", row_key).join(wanted, "row_key").dropDuplicates(["row_key"]).select("key", "text"), "compared-texts")
 
     first = shared.select(*_pairs(F.col("key"), F.col("one"))).unionByName(shared.select(*_pairs(F.col("key"), F.col("two")))).where("a < b").distinct()
     links = _verify(_suffix_filter(first, sets), texts)
-    apart = _apart(shared, links)
+    apart = _apart(shared.where("open"), links)
     discard(shared)
     for turn in count():
         more = stored(_partners(apart, turn), "partners")

@@ -85,6 +85,31 @@ def test_near_duplicates(docs, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_close_to_the_threshold(spark):
+    """Altered copies with about three quarters in common, against a comparison of all pairs."""
+    random = np.random.default_rng(4)
+    texts = []
+    for _ in range(12):
+        base = [f"w{i}" for i in random.integers(0, 900, random.integers(40, 500))]
+        for _ in range(6):
+            start = random.integers(0, len(base))
+            changed = int(len(base) * random.uniform(0.03, 0.1))  # in one piece, so as many n-grams change
+            texts.append(" ".join(base[:start] + [f"x{i}" for i in random.integers(0, 900, changed)] + base[start + changed :]))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    lowest = list(range(len(texts)))
+    shares = []
+    for i, one in enumerate(sets):
+        for j in range(i):
+            both = len(one & sets[j])
+            shares.append(both / len(one | sets[j]))
+            if 100 * both >= 75 * len(one | sets[j]):
+                low, high = sorted((lowest[i], lowest[j]))
+                lowest = [low if x == high else x for x in lowest]
+    assert sum(0.7 < x < 0.75 for x in shares) > 10 and sum(0.75 <= x < 0.8 for x in shares) > 10
+    rows = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["component_id"] for r in sorted(rows)] == lowest
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {tuple(r) for r in components.connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
