@@ -50,3 +50,19 @@ def test_audit_against_all_pairs(spark, monkeypatch):
     found = source_audit.audit_sources(docs, 6, 4)
     assert sorted(tuple(r) for r in found.collect()) == compared(rows, 6, 4)
     assert source_audit.audit_sources(docs.limit(0)).count() == 0
+
+
+def test_a_pair_is_summed_over_all_blocks_of_terms(spark, monkeypatch):
+    monkeypatch.setattr(source_audit, "BLOCK_TERMS", 4)
+    # Without coalesced partitions the sources of a block come in another order for each block of terms.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    random = np.random.default_rng(6)
+    rows = [("en", f"s{i % 9}", " ".join(random.choice([f"w{c}" for c in "abcdefghijklmnopqrstuvwxyz"], 20))) for i in range(90)]
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        found = source_audit.audit_sources(spark.createDataFrame(rows, "lang string, source string, text string"), 2, 4).collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert sorted(tuple(r) for r in found) == compared(rows, 2, 4)
