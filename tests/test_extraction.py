@@ -86,3 +86,9 @@ def test_bodies_are_read_once_for_each_family(spark, sf001):
     plan = jobs.extracted_candidates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert 1 <= len(re.findall(r"FileScan parquet \[[^\]]*\bbody#", plan)) <= 5
     assert "RoundRobinPartitioning" not in plan
+
+
+def test_card_pages_reach_python_a_few_at_a_time(spark, sf0001):
+    plan = jobs.extracted_candidates(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # Arrow batches hold up to 10,000 whole pages at once.
+    assert "BatchEvalPython" in plan and "MapInPandas" not in plan and "ArrowEvalPython" not in plan
