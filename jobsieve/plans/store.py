@@ -114,7 +114,7 @@ class JobStore:
         version = self.version()
         current = self.manifest(version)
         new_runs = list(run_ids or []) + ([run_id] if run_id is not None else [])
-        if new_runs and any(r in current["runs"] for r in new_runs):
+        if not set(new_runs).isdisjoint(current["runs"]):
             return False
         segment = self._write_segment(rows)
         runs = current["runs"] + new_runs

@@ -1,8 +1,8 @@
 """Streaming ingest: merge each completed run into the job store exactly once.
 
 Every micro-batch of the landing stream is first added, deduplicated, to a
-landing table of the ingest that is partitioned by run, with a small table of
-each run's latest times beside it.  A run counts as complete once the stream
+landing table of the ingest that is partitioned by groups of runs, with a small
+table of each run's latest times beside it.  A run counts as complete once the stream
 has moved more than ``lateness`` past its last fetch (so its late pages have
 had time to land), or at the end of input when ``flush_at_end`` is set.  Only
 the pages of runs that just completed are read and merged, together:
@@ -27,9 +27,11 @@ from jobsieve.sources.landing import LANDING_COLUMNS
 from jobsieve.streaming.landing import LANDING_SCHEMA
 
 DEFAULT_LATENESS = dt.timedelta(days=4)
+# Runs are dealt to so many folders of a batch: a few runs have one each, and very many do not leave a file each.
+RUN_GROUPS = 256
 # The ingest's own tables: pages by batch and run, each run's latest times, and the last batch before a run was merged.
 TABLES = {
-    "pages": T.StructType([*LANDING_SCHEMA.fields, T.StructField("batch_id", T.LongType())]),
+    "pages": T.StructType([*LANDING_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("run_id_group", T.LongType())]),
     "runs": "run_id LONG, last_fetch TIMESTAMP, last_landed TIMESTAMP, batch_id LONG",
     "merges": "run_id LONG, merged_after LONG",
 }
@@ -63,6 +65,12 @@ class RunMerger:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def _pages_of(self, runs: list) -> DataFrame:
+        """The pages of these runs; folders without any of them are not read."""
+        groups = sorted({r % RUN_GROUPS for r in runs})
+        wanted = self.spark.createDataFrame([(r,) for r in runs], "run_id LONG")
+        return self._table("pages").filter(F.col("run_id_group").isin(groups)).join(F.broadcast(wanted), "run_id", "left_semi")
+
     def late_pages(self) -> DataFrame:
         """Pages that first landed after their run was merged, with the run's and their own batch."""
         merges = self._table("merges").groupBy("run_id").agg(F.min("merged_after").alias("merged_after"))
@@ -73,9 +81,11 @@ class RunMerger:
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         # Idempotent per batch: the folders of a replayed batch are overwritten.
-        once = rows.dropDuplicates(["fetch_id"]).select(*LANDING_COLUMNS)
+        grouped = rows.select(*LANDING_COLUMNS, F.pmod("run_id", F.lit(RUN_GROUPS)).alias("run_id_group"))
+        # Copies have the same run, so they meet where their group is written, and pages move once.
+        once = grouped.repartition("run_id_group").dropDuplicates(["run_id_group", "fetch_id"])
         pages = f"{self.landing_path}/pages/batch_id={batch_id}"
-        once.write.mode("overwrite").partitionBy("run_id").parquet(pages)
+        once.write.mode("overwrite").partitionBy("run_id_group").parquet(pages)
         written = self._table("pages").filter(F.col("batch_id") == batch_id)
         times = written.groupBy("run_id").agg(F.max("fetched_at").alias("last_fetch"), F.max("landed_at").alias("last_landed"))
         times.coalesce(1).write.mode("overwrite").parquet(f"{self.landing_path}/runs/batch_id={batch_id}")
@@ -94,8 +104,7 @@ class RunMerger:
             return []
         # Noted before the store commit: a batch that is replayed notes the same runs once more.
         self._note_merges(runs, newest)
-        pages = self._table("pages").filter(F.col("run_id").isin(runs))  # a filter on folders: no other run is read
-        inputs = batch.Inputs(pages, self.registry, self.config)
+        inputs = batch.Inputs(self._pages_of(runs), self.registry, self.config)
         verdicts = batch.classified(batch.candidates(inputs))
         outcomes = batch.insert_outcomes(batch.ranked(verdicts), self.store.read())
         if not self.store.append(batch.store_rows(outcomes, self.batch_time), run_ids=runs):
@@ -115,7 +124,7 @@ class RunMerger:
         runs = sorted(r.run_id for r in waiting.select("run_id").distinct().collect())
         if runs:
             newest = self._table("runs").agg(F.max("batch_id")).first()[0]
-            pages = self._table("pages").filter(F.col("run_id").isin(runs) & (F.col("batch_id") <= newest))
+            pages = self._pages_of(runs).filter(F.col("batch_id") <= newest)
             recovery.merge_again(batch.Inputs(pages, self.registry, self.config), self.store, self.batch_time)
             # Noted after the store commit: merging once more after a stop in between adds nothing.
             self._note_merges(runs, newest)

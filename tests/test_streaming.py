@@ -85,3 +85,15 @@ def test_a_merge_reads_its_own_runs_and_late_pages_show(spark, sf001, tmp_path,
     plan = read[-1]._jdf.queryExecution().toString()
     assert "run_id" in plan.split("PartitionFilters: [")[1].split("]")[0], "other runs' folders are skipped"
     assert [(r.fetch_id, r.merged_after, r.batch_id) for r in merger.late_pages().collect()] == [(late_id, 0, 1)]
+
+
+def test_very_many_runs_leave_few_files(spark, sf0001, tmp_path):
+    page = spark.read.parquet(f"{sf0001}/landing_pages.parquet").limit(1)
+    many = page.drop("run_id", "fetch_id").join(spark.range(600).select(F.col("id").alias("run_id"), F.col("id").alias("fetch_id")))
+    inputs = batch.Inputs.read(spark, sf0001)
+    merger = ingest.RunMerger(spark, JobStore(spark, f"{tmp_path}/store"), inputs.registry, inputs.config, f"{tmp_path}/landing")
+    merger(many.unionByName(many), 0)
+    files = [name for _, _, names in os.walk(tmp_path / "landing" / "pages") for name in names if name.endswith(".parquet")]
+    assert len(files) <= ingest.RUN_GROUPS
+    assert sorted(r.run_id for r in merger._table("pages").select("run_id").collect()) == list(range(600))
+    assert sorted(r.run_id for r in merger._pages_of([3, 259, 300]).select("run_id").collect()) == [3, 259, 300]
