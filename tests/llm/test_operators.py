@@ -195,3 +195,17 @@ def test_language_model_knows_what_follows_each_word(spark, monkeypatch):
 def test_bitmap_round_trip():
     keep = zlib.compress(np.packbits(np.array([1, 0, 1, 1, 1, 1, 1, 1], np.uint8), bitorder="little").tobytes())
     assert line_dedup.kept_lines("\n".join("abcdefghij"), keep) == ("\n".join("acdefghij"), 1)
+
+
+def test_texts_of_compared_sets_are_picked_where_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "stored", lambda table, name: table)
+    rows = spark.createDataFrame([(f"text {i % 50}", i % 50) for i in range(100)], "text string, row_key long")
+    wanted = spark.createDataFrame([(7, 70), (8, 80)], "row_key long, key long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")  # as if the wanted rows were too many for Spark's own limit
+    try:
+        texts = ngram_join._packed_texts(rows, wanted)
+        assert "SortMergeJoin" not in texts._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.key, zlib.decompress(r.text)) for r in texts.collect()) == [(70, b"text 7"), (80, b"text 8")]
+    finally:
+        spark.conf.unset(threshold)
