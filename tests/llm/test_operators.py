@@ -110,6 +110,15 @@ def test_near_duplicates_close_to_the_threshold(spark):
     assert [r["component_id"] for r in sorted(rows)] == lowest
 
 
+def test_ngrams_of_the_same_sets_are_joined_once(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "stored", lambda table, name: table)
+    # Sets 1 to 4 share a passage of 30 n-grams; 1 and 2 are linked, and 5 shares one n-gram with 1 and 2.
+    rows = [(g, key, 100, g + key) for g in range(30) for key in (1, 2, 3, 4)] + [(50, 1, 100, 60), (50, 2, 100, 60), (50, 5, 100, 2), (60, 1, 100, 70), (60, 2, 100, 70)]
+    shared = spark.createDataFrame(rows, "gram long, key long, size int, at int")
+    apart = ngram_join._apart(shared, spark.createDataFrame([(1, 2)], "a long, b long")).collect()
+    assert sorted((r.gram, r.key, r.at) for r in apart) == [(0, 1, 1), (0, 2, 2), (0, 3, 3), (0, 4, 4), (50, 1, 60), (50, 2, 60), (50, 5, 2)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {tuple(r) for r in components.connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
