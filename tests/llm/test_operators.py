@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import Counter
 
@@ -201,6 +202,17 @@ def test_language_model_knows_what_follows_each_word(spark, monkeypatch):
     assert [r["score"] for r in joined] == pytest.approx(scores, abs=1e-2)
 
 
+def test_language_model_leaves_only_small_broadcasts(spark, monkeypatch):
+    # Each executor holds a copy on disk, so only the tables that the last step needs may stay.
+    made = []
+    broadcast = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda context, value: made.append(broadcast(context, value)) or made[-1])
+    texts = spark.createDataFrame([(i, f"made up text {i}") for i in range(20)], "doc_id long, text string")
+    scores = language_model.score_documents(texts, language_model.fit_language_model(texts))
+    assert len(made) > 1 and [os.path.exists(b._path) for b in made] == [False] * (len(made) - 1) + [True]
+    assert scores.count() == 20
+
+
 def test_bitmap_round_trip():
     keep = zlib.compress(np.packbits(np.array([1, 0, 1, 1, 1, 1, 1, 1], np.uint8), bitorder="little").tobytes())
     assert line_dedup.kept_lines("\n".join("abcdefghij"), keep) == ("\n".join("acdefghij"), 1)
