@@ -47,16 +47,22 @@ def classify(df: DataFrame, title="title", description="description", url="url",
         "_u": fresh(strip_ws(F.coalesce(F.col(url), F.lit("")))),
     }).withColumns({"_tl": F.lower("_t"), "_dl": F.lower("_d")})
     t, d, u, tl, dl = (F.col(c) for c in ("_t", "_d", "_u", "_tl", "_dl"))
+    # Most links have no description but their title: the rules then read it once.
+    own_text = d != t
     text = text.withColumns({
         "_role_t": fresh(rules.has_role_evidence(t)),
-        "_role_d": fresh(rules.has_role_evidence(d)),
+        "_role_d": fresh(own_text & rules.has_role_evidence(d)),
         "_url_ev": fresh(rules.has_url_evidence(u)),
     })
     role_t, role_d, url_ev = F.col("_role_t"), F.col("_role_d"), F.col("_url_ev")
+
+    def in_either(rule):
+        return rule(tl) | (own_text & rule(dl))
+
     flags = text.withColumns({
-        "_navigation": fresh(rules.is_template(tl) | rules.is_template(dl)),
-        "_procurement": fresh(rules.is_procurement(tl) | rules.is_procurement(dl)),
-        "_institutional": fresh(rules.is_institutional(tl) | rules.is_institutional(dl)),
+        "_navigation": fresh(in_either(rules.is_template)),
+        "_procurement": fresh(in_either(rules.is_procurement)),
+        "_institutional": fresh(in_either(rules.is_institutional)),
         "_chip": fresh(rules.is_filter_chip(tl)),
         "_location": fresh(rules.is_location_filter(t)),
         "_category": fresh(rules.is_category(t)),

@@ -29,6 +29,8 @@ from jobsieve.streaming.landing import LANDING_SCHEMA
 DEFAULT_LATENESS = dt.timedelta(days=4)
 # Runs are dealt to so many folders of a batch: a few runs have one each, and very many do not leave a file each.
 RUN_GROUPS = 256
+# Candidates are dealt to so many tasks for each core, so that no core waits long for the others.
+TASKS_PER_CORE = 4
 # The ingest's own tables: pages by batch and run, each run's latest times, and the last batch before a run was merged.
 TABLES = {
     "pages": T.StructType([*LANDING_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("run_id_group", T.LongType())]),
@@ -105,7 +107,9 @@ class RunMerger:
         # Noted before the store commit: a batch that is replayed notes the same runs once more.
         self._note_merges(runs, newest)
         inputs = batch.Inputs(self._pages_of(runs), self.registry, self.config)
-        verdicts = batch.classified(batch.candidates(inputs))
+        # Rules cost far more than moving a candidate, and small rows would be left to few tasks.
+        tasks = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        verdicts = batch.classified(batch.candidates(inputs).repartition(tasks, "fetch_id", "pos"))
         outcomes = batch.insert_outcomes(batch.ranked(verdicts), self.store.read())
         if not self.store.append(batch.store_rows(outcomes, self.batch_time), run_ids=runs):
             raise CommitConflict(f"another ingest has merged some of the runs {runs}")

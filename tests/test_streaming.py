@@ -97,3 +97,17 @@ def test_very_many_runs_leave_few_files(spark, sf0001, tmp_path):
     assert len(files) <= ingest.RUN_GROUPS
     assert sorted(r.run_id for r in merger._table("pages").select("run_id").collect()) == list(range(600))
     assert sorted(r.run_id for r in merger._pages_of([3, 259, 300]).select("run_id").collect()) == [3, 259, 300]
+
+
+def test_candidates_are_dealt_evenly_to_all_cores(spark, sf0001, tmp_path, monkeypatch):
+    inputs = batch.Inputs.read(spark, sf0001)
+    merger = ingest.RunMerger(spark, JobStore(spark, f"{tmp_path}/store"), inputs.registry, inputs.config, f"{tmp_path}/landing")
+    dealt = []
+    classified = batch.classified
+    monkeypatch.setattr(batch, "classified", lambda cands: dealt.append(cands) or classified(cands))
+    merger(inputs.landing, 0)
+    merger.merge_completed(flush=True)
+    for cands in dealt:
+        sizes = [r["count"] for r in cands.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) <= max(10, 2 * sum(sizes) / spark.sparkContext.defaultParallelism)
+    assert dealt
