@@ -230,3 +230,13 @@ def test_texts_of_compared_sets_are_picked_where_they_lie(spark, monkeypatch):
         assert sorted((r.key, zlib.decompress(r.text)) for r in texts.collect()) == [(70, b"text 7"), (80, b"text 8")]
     finally:
         spark.conf.unset(threshold)
+
+
+def test_a_place_of_a_rare_word_is_one_number(spark):
+    known = [language_model.END, b"a", b"b"]
+    vocabulary = language_model.Vocabulary({w: i for i, w in enumerate(known)}, np.ones(3, np.int64), np.arange(3), 3, 3, 3)
+    vectors = np.zeros((vocabulary.size, language_model.DIMENSIONS), np.float32)
+    shared = spark.sparkContext.broadcast((vocabulary, vectors, vectors))
+    docs = spark.createDataFrame([("a rare b",), ("other",)], "text string").coalesce(1)
+    places = language_model.gather_places(docs, shared).where("token is not null").select("token", "pair").collect()
+    assert {bytes(r["token"]): divmod(r["pair"], vocabulary.size) for r in places} == {b"rare": (2, 1), b"other": (0, 0)}
