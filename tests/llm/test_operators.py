@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,3 +241,23 @@ def test_a_place_of_a_rare_word_is_one_number(spark):
     docs = spark.createDataFrame([("a rare b",), ("other",)], "text string").coalesce(1)
     places = language_model.gather_places(docs, shared).where("token is not null").select("token", "pair").collect()
     assert {bytes(r["token"]): divmod(r["pair"], vocabulary.size) for r in places} == {b"rare": (2, 1), b"other": (0, 0)}
+
+
+def test_words_of_many_texts_are_split_by_column():
+    texts = [None, "", " \t", "Ab  cD\x0b\x0c\r\n É", "\x1cone\x1c two\u2003three ", "x" * 9] * 2
+    found = [(words.to_pylist(), ends.tolist()) for words, ends in language_model.word_groups(pa.array(texts, pa.string()).slice(1))]
+    expected = [(t or "").encode().lower().split() for t in texts[1:]]
+    assert found == [([w for some in expected for w in some], np.cumsum([len(some) for some in expected]).tolist())]
+
+
+def test_places_of_rare_words_are_grouped_once(spark, monkeypatch):
+    # Lists built before the shuffle hold one place each and only cost time.
+    plans, stored = {}, language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda table, name: plans.update({name: table._jdf.queryExecution().toString()}) or stored(table, name))
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 3)
+    monkeypatch.setattr(language_model, "GROUP_PLACES", 5)  # several groups
+    texts = spark.createDataFrame([(i, f"made up text {i % 9}") for i in range(20)], "doc_id long, text string")
+    model = language_model.fit_language_model(texts)
+    assert "collect_list" not in plans["word-embeddings"]
+    counts = {bytes(r["token"]): r["n"] for r in model.rare.collect()}
+    assert {w: n for w, n in counts.items() if w.isdigit()} == {str(k).encode(): 3 if k < 2 else 2 for k in range(9)}
