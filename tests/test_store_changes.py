@@ -40,6 +40,31 @@ def test_migration_drops_rows_that_became_equal(spark, tmp_path):
     assert sorted(map(tuple, store.read().collect())) == before, "a second migration changes nothing"
 
 
+def test_migration_walks_only_rows_that_share_a_key(spark, monkeypatch):
+    # Made-up rows: a and b get the same id, c and d the same hash ("Cook" + "C" + "Cx" = "CookC" + "C" + "x"), e shares nothing.
+    rows = [("a", "Driver", "u1", 0), ("b", "Driver ", "u2", 1), ("c", "Cook", "Cx", 0), ("d", "CookC", "x", 1), ("e", "Nurse", "u3", 0)]
+    walked = []
+
+    def insert(candidates, store):
+        walked.extend(r["rank"]["old_id"] for r in candidates.collect())
+        return greedy_insert(candidates, store)
+
+    monkeypatch.setattr(migration, "greedy_insert", insert)
+    found = {r["job_id"]: r["kept"] for r in migration.migrate_store(stored(spark, rows)).collect()}
+    assert sorted(walked) == ["a", "b", "c", "d"]
+    assert found == {"a": True, "b": False, "c": True, "d": False, "e": True}
+
+
+def test_migration_of_odd_rows(spark):
+    # Made-up rows: an id that comes twice pairs each of its rows with each outcome; a row without an id takes its keys but is not returned.
+    rows = [("x", "Driver", "u1", 0), ("x", "Cook", "u2", 1), (None, "Nurse", "u3", 0), ("y", "Nurse ", "u4", 1), ("z", None, None, 0), (None, "Guard", "u5", 0)]
+    found = migration.migrate_store(stored(spark, rows)).collect()
+    assert sorted((r["job_id"], r["new_title"] or "", r["kept"]) for r in found) == [
+        ("x", "Cook", True), ("x", "Cook", True), ("x", "Driver", True), ("x", "Driver", True), ("y", "Nurse", False), ("z", "", True)
+    ]
+    assert migration.migrate_store(stored(spark, rows).limit(0)).isEmpty()
+
+
 def test_migration_of_the_test_tables(spark, sf001):
     rows = jobs.store_migration(spark, sf001).cache()
     kept = rows.filter("kept")
