@@ -23,15 +23,22 @@ from pyspark.sql import functions as F
 from jobsieve.plans.session import materialize, maybe_broadcast
 
 
-def _store_hits(candidates: DataFrame, store: DataFrame, key: str) -> DataFrame:
-    """Candidate keys already present in the store.
+KEYS = ("job_id", "hash")
+
+
+def _stored_keys(candidates: DataFrame, store: DataFrame) -> DataFrame:
+    """Keys of the candidates that the store has: ``kind`` (the key's column) and ``key``.
 
     The store is filtered by the candidates' keys, broadcast when their
     count is small enough, so the (large) store is scanned once and never
     shuffled for the common case of a small run.
     """
-    keys = materialize(candidates.select(key).where(F.col(key).isNotNull()).distinct())
-    return store.select(key).join(maybe_broadcast(keys), key, "left_semi").distinct()
+    def keys(rows: DataFrame) -> DataFrame:
+        each = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("key")) for k in KEYS))
+        return rows.select(F.inline(each)).where("key is not null")
+
+    wanted = materialize(keys(candidates).distinct())
+    return materialize(keys(store).join(maybe_broadcast(wanted), ["kind", "key"], "left_semi"))
 
 
 def greedy_insert(candidates: DataFrame, store: DataFrame) -> DataFrame:
@@ -43,8 +50,10 @@ def greedy_insert(candidates: DataFrame, store: DataFrame) -> DataFrame:
     cand = materialize(candidates)
     eligible = cand.filter(F.col("title").isNotNull() & F.col("url").isNotNull())
     eligible = materialize(eligible.groupBy("job_id", "hash").agg(F.min("rank").alias("rank")))
-    eligible = eligible.join(_store_hits(eligible, store, "job_id"), "job_id", "left_anti")
-    eligible = eligible.join(_store_hits(eligible, store, "hash"), "hash", "left_anti")
+    stored = _stored_keys(eligible, store)
+    for key in KEYS:
+        taken = stored.filter(F.col("kind") == key).select(F.col("key").alias(key))
+        eligible = eligible.join(taken, key, "left_anti")
     undecided = materialize(eligible.select("rank", "job_id", "hash"))
     winners = None
     while not undecided.isEmpty():

@@ -27,7 +27,7 @@ def late_fetches(landing: DataFrame, grace_hours: float = GRACE_HOURS) -> DataFr
     """
     landed = landing.groupBy("run_id", "source", "fetch_id").agg(F.min("landed_at").alias("landed_at"))
     closed_at = F.min("landed_at") + F.lit(dt.timedelta(hours=grace_hours))
-    closed = landing.groupBy("run_id").agg(closed_at.alias("closed_at"))
+    closed = landed.groupBy("run_id").agg(closed_at.alias("closed_at"))
     return landed.join(closed, "run_id").filter("landed_at > closed_at").select("fetch_id", "run_id", "source", "closed_at")
 
 
@@ -58,11 +58,15 @@ def recover_late_pages(inputs: batch.Inputs, store: JobStore, late_path: str, gr
     runs = batch.Inputs(inputs.landing.join(touched, "run_id", "left_semi"), inputs.registry, inputs.config)
     cands, outcomes = merge_again(runs, store, batch_time)
 
-    # Sources without late pages are not in the report, so only the others are extracted once more.
+    # Sources without late pages are not in the report.
     groups = late.groupBy("run_id", "source").agg(F.first("closed_at").alias("closed_at"), F.count(F.lit(1)).alias("n_late"))
     groups = materialize(groups.join(F.broadcast(inputs.registry.select("source")), "source", "left_semi"))
     in_time = inputs.landing.join(maybe_broadcast(groups.select("run_id", "source")), ["run_id", "source"], "left_semi").join(ids, "fetch_id", "left_anti")
-    before = batch.candidates(batch.Inputs(in_time, inputs.registry, inputs.config))
+    # A late page of a paged API can release others, so these pages are extracted once more; any other page has the same candidates either way.
+    paged = inputs.config.filter("family = 'PAGED'")
+    released = batch.candidates(batch.Inputs(in_time, inputs.registry, paged))
+    same = cands.join(ids, "fetch_id", "left_anti").join(F.broadcast(paged.select("source")), "source", "left_anti")
+    before = same.select("run_id", "source").unionByName(released.select("run_id", "source"))
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("run_id", "source").agg(F.count(F.lit(1)).alias(name))

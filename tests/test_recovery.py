@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
 from jobsieve.operators.extract import with_extractor_flags
-from jobsieve.plans import batch, recovery
+from jobsieve.plans import batch, jobs, recovery
 from jobsieve.plans.store import JobStore
 from jobsieve.streaming import ingest
 from jobsieve.streaming.landing import LANDING_SCHEMA
@@ -54,6 +55,30 @@ def test_late_pages_bring_what_was_missed_once(spark, tables, tmp_path):
     assert row["n_inserted"] == 0 and sorted(map(tuple, store.read().collect())) == before
 
 
+def test_only_paged_apis_are_extracted_again(spark, tables, tmp_path, monkeypatch):
+    late = page(6, 1, "h", 1, 30, anchors(("/vaga/c", "Cook wanted"), ("/vaga/d", "Teacher wanted")))
+    landing = spark.createDataFrame([*PAGES, late, late], LANDING_SCHEMA)
+    extracted, candidates = [], batch.candidates
+
+    def extract(inputs):
+        extracted.append(sorted(r["family"] for r in inputs.config.collect()))
+        return candidates(inputs)
+
+    monkeypatch.setattr(batch, "candidates", extract)
+    rows = recovery.recover_late_pages(batch.Inputs(landing, *tables), JobStore(spark, str(tmp_path / "store")), str(tmp_path / "late")).collect()
+    assert extracted == [["G", "PAGED"], ["PAGED"]]
+    assert {r["source"]: (r["n_late"], r["n_before"], r["n_after"], r["n_inserted"]) for r in rows} == {"h": (1, 1, 3, 3), "p": (1, 0, 3, 3)}
+
+
+def test_counts_without_late_pages_on_the_test_tables(spark, sf0001):
+    inputs = batch.Inputs.read(spark, sf0001)
+    late = recovery.late_fetches(inputs.landing).select("fetch_id")
+    in_time = batch.candidates(batch.Inputs(inputs.landing.join(late, "fetch_id", "left_anti"), inputs.registry, inputs.config))
+    expected = Counter((r["run_id"], r["source"]) for r in in_time.select("run_id", "source").collect())
+    rows = jobs.late_page_recovery(spark, sf0001).collect()
+    assert rows and {(r["run_id"], r["source"]): r["n_before"] for r in rows} == {(r["run_id"], r["source"]): expected[r["run_id"], r["source"]] for r in rows}
+
+
 def test_ingest_merges_late_pages(spark, tables, tmp_path):
     store = JobStore(spark, str(tmp_path / "store"))
     merger = ingest.RunMerger(spark, store, *tables, str(tmp_path / "landing"))

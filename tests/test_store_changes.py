@@ -97,6 +97,23 @@ def test_one_key_with_very_many_partners(spark):
     assert found.count() == 100_003
 
 
+def test_insert_reads_the_store_once(spark):
+    # Made-up keys: a stored id keeps out its own kind only, and missing keys match nothing.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    keys_only = "job_id string, hash string"
+    store = spark.createDataFrame(spark.sparkContext.parallelize([("i1", "h1"), ("i2", "h2"), (None, None)]).map(counted), keys_only)
+    rows = [(1, "i1", "x"), (2, "y", "h2"), (3, "h1", "i1"), (4, None, "z"), (5, "w", None)]
+    candidates = spark.createDataFrame([(*r, "t", "u") for r in rows], f"rank long, {keys_only}, title string, url string")
+    found = {r["rank"]: r["outcome"] for r in greedy_insert(candidates, store).collect()}
+    assert found == {1: "duplicate", 2: "duplicate", 3: "inserted", 4: "inserted", 5: "inserted"}
+    assert read.value == 3
+
+
 def test_keys_are_those_of_the_migrated_values(spark):
     row = migration.migrate_store(stored(spark, [("a", "Driver", "u", 0)])).withColumn("k", keys.job_id(F.col("source"), F.col("title"), F.col("company"))).first()
     assert row["new_job_id"] == row["k"]
