@@ -66,16 +66,16 @@ def reposted_vacancies(landing: DataFrame, candidates: DataFrame, config: DataFr
     """
     advert = ["source", "title", "company"]
     cands = materialize(candidates)
-    rows = cands.withColumn("title", normalize_title(F.col("title"))).select(*advert, "url", "run_id", F.lit(False).alias("valid")).unionByName(
-        pass_two(cands).filter("is_valid").select(*advert, "url", "run_id", F.lit(True).alias("valid"))
-    )
+    rows = cands.withColumn("title", normalize_title(F.col("title"))).select(*advert, "url", "run_id")
     posted = _with_link(rows, config).join(_run_times(landing), ["source", "run_id"]).groupBy(*advert, "link").agg(
-        F.min(F.struct("started", "run_id")).alias("run"), F.max("valid").alias("valid")
+        F.min(F.struct("started", "run_id")).alias("run")
     )
-    postings = posted.groupBy(*advert, "run").agg(F.count(F.lit(1)).alias("n_links"), F.max("valid").alias("valid"))
-    return postings.groupBy(*advert).agg(
+    postings = posted.groupBy(*advert, "run").agg(F.count(F.lit(1)).alias("n_links")).withColumn("valid", F.lit(False))
+    # Of the rules only one flag for each advert is needed, so accepted candidates join the last step, without links and runs.
+    accepted = pass_two(cands).filter("is_valid and source is not null and run_id is not null").select(*advert, F.lit(True).alias("valid"))
+    return postings.unionByName(accepted, allowMissingColumns=True).groupBy(*advert).agg(
         F.sum("n_links").alias("n_links"),
-        F.count(F.lit(1)).alias("n_postings"),
+        F.count("run").alias("n_postings"),
         F.min("run.started").alias("first_posted"),
         F.max("run.started").alias("last_posted"),
         F.max("valid").alias("is_vacancy"),

@@ -67,6 +67,24 @@ def test_only_new_links_in_later_runs_are_reposts(spark):
     ]
 
 
+def test_links_of_reposts_are_read_once_for_each_candidate(spark, monkeypatch):
+    # Made-up candidates: one advert has no title; the notice is only accepted with its own text, which comes without a run.
+    notice, url = "Aviso geral ao público", "https://x.co.mz/vaga/"
+    rows = [(run, title, title, f"{url}{run}/") for title in ("Driver wanted", None, notice) for run in (1, 2)] + [(None, notice, "Texto próprio do aviso", f"{url}3/")]
+    cands = spark.createDataFrame([("s", "C", False, *r) for r in rows], "source string, company string, classify_in_extractor boolean, run_id long, title string, description string, url string")
+    landing = spark.createDataFrame([("s", run, START + run * DAY) for run in (1, 2)], "source string, run_id long, fetched_at timestamp")
+    linked, with_link = [], listings._with_link
+
+    def link(found, config):
+        linked.append(found.count())
+        return with_link(found, config)
+
+    monkeypatch.setattr(listings, "_with_link", link)
+    found = listings.reposted_vacancies(landing, cands, spark.createDataFrame([config_row("s", "G")], CONFIG)).collect()
+    assert {r["title"]: (r["n_links"], r["n_postings"], r["is_vacancy"]) for r in found} == {"Driver wanted": (2, 2, True), None: (2, 2, False), notice: (2, 2, False)}
+    assert linked == [len(rows)]
+
+
 def test_reposts_against_plain_python(spark, sf001):
     landing = spark.read.parquet(f"{sf001}/landing_pages.parquet").select("source", "run_id", "fetched_at").collect()
     full = {r["source"]: r["dedup_full_url"] for r in spark.read.parquet(f"{sf001}/extractor_config.parquet").collect()}
